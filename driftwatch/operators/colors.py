@@ -101,3 +101,34 @@ def attach_colors_longest_match(df: DataFrame, colors: DataFrame,
     return (joined.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank", "_match_len"))
+
+
+# --- The same matches, stated in SQL (DuckDB dialect); used to cross-check. ---
+
+LONGEST_MATCH_COLORS_SQL = """
+WITH routes AS (SELECT DISTINCT route_id, route_short_name FROM departure_snapshots
+                WHERE route_short_name IS NOT NULL),
+groups AS (SELECT DISTINCT route_group_name AS g_name, hex_color AS g_hex, text_hex_color AS g_text
+           FROM route_colors WHERE route_group_name IS NOT NULL),
+joined AS (
+  SELECT r.route_id, r.route_short_name,
+    coalesce(g.g_name, r.route_short_name) AS route_group_name,
+    coalesce(g.g_hex, '808285') AS hex_color, coalesce(g.g_text, 'ffffff') AS text_hex_color,
+    length(coalesce(g.g_name, '')) AS match_len
+  FROM routes r LEFT JOIN groups g
+    ON upper(r.route_short_name) LIKE '%' || upper(g.g_name) || '%'
+)
+SELECT route_id, route_short_name, route_group_name, hex_color, text_hex_color FROM (
+  SELECT *, row_number() OVER (PARTITION BY route_id, route_short_name
+    ORDER BY match_len DESC, route_group_name, hex_color, text_hex_color) AS rn
+  FROM joined) WHERE rn = 1"""
+
+EXACT_MATCH_COLORS_SQL = """
+WITH routes AS (SELECT DISTINCT route_id, route_short_name FROM departure_snapshots),
+palette AS (SELECT DISTINCT route_short_name, route_group_name, hex_color, text_hex_color
+            FROM route_colors)
+SELECT r.route_id, r.route_short_name,
+  coalesce(c.route_group_name, r.route_short_name) AS route_group_name,
+  coalesce(c.hex_color, '808285') AS hex_color,
+  coalesce(c.text_hex_color, 'ffffff') AS text_hex_color
+FROM routes r LEFT JOIN palette c ON c.route_short_name = r.route_short_name"""

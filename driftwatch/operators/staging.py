@@ -71,3 +71,60 @@ def stage_audit(audit: DataFrame) -> DataFrame:
 def stage_route_colors(colors: DataFrame) -> DataFrame:
     """The colour table's four columns, unchanged, repeats kept."""
     return colors.select(*COLOR_COLUMNS)
+
+
+# --- The same staging, stated in SQL (DuckDB dialect) over a
+# ``departure_snapshots`` view; used to cross-check the DataFrame version. ---
+
+def _sql_ts_text(col: str) -> str:
+    """UTC text of a timestamp as it enters keys: trailing fraction zeros cut."""
+    return (f"coalesce(regexp_replace(strftime(timezone('UTC', {col}), "
+            f"'%Y-%m-%d %H:%M:%S.%f'), '\\.?0+$', ''), '')")
+
+
+def _sql_minutes(later: str, earlier: str) -> str:
+    return f"(floor(epoch({later})) - floor(epoch({earlier}))) / 60.0"
+
+
+STAGED_SNAPSHOTS_CTE = f"""
+raw_distinct AS (SELECT DISTINCT * FROM departure_snapshots),
+staged AS (
+  SELECT
+    sha256(concat_ws('||', coalesce(run_id, ''), {_sql_ts_text('ingestion_timestamp')},
+      coalesce(source_stop_id, ''), coalesce(stop_id, ''), coalesce(trip_id, ''),
+      {_sql_ts_text('estimatedDeparture')})) AS snapshot_key,
+    run_id, ingestion_timestamp,
+    coalesce(ingestion_date, CAST(timezone('UTC', ingestion_timestamp) AS DATE)) AS ingestion_date,
+    source_stop_id, stop_id, stop_name, stop_display_name, stop_group_id, stop_group_name,
+    boarding_point_id, boarding_point_name, boarding_point_sub_name, stop_code, stop_city,
+    stop_latitude, stop_longitude, is_station, trip_id, route_id, route_short_name,
+    scheduledDeparture AS scheduled_departure, estimatedDeparture AS estimated_departure,
+    recordedTime AS recorded_time, minutesTillDeparture AS minutes_till_departure,
+    isRealTime AS is_real_time, response_time, raw_departure_json,
+    {_sql_minutes('estimatedDeparture', 'scheduledDeparture')} AS estimate_offset_minutes,
+    {_sql_minutes('estimatedDeparture', 'ingestion_timestamp')} AS time_to_departure_minutes
+  FROM raw_distinct
+),
+eligible AS (
+  SELECT * FROM staged
+  WHERE stop_id IS NOT NULL AND trip_id IS NOT NULL
+    AND scheduled_departure IS NOT NULL AND estimated_departure IS NOT NULL
+)"""
+
+STAGED_SNAPSHOTS_SQL = f"WITH {STAGED_SNAPSHOTS_CTE}\nSELECT * FROM staged"
+
+ELIGIBLE_SNAPSHOTS_SQL = f"WITH {STAGED_SNAPSHOTS_CTE}\nSELECT * FROM eligible"
+
+STAGED_AUDIT_SQL = f"""
+SELECT
+  sha256(concat_ws('||', coalesce(run_id, ''), {_sql_ts_text('ingestion_timestamp')},
+    coalesce(source_stop_id, ''), coalesce(status, ''),
+    coalesce(CAST(rows_extracted AS VARCHAR), ''), coalesce(error_message, ''))) AS audit_key,
+  run_id, ingestion_timestamp,
+  coalesce(ingestion_date, CAST(timezone('UTC', ingestion_timestamp) AS DATE)) AS ingestion_date,
+  source_stop_id, request_url, status, http_status_code, rows_extracted, duration_seconds,
+  error_message
+FROM ingestion_audit"""
+
+STAGED_ROUTE_COLORS_SQL = """
+SELECT route_short_name, route_group_name, hex_color, text_hex_color FROM route_colors"""

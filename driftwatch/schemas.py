@@ -89,6 +89,15 @@ SEQUENCE_KEY = ["stop_id", "trip_id", "route_id", "route_short_name"]
 UPDATE_ORDER = ["ingestion_timestamp", "estimated_departure", "scheduled_departure", "run_id"]
 RAW_UPDATE_ORDER = ["ingestion_timestamp", "estimatedDeparture", "scheduledDeparture", "run_id"]
 
+# Tie-breakers after the documented order: every other column, so that distinct
+# rows observed at the same instant with the same estimate (for example one
+# with and one without its raw JSON) are ordered the same way on every run.
+FULL_UPDATE_ORDER = UPDATE_ORDER + [
+    c for c in STAGED_COLUMNS
+    if c not in UPDATE_ORDER + ["snapshot_key", "estimate_offset_minutes", "time_to_departure_minutes"]
+]
+FULL_RAW_UPDATE_ORDER = RAW_UPDATE_ORDER + [c for c in RAW_COLUMNS if c not in RAW_UPDATE_ORDER]
+
 UPDATE_EXTRA_COLUMNS = [
     "previous_estimated_departure", "first_scheduled_departure",
     "first_estimated_departure", "last_estimated_departure",
