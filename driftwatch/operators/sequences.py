@@ -45,9 +45,11 @@ def ordered_sequences(
     - ``firsts`` / ``lasts``: output name -> column; the value on the first or
       last row of the whole sequence.
     - ``position_col``: 1-based place in the sequence; ``size_col``: its length.
+
+    ``df`` is read twice (rows and bucket summaries); when it is expensive to
+    recompute, store it first (see ``driftwatch.plans.pipeline``).
     """
     lags, firsts, lasts = dict(lags or {}), dict(firsts or {}), dict(lasts or {})
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
     work = df.withColumns({
         # A struct key compares nulls as equal, so null route ids form one key.
         "_seq": F.struct(*[F.col(c) for c in key_cols]),
@@ -59,6 +61,9 @@ def ordered_sequences(
         row_cols[f"_lag{i}"] = F.lag(F.col(src)).over(in_bucket)
     work = work.withColumns(row_cols)
 
+    # Bucket summaries are partial aggregates: combined map-side, they shuffle
+    # one row per bucket and partition instead of the rows themselves.
+    order_struct = F.struct(*[F.col(c) for c in order_cols])
     per_bucket = [F.count(F.lit(1)).alias("_n")]
     for i, src in enumerate(lags.values()):
         per_bucket.append(F.max_by(F.col(src), order_struct).alias(f"_blag{i}"))

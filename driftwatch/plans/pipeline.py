@@ -13,15 +13,29 @@ from pyspark.sql import DataFrame
 from driftwatch.operators.drift import drift_metrics
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, stage_snapshots
+from driftwatch.sources.tables import store
 
 
-def updates_from_raw(raw: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
+def eligible_from_raw(raw: DataFrame, stored: bool = True) -> DataFrame:
+    """Raw snapshots to staged rows eligible for sequences.
+
+    Staging de-duplicates whole rows, the widest shuffle of the chain. The
+    sequence step reads its input twice (rows and per-bucket summaries), so by
+    default the eligible rows are stored once and both branches scan them.
+    """
+    eligible = eligible_snapshots(stage_snapshots(raw))
+    return store(eligible, "eligible_snapshots") if stored else eligible
+
+
+def updates_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
+                     stored: bool = True) -> DataFrame:
     """Raw snapshots to per-observation ETA updates."""
-    return eta_updates(eligible_snapshots(stage_snapshots(raw)), key_cols=key_cols)
+    return eta_updates(eligible_from_raw(raw, stored), key_cols=key_cols)
 
 
 def metrics_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
-                     computed_at: dt.datetime | None = None, min_updates: int = 2) -> DataFrame:
+                     computed_at: dt.datetime | None = None, min_updates: int = 2,
+                     stored: bool = True) -> DataFrame:
     """Raw snapshots to per-sequence drift metrics."""
-    return drift_metrics(updates_from_raw(raw, key_cols), min_updates=min_updates,
+    return drift_metrics(updates_from_raw(raw, key_cols, stored), min_updates=min_updates,
                          key_cols=key_cols, computed_at=computed_at)

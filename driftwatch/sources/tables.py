@@ -114,3 +114,22 @@ def drop_columns_like_older_table(df: DataFrame) -> DataFrame:
 def with_nulls_for(df: DataFrame, columns: list[str], schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     fields = {f.name: f for f in schema.fields}
     return df.withColumns({c: F.lit(None).cast(fields[c].dataType) for c in columns})
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder under the shared checkpoint
+    folder (``spark.checkpoint.dir``) and return it read back.
+
+    Used where a costly intermediate feeds several branches of one plan: each
+    branch then scans the stored columns it needs instead of recomputing the
+    shuffle that produced them, and the lineage is cut, so a lost executor
+    does not replay the upstream stages.
+    """
+    import uuid
+
+    from driftwatch.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
