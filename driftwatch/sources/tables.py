@@ -28,6 +28,33 @@ def _ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where a table of this name lives: a fixed folder under its database."""
+    db, short = table.split(".", 1) if "." in table else ("default", table)
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/") + "/" + short
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def _register_existing(spark: SparkSession, table: str, fmt: str) -> bool:
+    """Register table files left at the table's location (a catalog that does
+    not outlive the session forgets them). Returns whether there were any."""
+    location = table_location(spark, table)
+    if not _path_exists(spark, location):
+        return False
+    try:
+        schema = spark.read.format(fmt).load(location).schema
+    except Exception:
+        return False
+    spark.catalog.createTable(table, path=location, source=fmt, schema=schema)
+    return True
+
+
 def publish(df: DataFrame, name: str, kind: str = "table",
             database: str | None = DEFAULT_DATABASE, fmt: str = "parquet") -> DataFrame:
     """Replace a table and its schema (``kind="table"``), or register a temporary
@@ -47,8 +74,7 @@ def publish(df: DataFrame, name: str, kind: str = "table",
     # Tables live at a fixed place under their database, so a catalog that
     # does not outlive the session (the default in-memory one) can replace
     # files left by an earlier session.
-    db, short = table.split(".", 1) if "." in table else ("default", table)
-    location = spark.catalog.getDatabase(db).locationUri.rstrip("/") + "/" + short
+    location = table_location(spark, table)
     (df.write.mode("overwrite").format(fmt)
      .option("overwriteSchema", "true").option("path", location).saveAsTable(table))
     return spark.table(table)
@@ -60,8 +86,9 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType = RAW_SCHE
     otherwise add the listed nullable columns the table lacks, at the end, in
     their listed order. Existing columns and rows are unchanged. Idempotent."""
     _ensure_database(spark, name)
-    if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], schema).write.format(fmt).mode("ignore").saveAsTable(name)
+    if not spark.catalog.tableExists(name) and not _register_existing(spark, name, fmt):
+        (spark.createDataFrame([], schema).write.format(fmt).mode("ignore")
+         .option("path", table_location(spark, name)).saveAsTable(name))
         return spark.table(name)
     add_columns = LATE_STOP_COLUMNS if add_columns is None else add_columns
     present = set(spark.table(name).columns)
