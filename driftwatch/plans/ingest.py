@@ -57,7 +57,7 @@ def ingest_files(files: DataFrame, poll_config: DataFrame, input_path: str,
     run_id, run_ts = run_id or fresh_id, run_ts or fresh_ts
     overrides = overrides_from_config(poll_config)
     judged = judge_and_store(files, run_ts, overrides)
-    raw_rows = _raw_rows(judged, run_id)
+    raw_rows = raw_rows(judged, run_id)
     audit_rows = N.ingestion_audit(files, run_id, run_ts, input_path, judged=judged)
     raw_table, audit_table = qualified(RAW_TABLE, database), qualified(AUDIT_TABLE, database)
     ensure_table(spark, raw_table, RAW_SCHEMA)
@@ -68,7 +68,9 @@ def ingest_files(files: DataFrame, poll_config: DataFrame, input_path: str,
             spark.table(audit_table).where(F.col("run_id") == run_id))
 
 
-def _raw_rows(judged: DataFrame, run_id: str) -> DataFrame:
+def raw_rows(judged: DataFrame, run_id: str) -> DataFrame:
+    """The 27 raw columns for every departure of every good file of a stored
+    ``judge_and_store`` result."""
     good = judged.where(F.col("_status") == "success")
     rows = good.select("fetch_timestamp", "stop_id", "_response_time",
                        F.explode(F.col("_deps")).alias("d"))
