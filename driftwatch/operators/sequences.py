@@ -103,17 +103,27 @@ def ordered_sequences(
     return result.select(*df.columns, *out_cols.keys())
 
 
-def eta_updates(eligible: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
+def eta_updates(eligible: DataFrame, key_cols: list[str] | None = None,
+                order_cols: list[str] | None = None) -> DataFrame:
     """Follow each prediction sequence over time.
 
-    Every eligible row keeps its 30 staged columns and gains the previous
+    Every eligible row keeps its staged columns and gains the previous
     estimate, the sequence's first schedule and first and last estimates, the
     signed change in whole-second minutes, a backward-move flag (full
     timestamps compared) and the forward and backward jump sizes.
+
+    Rows are ordered by observation time, estimate, schedule and run id, then
+    by every other column present, so distinct rows tied on those four are
+    ordered the same way on every run. Aggregates over the updates do not
+    depend on how such ties fall, so a narrower ``order_cols`` may be given
+    together with a narrower ``eligible`` frame.
     """
     key_cols = key_cols or SEQUENCE_KEY
+    columns = [c for c in STAGED_COLUMNS if c in eligible.columns] + [
+        c for c in eligible.columns if c not in STAGED_COLUMNS]
+    order_cols = order_cols or [c for c in FULL_UPDATE_ORDER if c in columns]
     seq = ordered_sequences(
-        eligible.select(*STAGED_COLUMNS), key_cols, FULL_UPDATE_ORDER,
+        eligible.select(*columns), key_cols, order_cols,
         lags={"previous_estimated_departure": "estimated_departure"},
         firsts={"first_scheduled_departure": "scheduled_departure",
                 "first_estimated_departure": "estimated_departure"},

@@ -57,13 +57,13 @@ def ingest_files(files: DataFrame, poll_config: DataFrame, input_path: str,
     run_id, run_ts = run_id or fresh_id, run_ts or fresh_ts
     overrides = overrides_from_config(poll_config)
     judged = judge_and_store(files, run_ts, overrides)
-    raw_rows = raw_rows(judged, run_id)
-    audit_rows = N.ingestion_audit(files, run_id, run_ts, input_path, judged=judged)
+    new_raw = raw_rows(judged, run_id)
+    new_audit = N.ingestion_audit(files, run_id, run_ts, input_path, judged=judged)
     raw_table, audit_table = qualified(RAW_TABLE, database), qualified(AUDIT_TABLE, database)
     ensure_table(spark, raw_table, RAW_SCHEMA)
     ensure_table(spark, audit_table, AUDIT_SCHEMA, add_columns=[])
-    append_table(raw_rows.select(*spark.table(raw_table).columns), raw_table)
-    append_table(audit_rows, audit_table)
+    append_table(new_raw.select(*spark.table(raw_table).columns), raw_table)
+    append_table(new_audit, audit_table)
     return (spark.table(raw_table).where(F.col("run_id") == run_id),
             spark.table(audit_table).where(F.col("run_id") == run_id))
 

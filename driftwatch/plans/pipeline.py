@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from driftwatch.operators.drift import drift_metrics
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, stage_snapshots
+from driftwatch.schemas import SEQUENCE_KEY, STOP_ATTRS, UPDATE_ORDER
 from driftwatch.sources.tables import store
 
 
@@ -33,9 +34,29 @@ def updates_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
     return eta_updates(eligible_from_raw(raw, stored), key_cols=key_cols)
 
 
+# Staged columns the metrics need: key, order, times, minutes and stop attributes.
+METRIC_INPUT_COLUMNS = [
+    "run_id", "ingestion_timestamp", "ingestion_date", *SEQUENCE_KEY, *STOP_ATTRS,
+    "scheduled_departure", "estimated_departure", "estimate_offset_minutes",
+    "time_to_departure_minutes",
+]
+
+
 def metrics_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
                      computed_at: dt.datetime | None = None, min_updates: int = 2,
                      stored: bool = True) -> DataFrame:
-    """Raw snapshots to per-sequence drift metrics."""
-    return drift_metrics(updates_from_raw(raw, key_cols, stored), min_updates=min_updates,
-                         key_cols=key_cols, computed_at=computed_at)
+    """Raw snapshots to per-sequence drift metrics.
+
+    After de-duplication only the columns the metrics use are kept (the raw
+    JSON, the widest column, is dropped), and the sequences are ordered by
+    observation time, estimate, schedule and run id alone: the metrics are
+    aggregates that do not depend on how rows tied on those four fall.
+    """
+    key_cols = key_cols or SEQUENCE_KEY
+    eligible = eligible_snapshots(stage_snapshots(raw)).select(
+        *dict.fromkeys(METRIC_INPUT_COLUMNS + key_cols))
+    if stored:
+        eligible = store(eligible, "metric_inputs")
+    updates = eta_updates(eligible, key_cols=key_cols, order_cols=UPDATE_ORDER)
+    return drift_metrics(updates, min_updates=min_updates, key_cols=key_cols,
+                         computed_at=computed_at)
