@@ -18,7 +18,7 @@ from driftwatch.operators import staging as staging_ops
 from driftwatch.plans.pipeline import metrics_from_raw, updates_from_raw
 from driftwatch.schemas import SEQUENCE_KEY
 from driftwatch.session import use_utc
-from driftwatch.sources.tables import load_table, publish
+from driftwatch.sources.tables import load_table, publish, store
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,10 @@ def _colors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics_from_raw(_raw(spark, root))
+    """Drift metrics, stored once: marts read them in more than one branch
+    (profiles and colour candidates), and one row per sequence is far smaller
+    than the raw rows they come from."""
+    return store(metrics_from_raw(_raw(spark, root)), "drift_metrics")
 
 
 # --- staging and sequences -------------------------------------------------
@@ -73,7 +76,7 @@ def sequence_endpoints_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-sequence drift metrics, stored as the ``drift_metrics`` table."""
-    return publish(_metrics(spark, root), "drift_metrics")
+    return publish(metrics_from_raw(_raw(spark, root)), "drift_metrics")
 
 
 def drift_metrics_basic_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,11 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics_from_raw(_raw(spark, root))
+    return store(metrics_from_raw(_raw(spark, root)), "drift_metrics")
 
 
 def overview_kpis_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
-    return R.overview_kpis(raw, metrics_from_raw(raw))
+    return R.overview_kpis(_raw(spark, root), _metrics(spark, root))
 
 
 def drift_histogram_job(spark: SparkSession, root: str) -> DataFrame:
@@ -48,14 +47,12 @@ def featured_trip_job(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
     """History of every measured (stop, trip)."""
-    raw = _raw(spark, root)
-    return R.trip_lifecycle(raw, metrics_from_raw(raw))
+    return R.trip_lifecycle(_raw(spark, root), _metrics(spark, root))
 
 
 def featured_trip_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
     """History of the featured sequence's estimate."""
-    raw = _raw(spark, root)
-    return R.trip_lifecycle(raw, R.featured_trip(metrics_from_raw(raw)))
+    return R.trip_lifecycle(_raw(spark, root), R.featured_trip(_metrics(spark, root)))
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +115,7 @@ def explore_drift_report(raw: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def explore_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
-    metrics = store(metrics_from_raw(raw), "drift_metrics")
-    return explore_drift_report(raw, metrics)
+    return explore_drift_report(_raw(spark, root), _metrics(spark, root))
 
 
 def dashboard_preview(route_scores: DataFrame, stop_scores: DataFrame,
@@ -149,7 +144,7 @@ def dashboard_preview(route_scores: DataFrame, stop_scores: DataFrame,
 
 
 def dashboard_preview_job(spark: SparkSession, root: str) -> DataFrame:
-    metrics = store(_metrics(spark, root), "drift_metrics")
+    metrics = _metrics(spark, root)
     colors = load_table(spark, root, "route_colors")
     return dashboard_preview(mart_ops.route_scores(metrics, colors), mart_ops.stop_scores(metrics),
                              mart_ops.route_stop_heatmap(metrics))
