@@ -33,10 +33,21 @@ def overrides_from_config(poll_config: DataFrame, config_id: int = 1) -> dict[st
     return N.parse_stop_name_overrides(N.config_row(poll_config, config_id).get("stop_name_overrides"))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Parsing and typing files is CPU-heavy per byte. When the landed input
+    arrives in fewer splits than the cluster has cores (a few large input
+    files), hash-partition the files by path so every core parses; inputs
+    already split finer are left as they are (no extra shuffle)."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_path")
+    return files
+
+
 def judge_and_store(files: DataFrame, run_ts: dt.datetime, overrides: dict[str, str]) -> DataFrame:
     """Parse and judge every file once, keeping only typed columns, and store
     the result so the raw and audit outputs do not parse the files twice."""
-    judged = N.judged_files(files, run_ts, overrides)
+    judged = N.judged_files(spread(files), run_ts, overrides)
     typed = judged.select(
         "file_path", "fetch_timestamp", "stop_id", "_is_obj", "_status", "_error", "_rows",
         "_deps", "_resp")

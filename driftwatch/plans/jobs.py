@@ -16,7 +16,6 @@ from driftwatch.operators import marts as mart_ops
 from driftwatch.operators import sequences as seq_ops
 from driftwatch.operators import staging as staging_ops
 from driftwatch.plans.pipeline import metrics_from_raw, updates_from_raw
-from driftwatch.schemas import SEQUENCE_KEY
 from driftwatch.session import use_utc
 from driftwatch.sources.tables import load_table, publish, store
 
@@ -133,5 +132,3 @@ def attach_colors_exact_job(spark: SparkSession, root: str) -> DataFrame:
     out = colour_ops.attach_colors_exact(routes, _colors(spark, root))
     return out.select(*mart_ops.ROUTE_COLUMNS)
 
-
-__all__ = [name for name in dir() if name.endswith("_job")] + ["SEQUENCE_KEY"]
