@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.minutes import exact_minutes_between
+from driftwatch.functions.trust import score_trust_display
 from driftwatch.operators.marts import PERCENTILE_ACCURACY
 from driftwatch.operators.sequences import ordered_sequences
 
@@ -189,6 +190,16 @@ def dashboard_routes(route_scores: DataFrame) -> DataFrame:
         F.round(F.col("pct_trips_drift_ge_5_min") * 100, 1).alias("pct_trips_drift_ge_5_min"))
 
 
+def route_trust_cards(route_scores: DataFrame) -> DataFrame:
+    """Report-card view of route trust: each route's p90 drift as a double,
+    with the display score (rounded half to even), a buffer of at least one
+    minute, the trust label and its green, amber or red band colour."""
+    cards = route_scores.select(
+        "route_id", "route_short_name", "hex_color", "text_hex_color", "observed_trip_count",
+        F.col("p90_drift_minutes").cast("double").alias("p90_drift_minutes"))
+    return score_trust_display(cards)
+
+
 def dashboard_stops(stop_scores: DataFrame) -> DataFrame:
     """Stop trust table, largest suggested buffer first, with readable labels."""
     order = [F.col("suggested_buffer_minutes").desc(), F.col("observed_trip_count").desc(),

@@ -67,6 +67,10 @@ def dashboard_routes_job(spark: SparkSession, root: str) -> DataFrame:
     return R.dashboard_routes(_scores(spark, root))
 
 
+def route_trust_cards_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.route_trust_cards(_scores(spark, root))
+
+
 def dashboard_stops_job(spark: SparkSession, root: str) -> DataFrame:
     return R.dashboard_stops(mart_ops.stop_scores(_metrics(spark, root)))
 
