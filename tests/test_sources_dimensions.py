@@ -68,6 +68,27 @@ def test_land_snapshots_round_trip(spark, scratch):
     assert sorted(json.loads(r.value)["stop_id"] for r in written) == ["A", "B"]
 
 
+def test_landed_lines_read_back_as_envelopes(spark, scratch, small):
+    """Landing every polled response as line files and reading them back
+    gives the same (object key, body) pairs as landing in memory."""
+    from driftwatch.session import use_utc
+    from driftwatch.sources.tables import load_table
+    use_utc(spark)
+    responses = load_table(spark, small, "poll_responses")
+    out = os.path.join(scratch, "landing-lines")
+    expected = land_snapshots(responses, out).select(F.col("object_key").alias("file_path"), "body")
+    got = read_snapshot_files(spark, out, lines=True)
+    assert got.count() == expected.count() == responses.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # A made-up line that is not an envelope is still read, under its file and hash.
+    os.makedirs(os.path.join(out, "manual"))
+    stray = os.path.join(out, "manual", "stray.txt")
+    with open(stray, "w", encoding="utf-8") as fh:
+        fh.write("not an envelope\n")
+    rows = read_snapshot_files(spark, out, lines=True).where(F.col("body") == "not an envelope").collect()
+    assert len(rows) == 1 and rows[0].file_path.startswith("manual/stray.txt#")
+
+
 def test_route_colours_from_newest_readable(spark):
     # Payloads below are made up for the test.
     good_old = {"result": [{"routeGroupName": "Red", "color": "cc0000", "textColor": "ffffff",
