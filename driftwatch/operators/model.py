@@ -84,11 +84,13 @@ class NotTrainable(ValueError):
     """Too few training rows, or a single class."""
 
 
-def require_trainable(examples: DataFrame, min_rows: int = 50) -> None:
+def require_trainable(examples: DataFrame, min_rows: int = 50) -> int:
+    """Raise ``NotTrainable`` unless training may go ahead; the row count."""
     row = label_balance(examples, min_rows).first()
     if not row["trainable"]:
         raise NotTrainable(f"refusing to train: {row['training_rows']} rows, "
                            f"{row['positive_rows']} positive (need >= {min_rows} and two classes)")
+    return int(row["training_rows"])
 
 
 def _unit_hash(seed: int, cols: list[str]) -> F.Column:
@@ -174,15 +176,28 @@ class TrustModel:
         return list(self.pipeline.stages[-1].featureImportances.toArray())
 
 
+# Training rows per partition of the boosting input. Each tree level is one
+# pass over the input; below about this many rows a task costs more to
+# schedule than to run, so smaller inputs are coalesced (never split).
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
 def train_trust_model(train: DataFrame, max_iter: int = 200, max_depth: int = 4,
                       step_size: float = 0.1, subsampling_rate: float = 0.8,
-                      seed: int = 42) -> TrustModel:
+                      seed: int = 42, rows: int | None = None) -> TrustModel:
     """Fit the encoding on ``train`` and a gradient-boosted tree classifier on
-    the encoded rows (route and stop codes enter as ordinal numbers)."""
+    the encoded rows (route and stop codes enter as ordinal numbers).
+
+    ``rows`` is the training row count when already known. The boosting
+    input gets one partition per ``ROWS_PER_TRAINING_PARTITION`` rows when it
+    arrives in more; large inputs keep their partitioning."""
     from pyspark.ml import Pipeline
 
     encoding = fit_encoding(train)
     encoded = encoding.transform(train).withColumn("_label", F.col(LABEL))
+    n = train.count() if rows is None else rows
+    # coalesce only merges partitions: an input already in fewer stays as it is.
+    encoded = encoded.coalesce(max(1, -(-n // ROWS_PER_TRAINING_PARTITION)))
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="_label", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling_rate,

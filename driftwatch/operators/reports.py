@@ -143,10 +143,14 @@ LIFECYCLE_COLUMNS = [
 ]
 
 
-def trip_lifecycle(raw: DataFrame, pairs: DataFrame) -> DataFrame:
+def trip_lifecycle(raw: DataFrame, pairs: DataFrame, stored: bool = True) -> DataFrame:
     """Time-ordered estimates for each (stop, trip) in ``pairs``, one per
     observation time (the first by estimate, schedule, run id), with offsets
-    in minutes keeping microseconds and the final estimate and offset."""
+    in minutes keeping microseconds and the final estimate and offset.
+
+    The sequence step reads the kept points twice (rows and per-bucket
+    summaries); by default they are stored once, so the raw scan, the semi
+    join and the per-time reduction run a single time."""
     rows = (raw.where(F.col("estimatedDeparture").isNotNull())
             .join(pairs.select("stop_id", "trip_id").distinct(), ["stop_id", "trip_id"], "left_semi"))
     order = F.struct("estimatedDeparture", "scheduledDeparture", "run_id")
@@ -158,6 +162,9 @@ def trip_lifecycle(raw: DataFrame, pairs: DataFrame) -> DataFrame:
         "offset_from_schedule_minutes": exact_minutes_between("estimatedDeparture", "scheduledDeparture"),
         "time_before_eta_minutes": exact_minutes_between("estimatedDeparture", "ingestion_timestamp"),
     })
+    if stored:
+        from driftwatch.sources.tables import store
+        kept = store(kept, "lifecycle_points")
     seq = ordered_sequences(kept, ["stop_id", "trip_id"], ["ingestion_timestamp"],
                             lasts={"final_eta": "estimatedDeparture",
                                    "final_offset_minutes": "offset_from_schedule_minutes"},

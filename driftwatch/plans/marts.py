@@ -40,10 +40,12 @@ def refresh_marts(raw: DataFrame, audit: DataFrame, colors: DataFrame,
     out: dict[str, DataFrame] = {}
     out["departure_snapshots"] = publish(raw, "departure_snapshots", kind="view")
     out["ingestion_audit"] = publish(audit, "ingestion_audit", kind="view")
-    staged = publish(stage_snapshots(raw), "stage_snapshots", kind="view")
+    # De-duplication is the widest shuffle; its result is stored once and
+    # read by the sequences, the uniqueness check and every later reader.
+    staged = publish(store(stage_snapshots(raw), "stage_snapshots"), "stage_snapshots", kind="view")
     out["stage_snapshots"] = staged
     out["stage_audit"] = publish(stage_audit(audit), "stage_audit", kind="view")
-    eligible = store(eligible_snapshots(staged), "eligible_snapshots")
+    eligible = eligible_snapshots(staged)
     updates = publish(eta_updates(eligible), "eta_updates", kind="view")
     # The metrics read only the columns they use, ordered without tie-breakers
     # (aggregates do not depend on how tied rows fall).

@@ -42,8 +42,8 @@ def fitted_model(spark: SparkSession, root: str) -> tuple[M.TrustModel, DataFram
     if key not in _FITTED:
         examples = store(M.split_examples(examples_job(spark, root)), "training_examples")
         train = examples.where(F.col("split") == "train")
-        M.require_trainable(train)
-        _FITTED[key] = (M.train_trust_model(train), examples)
+        rows = M.require_trainable(train)
+        _FITTED[key] = (M.train_trust_model(train, rows=rows), examples)
     return _FITTED[key]
 
 
