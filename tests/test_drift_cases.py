@@ -141,3 +141,26 @@ def test_metrics_do_not_depend_on_partitioning(spark, small):
     b = metrics_from_raw(raw.repartition(7, F.rand(3)), stored=False).select(*cols) \
         .orderBy("metric_key").collect()
     assert a == b
+
+
+def test_metrics_after_two_ingest_runs_equal_one_run(spark, small):
+    """Landed files ingested in two runs give the same drift metrics as all
+    files ingested in one run: the metrics depend on the observations, not
+    on how they were batched."""
+    from driftwatch.operators import normalize as N
+    from driftwatch.plans.ingest import judge_and_store, raw_rows
+    from driftwatch.sources.tables import load_table
+    files = load_table(spark, small, "landed_snapshots")
+    overrides = N.parse_stop_name_overrides(
+        N.config_row(load_table(spark, small, "poll_config")).get("stop_name_overrides"))
+    run_ts = dt.datetime(2030, 1, 1)
+    first = F.xxhash64("file_path") % 2 == 0
+    two_runs = raw_rows(judge_and_store(files.where(first), run_ts, overrides), "run-a").unionByName(
+        raw_rows(judge_and_store(files.where(~first), run_ts, overrides), "run-b"))
+    one_run = raw_rows(judge_and_store(files, run_ts, overrides), "run-c")
+    assert two_runs.count() == one_run.count() > 0
+    cols = ["metric_key", "drift_minutes", "net_drift_minutes", "update_count",
+            "absolute_eta_movement_minutes", "prediction_volatility_minutes", "first_ingestion_date"]
+    a = metrics_from_raw(two_runs, stored=False).select(*cols).orderBy("metric_key").collect()
+    b = metrics_from_raw(one_run, stored=False).select(*cols).orderBy("metric_key").collect()
+    assert len(a) > 0 and a == b
