@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import secrets, tokens, url_filter
+from driftwatch.llm import ngram_join, secrets, tokens, url_filter
 from driftwatch.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -38,6 +38,11 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(table(spark, folder, "documents"))
 
 
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose sets of three-word runs are alike by nine tenths, as groups."""
+    return ngram_join.similar_groups(table(spark, folder, "documents"), words=3, percent=90)
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids and report, from the files, where each
     document starts, its number of ids and their checksum."""

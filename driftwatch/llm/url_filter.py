@@ -100,13 +100,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
             edges = edges.unionByName(redirects.select(a.alias("url"), b.alias("alias")))
     component = connected_components(edges)
     addresses = page.select("url").union(component.select("node")).where("url is not null").distinct()
-    judged = _matched(addresses, rules).join(component.withColumnRenamed("node", "url"), "url", "left").checkpoint()
+    judged = (_matched(addresses, rules).join(component.withColumnRenamed("node", "url"), "url", "left")
+              .withColumn("component", F.coalesce("component", "url")).checkpoint())
     blocked = judged.groupBy("component").agg(
         F.count("*").alias("aliases"),
         (F.max(F.coalesce(F.col("decided") == "block", F.lit(False)))
          & ~F.max(F.coalesce(F.col("decided") == "allow", F.lit(False)))).alias("blocks"))
-    by_url = judged.join(blocked.where("component is not null"), "component", "left").select(
-        "url", "host", "path", "rule", F.coalesce("aliases", F.lit(1)).alias("aliases"),
+    by_url = judged.join(blocked, "component").select(
+        "url", "host", "path", "rule", "aliases",
         F.coalesce("decided", F.when(F.col("blocks"), "block").otherwise("allow")).alias("verdict"))
     return page.select("id", "url").join(by_url, "url", "left").select(
         F.col("id").alias(id_col), F.coalesce("host", F.lit("")).alias("host"),
