@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import ngram_join, secrets, tokens, url_filter
+from driftwatch.llm import decontaminate, ngram_join, secrets, tokens, url_filter
 from driftwatch.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -43,6 +43,11 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_groups(table(spark, folder, "documents"), words=3, percent=90)
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark questions, also with other names and numbers."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids and report, from the files, where each
     document starts, its number of ids and their checksum."""
