@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import decontaminate, ngram_join, secrets, tokens, url_filter
+from driftwatch.llm import decontaminate, language_id, mixing, ngram_join, secrets, tokens, url_filter
 from driftwatch.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +27,45 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+DOMAINS = {"reference": range(0, 5), "web": range(5, 15), "forum": range(15, 20)}
+DOMAIN_WEIGHTS = {"reference": 0.5, "web": 0.35, "forum": 0.15}
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+TOKEN_SHARE = 0.9
+MAX_EPOCHS = 2
+SEED = 20
+
+
+def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a third of the documents is held out from training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mixing_weights(spark: SparkSession) -> DataFrame:
+    """Domains by ``DOMAIN_WEIGHTS``, in each the languages by ``LANGUAGE_WEIGHTS``,
+    in each of those all sources alike."""
+    rows = [([d], w) for d, w in DOMAIN_WEIGHTS.items()]
+    rows += [([d, lang], w) for d in DOMAIN_WEIGHTS for lang, w in LANGUAGE_WEIGHTS.items()]
+    return spark.createDataFrame(rows, mixing.WEIGHTS_SCHEMA)
+
+
+def source_domain(source: Column) -> Column:
+    """The domain of a source; ``other`` for one that ``DOMAINS`` does not list."""
+    domain = F.lit("other")
+    for name, numbers in DOMAINS.items():
+        domain = F.when(source.isin([f"src{i}" for i in numbers]), name).otherwise(domain)
+    return domain
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, and how often each, that meet the target weights."""
+    docs = table(spark, folder, "documents").withColumn("domain", source_domain(F.col("source")))
+    return mixing.mix_sources(docs, ["domain", "lang", "source"], mixing_weights(spark), TOKEN_SHARE, MAX_EPOCHS, SEED).select(
+        "doc_id", "domain", "lang", "source", "epoch")
+
+
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL by ``URL_RULES`` and by its aliases."""
     return url_filter.judge_urls(table(spark, folder, "pages"),

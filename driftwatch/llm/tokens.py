@@ -59,7 +59,7 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words in turn, so each distinct
     word is encoded once and looked up after that. A plain word shares its ids
-    with its other spellings (``Word``, ``word,``). At most ``CACHED_WORDS`` stay.
+    with its other spellings (``Word``, ``word,``). About ``CACHED_WORDS`` stay.
     """
 
     def __init__(self, definition: str):
@@ -70,11 +70,14 @@ class WordEncoder:
         # plain words go straight to the model, spelt as its byte-level letters
         spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.bytes = {ord(c): spell(c)[0][0] for c in map(chr, range(0xC0, 0x100)) if c.isalpha()}
-        self._clear()
+        self._clear_words()
+        self._clear_stems()
 
-    def _clear(self) -> None:
+    def _clear_words(self) -> None:
         self.words: dict[str, int] = {}
         self.parts = np.zeros((0, 2), np.int64)  # the stem and the mark after it
+
+    def _clear_stems(self) -> None:
         self.stems: dict[str, int] = {"": 0}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(2, np.int64)
@@ -102,7 +105,9 @@ class WordEncoder:
         words = [w for s in split for w in s]
         new = set(words).difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
-            self._clear()
+            self._clear_words()
+            if len(self.stems) > CACHED_WORDS:
+                self._clear_stems()
             new = set(words)
         if new:
             self._learn(list(new))
@@ -217,7 +222,7 @@ def read_tokens(spark: SparkSession, path: str, summarise: Callable[[np.ndarray]
                      pa.array([len(i) for i in each], pa.int64()), last],
                     ["doc_id", "start", "n_tokens", "summary" if summarise else "ids"])
 
-    return blocks.join(shards, "shard").select("base", "start", "bits", "doc_ids", "ends", "payload").mapInArrow(
+    return blocks.join(F.broadcast(shards), "shard").select("base", "start", "bits", "doc_ids", "ends", "payload").mapInArrow(
         decode, "doc_id long, start long, n_tokens long, " + ("summary long" if summarise else "ids array<long>"))
 
 
