@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def _must_share(n, percent: int):
 
 def _shown(n: int, percent: int) -> int:
     spare = n - _must_share(n, percent)
-    return min(n, spare + (spare + 1) // 2 + 1)
+    return min(n, spare + (spare + 3) // 4 + 1)
 
 
 def _least_shown_overlap(n: Column, percent: int) -> Column:
@@ -61,7 +62,7 @@ def _least_shown_overlap(n: Column, percent: int) -> Column:
     """
     smallest = F.expr(f"({n} * {percent} + 99) div 100")
     spare = smallest - F.expr(f"((({n} * {percent} + 99) div 100) * {percent} + 99) div 100")
-    return F.least(smallest - spare, F.ceil(spare / 2) + 1)
+    return F.least(smallest - spare, F.ceil(spare / 4) + 1)
 
 
 class Trie:
@@ -174,57 +175,68 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     however many rows it has, and are compared once. Repeated rows are all returned.
     Rows without an id take no part. Other columns are not read.
     """
+    from pyspark.sql.pandas.types import to_arrow_type
+
     checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    kind = source.schema["id"].dataType.simpleString()
+    kind, id_type = source.schema["id"].dataType.simpleString(), to_arrow_type(source.schema["id"].dataType)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, seen = TaskContext.get().partitionId() << 40, set()
         for ids, texts in pieces(batches):
             sets = list(ngram_sets(texts, words))
+            nodes = [_fingerprint(s) for s in sets]
+            shown = []
+            for node, grams in zip(nodes, sets, strict=True):  # of equal sets in a task, one shows its n-grams
+                shown.append(_signed(grams[:0 if node in seen else _shown(len(grams), percent)]))
+                seen.add(node)
             yield pa.RecordBatch.from_pydict({
-                "id": pa.array(ids, id_type), "n": pa.array([len(s) for s in sets], pa.int64()),
-                "node": pa.array([_fingerprint(s) for s in sets], pa.int64()),
-                "shown": pa.array([_signed(s[:_shown(len(s), percent)]) for s in sets], pa.list_(pa.int64()))})
+                "row": pa.array(range(row, row + len(ids)), pa.int64()), "id": pa.array(ids, id_type),
+                "n": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes, pa.int64()),
+                "shown": pa.array(shown, pa.list_(pa.int64()))})
+            row += len(ids)
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in pieces(batches):
+        for places, texts in pieces(batches):
             sets = list(ngram_sets(texts, words))
             yield pa.RecordBatch.from_pydict({
+                "leaders": pa.array([p["leaders"] for p in places], pa.list_(pa.int64())),
                 "node": pa.array([_fingerprint(s) for s in sets], pa.int64()),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    id_type = to_arrow_type(source.schema["id"].dataType)
-
-    rows = source.mapInArrow(sketch, f"id {kind}, n long, node long, shown array<long>").checkpoint()
-    classes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"),
-                                                      F.first("shown").alias("shown")).checkpoint()
+    rows = source.mapInArrow(sketch, f"row long, id {kind}, n long, node long, shown array<long>").checkpoint()
 
-    # n-grams that at least two classes show, and the classes that show enough of them
-    shown = classes.select("node", "n", F.explode("shown").alias("gram"))
+    # n-grams that at least two texts show, and the texts that show enough of them
+    shown = rows.select("row", F.explode("shown").alias("gram"))
     shared = shown.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
     rare_first = F.sort_array(F.collect_list(F.struct("texts", "gram")))
     least = _least_shown_overlap("n", percent)
-    meeting = (shown.join(shared, "gram").groupBy("node", "n").agg(rare_first.alias("grams"))
-               .where(F.size("grams") >= least)
-               .select("node", F.explode(F.slice("grams", F.lit(1), (F.size("grams") - least + 1).cast("int"))["gram"])
-                       .alias("gram")).checkpoint())
-
-    # complete sets of those classes only
-    wanted = classes.join(meeting.select("node").distinct(), "node", "left_semi").select("id")
-    sets = (source.join(wanted, "id", "left_semi").mapInArrow(complete, "node long, n long, grams binary")
-            .dropDuplicates(["node"]).checkpoint())
-
-    # first around one leader for each n-gram; large groups are dealt out, each part with the leader
-    leaders = meeting.groupBy("gram").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    around = meeting.join(leaders, "gram").groupBy("leader", "node").agg(F.max("members").alias("members"))
-    parts = around.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("parts"))
-    dealt = (around.where("node != leader").select("leader", "node").join(parts, "leader")
-             .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).select("leader", "part", "node")
-             .unionByName(parts.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                                       F.col("leader").alias("node"))))
-    links = _links_within(dealt.join(sets, "node"), ["leader", "part"], percent).checkpoint()
+    classes = (shown.join(shared, "gram").groupBy("row").agg(rare_first.alias("grams"))
+               .join(rows.select("row", "id", "n", "node"), "row").where(F.size("grams") >= least)
+               .withColumn("grams", F.slice("grams", F.lit(1), (F.size("grams") - least + 1).cast("int"))["gram"])
+               .groupBy("node").agg(F.min("id").alias("id"), F.first("grams").alias("grams")).checkpoint())
+    meeting = classes.select("node", F.explode("grams").alias("gram"))
+
+    # each text goes with the leader that it shares most n-grams with
+    leaders = (meeting.groupBy("gram").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+               .where("leader != last").select("gram", "leader"))
+    nearest = (meeting.join(leaders, "gram").groupBy("node", "leader").agg(F.count("*").alias("grams"))
+               .groupBy("node").agg(F.max(F.struct("grams", "leader")).getField("leader").alias("leader")).checkpoint())
+    groups = (nearest.unionByName(nearest.select(F.col("leader").alias("node"), "leader")).distinct()
+              .groupBy("node").agg(F.collect_list("leader").alias("leaders")))
+
+    # complete sets of those texts only
+    wanted = groups.join(classes.select("node", "id"), "node").select("id", "leaders")
+    sets = (source.join(wanted, "id").select(F.struct("leaders").alias("place"), "text")
+            .mapInArrow(complete, "leaders array<long>, node long, n long, grams binary").checkpoint())
+
+    # large groups are dealt out, each part with the leader
+    parts = nearest.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("parts"))
+    around = (sets.withColumn("leader", F.explode("leaders")).join(parts, "leader")
+              .withColumn("part", F.explode(F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
+                                            .otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))))
+    links = _links_within(around, ["leader", "part"], percent).checkpoint()
 
     # then every n-gram whose texts are not all connected by now
     labelled = meeting.join(connected_components(links), "node", "left").select(
@@ -241,8 +253,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     late = _links_within(paired.select("gram", "pair.i", "pair.j", "node").join(sets, "node"), ["gram", "i", "j"], percent)
 
     component = connected_components(links.unionByName(late))
-    named = classes.select("node", "id").join(component, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    named = (rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(component, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     by_class = named.join(smallest, "component").select("node", "component_id")
     return rows.select("id", "n", "node").join(by_class, "node", "left").select(
