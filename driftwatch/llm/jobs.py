@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import decontaminate, language_id, mixing, ngram_join, secrets, tokens, url_filter
+from driftwatch.llm import (
+    decontaminate, language_id, mixing, neighbours, ngram_join, quality, secrets, tokens, url_filter)
 from driftwatch.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -43,6 +44,17 @@ def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good."""
+    trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return quality.score_quality(table(spark, folder, "documents"), trusted)
+
+
 def mixing_weights(spark: SparkSession) -> DataFrame:
     """Domains by ``DOMAIN_WEIGHTS``, in each the languages by ``LANGUAGE_WEIGHTS``,
     in each of those all sources alike."""

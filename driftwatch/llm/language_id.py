@@ -141,21 +141,27 @@ def fit_languages(docs: DataFrame, families: dict[str, tuple[str, ...]] = FAMILI
                          {name: _fit_duels(rows, "lang", langs) for name, langs in groups.items()})
 
 
+def language_of(model: LanguageModel):
+    """A column function: the text's ``lang`` and ``score`` as one struct."""
+
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        languages, scores = [], []
+        batch = pa.RecordBatch.from_arrays([texts, texts], ["", "text"])
+        for _, piece in pieces(iter([batch])):
+            found = model.predict(piece)
+            languages += found[0]
+            scores.append(found[1])
+        return pa.StructArray.from_arrays(
+            [pa.array(languages, pa.string()), pa.array(np.concatenate([np.empty(0), *scores]), pa.float64())], ["lang", "score"])
+
+    return predict
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``id_col, lang_pred, score`` for every row, from the whole text alone.
 
     Null text and text without letters give ``und`` and 0. Other columns are not read.
     """
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = to_arrow_type(source.schema["id"].dataType)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in pieces(batches):
-            languages, scores = model.predict(texts)
-            yield pa.RecordBatch.from_pydict({"id": pa.array(ids, id_type), "lang_pred": pa.array(languages, pa.string()),
-                                              "score": pa.array(scores, pa.float64())})
-
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, lang_pred string, score double"
-                             ).withColumnRenamed("id", id_col)
+    return docs.select(F.col(id_col), language_of(model)(F.col(text_col)).alias("found")).select(
+        id_col, F.col("found.lang").alias("lang_pred"), "found.score")

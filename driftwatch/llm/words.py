@@ -26,10 +26,9 @@ def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterat
     ``size`` bytes, so that memory does not depend on how long texts are."""
     ids, texts, total = [], [], 0
     for batch in batches:
-        keys = batch.column(0).to_pylist()
-        for key, text in zip(keys, batch.column(1).cast(pa.binary()), strict=True):
+        for key, text in zip(batch.column(0), batch.column(1).cast(pa.binary()), strict=True):
             text = text.as_py() or b""
-            ids.append(key)
+            ids.append(key.as_py())
             texts.append(text)
             total += len(text)
             if total >= size:
