@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import (
-    decontaminate, language_id, mixing, neighbours, ngram_join, quality, secrets, tokens, url_filter)
+    decontaminate, language_id, mixing, neighbours, ngram_join, quality, repeats, secrets, tokens, url_filter)
 from driftwatch.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -94,6 +94,12 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_groups(table(spark, folder, "documents"), words=3, percent=90)
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that one
+    with a smaller id has."""
+    return repeats.drop_repeats(table(spark, folder, "documents"))
+
+
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark questions, also with other names and numbers."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
