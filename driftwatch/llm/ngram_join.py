@@ -10,6 +10,7 @@ branch is left as soon as the lengths that remain cannot reach the similarity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from driftwatch.llm.words import RangeHash, LOWER, mix, pieces, shingles, split_
 from driftwatch.session import checkpoint_dir
 
 BLOCK = 2000
+BROADCAST_ROWS = 200_000
 
 
 def ngram_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -65,6 +67,17 @@ def _least_shown_overlap(n: Column, percent: int) -> Column:
     return F.least(smallest - spare, F.ceil(spare / 4) + 1)
 
 
+def _pack(grams: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, which keep the order."""
+    return np.ascontiguousarray(grams.astype("<u8")[:, None].view(np.uint8)[:, 2:]).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 class Trie:
     """Sets in one global order, joined while they are inserted.
 
@@ -153,7 +166,7 @@ def _links_within(members: DataFrame, keys: list[str], percent: int) -> DataFram
             if nodes and node == nodes[-1]:
                 continue
             nodes.append(node)
-            for other in trie.add(np.frombuffer(group["grams"][i].as_py(), np.uint64)):
+            for other in trie.add(_unpack(group["grams"][i].as_py())):
                 a.append(node)
                 b.append(nodes[other])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -169,7 +182,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     distinct runs of ``words`` words, or the whole sequence if it has fewer. Two texts
     are linked when ``100 * intersection >= percent * union``; ``component_id`` is the
     smallest id that links reach, the row's own included. The result is exact but for
-    64-bit hashes standing for n-grams and sets.
+    hashes standing for n-grams (48 bits) and sets (64 bits).
 
     Null, empty and blank texts have no n-grams and no link. Equal sets are one class,
     however many rows it has, and are compared once. Repeated rows are all returned.
@@ -203,7 +216,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                 "leaders": pa.array([p["leaders"] for p in places], pa.list_(pa.int64())),
                 "node": pa.array([_fingerprint(s) for s in sets], pa.int64()),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
-                "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
+                "grams": pa.array([_pack(s) for s in sets], pa.binary())})
 
     rows = source.mapInArrow(sketch, f"row long, id {kind}, n long, node long, shown array<long>").checkpoint()
 
@@ -215,7 +228,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     classes = (shown.join(shared, "gram").groupBy("row").agg(rare_first.alias("grams"))
                .join(rows.select("row", "id", "n", "node"), "row").where(F.size("grams") >= least)
                .withColumn("grams", F.slice("grams", F.lit(1), (F.size("grams") - least + 1).cast("int"))["gram"])
-               .groupBy("node").agg(F.min("id").alias("id"), F.first("grams").alias("grams")).checkpoint())
+               .groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("grams").alias("grams")).checkpoint())
     meeting = classes.select("node", F.explode("grams").alias("gram"))
 
     # each text goes with the leader that it shares most n-grams with
@@ -238,19 +251,33 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                                             .otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))))
     links = _links_within(around, ["leader", "part"], percent).checkpoint()
 
-    # then every n-gram whose texts are not all connected by now
-    labelled = meeting.join(connected_components(links), "node", "left").select(
-        "gram", "node", F.coalesce("component", "node").alias("component"))
-    open_groups = (labelled.groupBy("gram").agg(
-        F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        .groupBy("members", "who").agg(F.min("gram").alias("gram")))
-    blocks = open_groups.select("gram", F.expr(f"int(ceil(members / {block}))").alias("blocks"))
-    placed = meeting.join(blocks, "gram").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = placed.select("gram", "node", F.explode(F.transform(
+    # then n-grams whose texts are not all connected by now, by the components that meet there
+    # similar sets are of similar size: each goes to its own range of sizes and the next one
+    sizes = F.floor(F.log("n") * (0.999999 / -math.log(percent / 100))) if percent < 100 else F.col("n")
+    labelled = (classes.join(connected_components(links), "node", "left")
+                .withColumn("size", F.explode(F.array(sizes, sizes + 1)))
+                .select("node", F.coalesce("component", "node").alias("component"), "size", F.explode("grams").alias("gram"))
+                .withColumn("gram", F.xxhash64("gram", "size")).drop("size"))
+    open_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    undecided = labelled.join(open_grams.select("gram", "low"), "gram").checkpoint()
+    area = connected_components(undecided.select("component", "low")).withColumnRenamed("component", "area")
+    undecided = undecided.join(area.withColumnRenamed("node", "component"), "component").select("gram", "node", "area")
+    members = undecided.groupBy("area").agg(F.countDistinct("node").alias("members"))
+    undecided = undecided.join(members, "area").checkpoint()
+    # a small area is one group; in a large one each n-gram is, in blocks that meet in pairs
+    small = undecided.where(F.col("members") <= block).select("area", "node", F.lit(0).alias("i"), F.lit(0).alias("j")).distinct()
+    large = undecided.where(F.col("members") > block)
+    grams = (large.groupBy("gram").agg(F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
+             .groupBy("members", "who").agg(F.min("gram").alias("gram"))
+             .select("gram", F.expr(f"int(ceil(members / {block}))").alias("blocks")))
+    placed = large.join(grams, "gram").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    paired = placed.select(F.col("gram").alias("area"), "node", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("pair"))
-    late = _links_within(paired.select("gram", "pair.i", "pair.j", "node").join(sets, "node"), ["gram", "i", "j"], percent)
+    places = small.unionByName(paired.select("area", "node", "pair.i", "pair.j")).checkpoint()
+    if places.count() <= BROADCAST_ROWS:  # a few MB; beyond that, the join shuffles the sets
+        places = F.broadcast(places)
+    late = _links_within(sets.join(places, "node"), ["area", "i", "j"], percent)
 
     component = connected_components(links.unionByName(late))
     named = (rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(component, "node", "left")

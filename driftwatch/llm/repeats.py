@@ -145,8 +145,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     without an id are left out. Other columns are not read. Hashes of 64 bits stand for
     windows, compared only where 32 bits of another hash agree on the bucket.
 
-    Texts are stored once in compressed pieces, and dealt out so that later passes join
-    what they learn to the pieces without moving them again.
+    Texts are stored once in compressed pieces; each pass joins what it learns to them.
     """
     if not 4 <= window <= 100:
         raise ValueError("window must be from 4 to 100 bytes")
@@ -163,9 +162,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                                   ("data", pa.binary())]))
             piece += 1
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = (source.mapInArrow(gather, "piece long, ids array<long>, sizes array<long>, data binary")
-              .repartition(parts, "piece").checkpoint())
+    stored = source.mapInArrow(gather, "piece long, ids array<long>, sizes array<long>, data binary").checkpoint()
     total = stored.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
 

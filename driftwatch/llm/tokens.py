@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -103,15 +104,17 @@ class WordEncoder:
         """All ids in one array, and the number of ids of each text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = [w for s in split for w in s]
-        new = set(words).difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self._clear_words()
             if len(self.stems) > CACHED_WORDS:
                 self._clear_stems()
-            new = set(words)
-        if new:
-            self._learn(list(new))
-        at = self.parts[np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))].ravel()
+        at = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            at[unknown] = np.fromiter(map(self.words.__getitem__, new), np.int64, len(new))
+        at = self.parts[at].ravel()
         starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(lengths)])
         flat = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], lengths)]
@@ -130,7 +133,7 @@ def _encoder(definition: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], chars: int = 4_000_000) -> Iterator[tuple[list, list[str]]]:
+def _pieces(batches: Iterator[pa.RecordBatch], chars: int = 1_000_000) -> Iterator[tuple[list, list[str]]]:
     """Rows of the batches in pieces of bounded text, so that memory stays bounded."""
     ids, texts, size = [], [], 0
     for batch in batches:
