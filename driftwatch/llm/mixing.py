@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.llm.joins import broadcast_if_few
 from driftwatch.session import checkpoint_dir
 
 WEIGHTS_SCHEMA = "path array<string>, weight double"
 BUCKET_BITS = 12
-BROADCAST_LEAVES = 100_000
 
 
 def count_tokens(text: Column) -> Column:
@@ -83,17 +83,13 @@ def mix_sources(docs: DataFrame, levels: list[str | Column], weights: DataFrame,
             .withColumn("whole", F.when(F.col("tokens") > 0, F.expr("target div tokens")).otherwise(0))
             .withColumn("rest", F.col("target") - F.col("whole") * F.col("tokens"))
             .select("path", "whole", "rest").checkpoint())
-    few = plan.count() <= BROADCAST_LEAVES  # a few MB; beyond that, joins shuffle
-
-    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(F.broadcast(right) if few else right, "path")
 
     def place(of: Column) -> Column:
         return F.xxhash64(of, F.lit(seed), F.col("whole"))
 
     # where each leaf's last epoch ends: first the range of places, then the place in it
     bucket = F.shiftrightunsigned("place", 64 - BUCKET_BITS)
-    placed = joined(counted, plan).withColumn("place", place(F.col("id"))).withColumn("bucket", bucket)
+    placed = counted.join(broadcast_if_few(plan), "path").withColumn("place", place(F.col("id"))).withColumn("bucket", bucket)
     running = Window.partitionBy("path").orderBy("bucket")
     ranges = (placed.groupBy("path", "rest", "bucket").agg(F.sum("tokens").alias("tokens"))
               .withColumn("before", F.sum("tokens").over(running) - F.col("tokens"))
@@ -109,7 +105,7 @@ def mix_sources(docs: DataFrame, levels: list[str | Column], weights: DataFrame,
     ends = (plan.join(ranges.select("path", F.col("bucket").alias("end")), "path", "left").join(last, "path", "left")
             .select("path", "whole", "end", "last").checkpoint())
 
-    chosen = (docs.select(F.struct("*").alias("doc"), path.alias("path"), doc_id.alias("id")).transform(joined, ends)
+    chosen = (docs.select(F.struct("*").alias("doc"), path.alias("path"), doc_id.alias("id")).join(broadcast_if_few(ends), "path")
               .withColumn("place", place(F.col("id"))).withColumn("bucket", bucket))
     partly = (F.col("end").isNull() & (F.col("whole") == 0) | (F.col("bucket") < F.col("end"))
               | (F.col("bucket") == F.col("end")) & (F.col("place") <= F.col("last")))

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.components import connected_components
-from driftwatch.llm.words import RangeHash, LOWER, mix, pieces, shingles, split_words
+from driftwatch.llm.joins import broadcast_if_few
+from driftwatch.llm.words import LOWER, RangeHash, mix, pieces, shingles, split_words
 from driftwatch.session import checkpoint_dir
 
 BLOCK = 2000
-BROADCAST_ROWS = 200_000
 
 
 def ngram_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -275,9 +275,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("pair"))
     places = small.unionByName(paired.select("area", "node", "pair.i", "pair.j")).checkpoint()
-    if places.count() <= BROADCAST_ROWS:  # a few MB; beyond that, the join shuffles the sets
-        places = F.broadcast(places)
-    late = _links_within(sets.join(places, "node"), ["area", "i", "j"], percent)
+    late = _links_within(sets.join(broadcast_if_few(places), "node"), ["area", "i", "j"], percent)
 
     component = connected_components(links.unionByName(late))
     named = (rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(component, "node", "left")
