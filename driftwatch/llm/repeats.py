@@ -25,7 +25,7 @@ from driftwatch.session import checkpoint_dir
 WINDOW = 50
 PIECE_BYTES = 4_000_000
 SEGMENT_BYTES = 1_000_000
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 LOW_48 = np.uint64((1 << 48) - 1)
 
 
@@ -104,8 +104,13 @@ def _repeated(window: int):
         wide = sizes - window + 1
         run = np.repeat(np.arange(len(sizes)), wide)
         at = np.arange(len(run)) - np.repeat(np.cumsum(wide) - wide, wide)
-        begin = (np.cumsum(sizes, dtype=np.int64) - sizes)[run] + at
-        values, owners = RangeHash(data)(begin, begin + window), docs[run]
+        first = np.cumsum(sizes, dtype=np.int64) - sizes
+        values, owners = np.empty(len(run), np.uint64), docs[run]
+        bounds = np.unique([*np.searchsorted(first, np.arange(0, len(data), SEGMENT_BYTES)), len(sizes)])
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):  # in parts, for less memory
+            part = slice(*np.searchsorted(run, [low, high]))
+            begin = first[run[part]] + at[part] - first[low]
+            values[part] = RangeHash(data[first[low]:first[high - 1] + sizes[high - 1]])(begin, begin + window)
         order = np.argsort(owners, kind="stable")
         order = order[np.argsort(values[order], kind="stable")]
         new = np.diff(values[order], prepend=~values[order[:1]]) != 0
