@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
-# A full ISO 8601 date and time: optional seconds fraction, optional Z or offset.
-ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-                r"([Zz]|[+-]\d{2}(:?\d{2})?)?$")
+# An ISO 8601 date, or date and time: optional seconds fraction, optional Z or offset.
+ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
+                r"([Zz]|[+-]\d{2}(:?\d{2})?)?)?$")
+
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+# Epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 # Text values read as a true real-time flag (after trimming and lower-casing).
 TRUE_FLAG_TEXTS = ["true", "t", "1", "yes", "y"]
@@ -88,28 +93,38 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def _number(v: Column, kind_name: str) -> Column:
+    """A JSON number, or true and false as 1 and 0."""
+    return F.coalesce(F.try_variant_get(v, "$", kind_name),
+                      F.try_variant_get(v, "$", "boolean").cast("int").cast(kind_name))
+
+
 def parse_time(v: Column) -> tuple[Column, Column]:
-    """Type a JSON time value: a number is epoch seconds; text must be a full
-    ISO 8601 date and time (no offset means UTC). Returns (timestamp, error)
-    where error is true for a present value that cannot be typed."""
+    """Type a JSON time value: a number is epoch seconds (true and false are 1
+    and 0); text must be an ISO 8601 date, meaning midnight, or date and time
+    (no offset means UTC). Blank text is as good as none. Returns (timestamp,
+    error) where error is true for a present value that cannot be typed, such
+    as a number of seconds beyond the year 9999."""
     k = kind(v)
-    raw = text(v)
-    t = F.trim(raw)
-    from_number = F.timestamp_seconds(F.try_variant_get(v, "$", "decimal(38,6)"))
+    t = F.trim(text(v))
+    seconds = _number(v, "decimal(38,6)")
+    from_number = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
     from_text = F.when(t.rlike(ISO_DATETIME), t.try_cast("timestamp"))
-    is_present = F.coalesce(raw != F.lit(""), F.lit(False))
+    is_present = F.coalesce(t != F.lit(""), F.lit(False))
     value = (F.when(~is_present, F.lit(None).cast("timestamp"))
-             .when(k.rlike(NUMERIC_KINDS), from_number)
+             .when(k.rlike(NUMERIC_KINDS) | (k == "BOOLEAN"), from_number)
              .when(k == "STRING", from_text))
     return value, is_present & value.isNull()
 
 
 def parse_number(v: Column) -> tuple[Column, Column]:
-    """Type a JSON number or numeric text as a double. Returns (value, error)."""
+    """Type a JSON number or decimal text as a double; true and false are 1 and
+    0. Returns (value, error)."""
     k = kind(v)
+    t = F.trim(text(v))
     value = (F.when(~present(v), F.lit(None).cast("double"))
-             .when(k.rlike(NUMERIC_KINDS), F.try_variant_get(v, "$", "double"))
-             .when(k == "STRING", F.trim(text(v)).try_cast("double")))
+             .when(k.rlike(NUMERIC_KINDS) | (k == "BOOLEAN"), _number(v, "double"))
+             .when((k == "STRING") & t.rlike(DECIMAL_TEXT), t.try_cast("double")))
     return value, present(v) & value.isNull()
 
 
@@ -117,9 +132,3 @@ def parse_flag(v: Column) -> Column:
     """A real-time flag: true for true, 't', '1', 'yes', 'y' (trimmed, any
     case), false for any other present value, null when absent."""
     return F.when(present(v), F.lower(F.trim(text(v))).isin(*TRUE_FLAG_TEXTS))
-
-
-def parse_text_time(t: Column) -> Column:
-    """An ISO 8601 text timestamp, null when it does not parse."""
-    t = F.trim(t)
-    return F.when(t.rlike(ISO_DATETIME), t.try_cast("timestamp"))

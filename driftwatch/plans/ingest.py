@@ -34,14 +34,9 @@ def overrides_from_config(poll_config: DataFrame, config_id: int = 1) -> dict[st
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Parsing and typing files is CPU-heavy per byte. When the landed input
-    arrives in fewer splits than the cluster has cores (a few large input
-    files), hash-partition the files by path so every core parses; inputs
-    already split finer are left as they are (no extra shuffle)."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "file_path")
-    return files
+    """Parsing and typing files is CPU-heavy per byte, and input splits may hold
+    many files: deal the files out by path, to as many tasks as shuffles have."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path")
 
 
 def judge_and_store(files: DataFrame, run_ts: dt.datetime, overrides: dict[str, str]) -> DataFrame:
@@ -73,7 +68,9 @@ def ingest_files(files: DataFrame, poll_config: DataFrame, input_path: str,
     raw_table, audit_table = qualified(RAW_TABLE, database), qualified(AUDIT_TABLE, database)
     ensure_table(spark, raw_table, RAW_SCHEMA)
     ensure_table(spark, audit_table, AUDIT_SCHEMA, add_columns=[])
-    append_table(new_raw.select(*spark.table(raw_table).columns), raw_table)
+    columns = spark.table(raw_table).columns
+    # only the order may differ; append_table refuses any other difference
+    append_table(new_raw.select(*columns) if set(columns) == set(new_raw.columns) else new_raw, raw_table)
     append_table(new_audit, audit_table)
     return (spark.table(raw_table).where(F.col("run_id") == run_id),
             spark.table(audit_table).where(F.col("run_id") == run_id))

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,16 +42,19 @@ def build_session(master: str | None = None, app_name: str = "driftwatch",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (keys and dates are UTC by definition)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session time zone to UTC (keys and dates are UTC by definition), and
+    read JSON objects with a repeated key by its last value."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key, None) != RECOMMENDED_CONF[key]:
+            spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test), a fresh folder is made and
-    registered, so ``DataFrame.checkpoint`` and streaming checkpoints work.
+    When the setting is absent in local mode (a laptop or a test), a fresh folder is
+    made and registered, so ``DataFrame.checkpoint`` and streaming checkpoints work.
+    On a cluster that is an error: each machine would write to its own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -61,6 +65,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="driftwatch-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -133,16 +133,6 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
         rows, "position int, column_name string, data_type string")
 
 
-def drop_columns_like_older_table(df: DataFrame) -> DataFrame:
-    """The raw frame as an older table stored it: without the late stop columns."""
-    return df.select(*[c for c in df.columns if c not in LATE_STOP_COLUMNS])
-
-
-def with_nulls_for(df: DataFrame, columns: list[str], schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    fields = {f.name: f for f in schema.fields}
-    return df.withColumns({c: F.lit(None).cast(fields[c].dataType) for c in columns})
-
-
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a fresh folder under the shared checkpoint
     folder (``spark.checkpoint.dir``) and return it read back.

@@ -2,10 +2,17 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftwatch.operators import normalize as N
+from driftwatch.functions import variant
+from driftwatch.plans.ingest import ingest_files, judge_and_store, raw_rows
+from driftwatch.schemas import RAW_SCHEMA
+from driftwatch.sources.files import read_snapshot_files
+from driftwatch.streaming.ingest import ingest_incremental, read_ingested
 
 RUN_TS = dt.datetime(2026, 4, 13, 13, 0, 0)
 
@@ -77,7 +84,7 @@ def test_audit_statuses(files):
 
 
 def test_good_file_row(files):
-    raw = N.flatten_snapshots(files, "run", RUN_TS, {}).where("trip_id = 'T1'").collect()
+    raw = raw_rows(judge_and_store(files, RUN_TS, {}), "run").where("trip_id = 'T1'").collect()
     assert len(raw) == 2  # good.json and nested.json
     row = [r for r in raw if r.isRealTime][0]
     assert row.stop_display_name == "Alder Square (Bay 1)"
@@ -94,7 +101,7 @@ def test_good_file_row(files):
 
 
 def test_legacy_fields_and_overrides(files):
-    raw = N.flatten_snapshots(files, "run", RUN_TS, {"A": "Override Name"}).where("trip_id = 'T2'").collect()
+    raw = raw_rows(judge_and_store(files, RUN_TS, {"A": "Override Name"}), "run").where("trip_id = 'T2'").collect()
     assert len(raw) == 1
     r = raw[0]
     assert r.stop_id == "A:2"
@@ -107,13 +114,13 @@ def test_legacy_fields_and_overrides(files):
 
 
 def test_missing_fetch_time_uses_run_time(files):
-    raw = N.flatten_snapshots(files, "run", RUN_TS, {}).where("trip_id = 'T9'").collect()
+    raw = raw_rows(judge_and_store(files, RUN_TS, {}), "run").where("trip_id = 'T9'").collect()
     assert [r.ingestion_timestamp for r in raw] == [RUN_TS]
 
 
 def test_audit_rows_sum_to_raw_rows(files):
     audit = N.ingestion_audit(files, "run", RUN_TS, "landing").collect()
-    raw = N.flatten_snapshots(files, "run", RUN_TS, {}).count()
+    raw = raw_rows(judge_and_store(files, RUN_TS, {}), "run").count()
     assert sum(a.rows_extracted for a in audit if a.status == "success") == raw
 
 
@@ -134,6 +141,58 @@ def test_step_views(files):
     assert "skip.json.tmp" not in env
 
 
+def test_one_odd_file_costs_only_itself(spark, scratch):
+    # File contents and names are made up, some deliberately damaged.
+    good = envelope([departure()])
+    contents = {
+        "good.json": good.encode(),
+        "a%20b+c %zz.json": envelope([departure(trip={"tripId": "T-percent"})]).encode(),
+        "micros.json": envelope([departure(scheduledDeparture=1776083400000000)]).encode(),
+        "cut.json": envelope([departure()], stop_name="Café")[:60].encode() + "é".encode()[:1],
+        "twice.json": good.replace('"stop_id": "A"', '"stop_id": "Z", "stop_id": "A"', 1).encode(),
+        "empty.json": b"",
+    }
+    folder = os.path.join(scratch, "odd-landing")
+    os.makedirs(folder)
+    for name, content in contents.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    files = read_snapshot_files(spark, folder)
+    assert {r.file_path for r in files.collect()} == contents.keys()
+    judged = judge_and_store(files, RUN_TS, {})
+    status = {r.file_path: r._status for r in judged.collect()}
+    assert {k for k, v in status.items() if v == "success"} == {"good.json", "a%20b+c %zz.json", "twice.json"}
+    assert raw_rows(judged, "run").count() == 3
+    streamed = os.path.join(scratch, "odd-streamed")
+    ingest_incremental(spark, folder, os.path.join(scratch, "odd-checkpoint"), streamed).awaitTermination()
+    raw, audit = read_ingested(spark, streamed)
+    assert raw.count() == 3 and audit.where("status = 'success'").count() == 3
+    assert audit.count() == len(contents) - 1  # the file stream does not deliver empty files
+
+
+def test_typing_rules(spark):
+    cases = {  # value: (time, minutes) as typed, or an error
+        '"2026-04-13"': (dt.datetime(2026, 4, 13), "error"), '"  "': (None, "error"), '"5d"': ("error", "error"),
+        '" 7.5 "': ("error", 7.5), "true": (dt.datetime(1970, 1, 1, 0, 0, 1), 1.0), "253402300800": ("error", 253402300800.0),
+        '"2026-04-13T25:00:00Z"': ("error", "error"), "null": (None, None), '""': (None, None),
+    }
+    v = F.parse_json(F.col("value"))
+    (when, bad_time), (minutes, bad_minutes) = variant.parse_time(v), variant.parse_number(v)
+    rows = spark.createDataFrame([(c,) for c in cases], "value string").select(
+        "value", F.coalesce(bad_time, F.lit(False)).alias("bad_time"), when.alias("time"),
+        F.coalesce(bad_minutes, F.lit(False)).alias("bad_minutes"), minutes.alias("minutes")).collect()
+    assert {r["value"]: ("error" if r.bad_time else r.time, "error" if r.bad_minutes else r.minutes) for r in rows} == cases
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark, files):
+    config = spark.createDataFrame([(1, None, None)], "config_id long, explicit_stop_ids string, stop_name_overrides string")
+    spark.sql("CREATE DATABASE IF NOT EXISTS narrow")
+    files.sparkSession.createDataFrame([], RAW_SCHEMA).drop("route_id").write.saveAsTable("narrow.raw_departure_snapshots")
+    with pytest.raises(ValueError, match="refusing"):
+        ingest_files(files, config, "landing", database="narrow")
+    assert spark.table("narrow.raw_departure_snapshots").count() == 0
+
+
 def test_override_parsing():
     assert N.parse_stop_name_overrides(" A = Alpha ,B=Beta=2,=x,C=") == {"A": "Alpha", "B": "Beta=2"}
     assert N.parse_stop_name_overrides(None) == {}

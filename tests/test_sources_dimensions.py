@@ -4,8 +4,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from driftwatch.operators import dimensions as D
@@ -13,24 +11,6 @@ from driftwatch.sources.files import land_snapshots, read_snapshot_files
 from driftwatch.sources.tables import ensure_table, table_columns
 
 
-def test_read_files_whole_and_filtered(spark, scratch):
-    root = os.path.join(scratch, "landed-nonempty")
-    os.makedirs(os.path.join(root, "2026-04-13", "retry"))
-    files = {
-        "2026-04-13/12-00-00_A.json": '{"a":\n 1}',
-        "2026-04-13/retry/12-00-00_A.json": "not json",
-        "2026-04-13/12-02-00_A.json.tmp": "{}",
-        "top.json": " ",
-    }
-    for rel, text in files.items():
-        with open(os.path.join(root, rel), "w", encoding="utf-8") as fh:
-            fh.write(text)
-    got = {r.file_path: r.body for r in read_snapshot_files(spark, root).collect()}
-    assert got == {k: v for k, v in files.items() if k.endswith(".json")}
-    assert read_snapshot_files(spark, os.path.join(scratch, "missing")).count() == 0
-
-
-@pytest.mark.xfail(reason="Spark's file sources skip zero-length files", strict=True)
 def test_read_files_keeps_empty_files(spark, scratch):
     root = os.path.join(scratch, "landed")
     os.makedirs(os.path.join(root, "2026-04-13", "retry"))
