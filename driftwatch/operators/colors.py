@@ -9,7 +9,7 @@ The "group name contained in the route name" match is a theta join. Rather
 than a nested loop over every route and colour row, each route name is
 expanded into its distinct upper-cased substrings (a name of length L has at
 most L(L+1)/2 + 1) and joined on equality with the upper-cased group name.
-Group names holding LIKE wildcards (``%``, ``_``) or the escape character
+Group names holding LIKE wildcards (``%``, ``_``)
 cannot be matched by equality; only those rows go through a LIKE condition.
 """
 
@@ -58,7 +58,7 @@ def color_candidates(names: DataFrame, colors: DataFrame) -> DataFrame:
     route name ignoring case. ``names`` holds distinct ``route_short_name``
     values. '' matches every route; a null group name matches none."""
     groups = colors.select(*COLOR_FIELDS).distinct().where(F.col("route_group_name").isNotNull())
-    is_pattern = F.col("route_group_name").rlike(r"[%_\\]")
+    is_pattern = F.col("route_group_name").rlike("[%_]")
     plain = groups.where(~is_pattern).withColumn("_needle", F.upper("route_group_name"))
     patterns = groups.where(is_pattern)
 
@@ -70,7 +70,7 @@ def color_candidates(names: DataFrame, colors: DataFrame) -> DataFrame:
     pattern_hits = names.join(
         patterns,
         F.like(F.upper(F.col("route_short_name")),
-               F.concat(F.lit("%"), F.upper(F.col("route_group_name")), F.lit("%"))),
+               F.concat(F.lit("%"), F.upper(F.replace("route_group_name", F.lit("\\"), F.lit("\\\\"))), F.lit("%"))),
         "inner",
     )
     return plain_hits.unionByName(pattern_hits)

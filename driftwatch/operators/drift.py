@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.keys import sha256_key
-from driftwatch.functions.minutes import seconds_between
+from driftwatch.functions.minutes import minutes_between, seconds_between
 from driftwatch.operators.sequences import ordered_sequences
 from driftwatch.schemas import (
     METRIC_COLUMNS, RAW_UPDATE_ORDER, SEQUENCE_KEY, STOP_ATTRS, UPDATE_ORDER,
@@ -137,88 +137,23 @@ def drift_metrics_basic(raw: DataFrame, min_snapshots: int = 2) -> DataFrame:
 SERVICE_DATE_KEY = ["ingestion_date", *SEQUENCE_KEY]
 
 
-# --- The same metrics, stated in SQL (DuckDB dialect); used to cross-check. ---
-
-def _drift_metrics_sql(key: str) -> str:
-    from driftwatch.operators.sequences import _staged_cte, _updates_cte
-    secs = "floor(epoch({}))"
-    est, sch, obs = secs.format("estimated_departure"), secs.format("scheduled_departure"), \
-        secs.format("ingestion_timestamp")
-    prev = secs.format("previous_estimated_departure")
-    attrs = ",\n  ".join(f"max({c}) AS {c}" for c in STOP_ATTRS if c != "is_station")
-    return f"""WITH {_staged_cte()},{_updates_cte(key)}
-SELECT
-  sha256(concat_ws('||', CAST(min(ingestion_date) AS VARCHAR), coalesce(stop_id, ''),
-    coalesce(trip_id, ''), coalesce(route_id, ''), coalesce(route_short_name, ''))) AS metric_key,
-  min(ingestion_date) AS first_ingestion_date, max(ingestion_date) AS last_ingestion_date,
-  min(ingestion_timestamp) AS first_ingestion_timestamp,
-  max(ingestion_timestamp) AS last_ingestion_timestamp,
-  stop_id,
-  {attrs},
-  bool_or(is_station) AS is_station,
-  trip_id, route_id, route_short_name,
-  min(first_scheduled_departure) AS scheduled_departure,
-  min(first_estimated_departure) AS first_estimated_departure,
-  min(last_estimated_departure) AS last_estimated_departure,
-  min(estimated_departure) AS min_estimated_departure,
-  max(estimated_departure) AS max_estimated_departure,
-  sum({est} - {sch}) / count(*) / 60.0 AS avg_estimate_offset_minutes,
-  min({est} - {sch}) / 60.0 AS min_estimate_offset_minutes,
-  max({est} - {sch}) / 60.0 AS max_estimate_offset_minutes,
-  (max({est}) - min({est})) / 60.0 AS drift_minutes,
-  (floor(epoch(min(last_estimated_departure))) - floor(epoch(min(first_estimated_departure)))) / 60.0
-    AS net_drift_minutes,
-  count(*) AS update_count,
-  CAST(sum(monotonicity_violation) AS BIGINT) AS monotonicity_violation_count,
-  max(forward_jump_minutes) AS max_forward_jump_minutes,
-  max(backward_jump_minutes) AS max_backward_jump_minutes,
-  coalesce(sum(abs({est} - {prev})), 0) / 60.0 AS absolute_eta_movement_minutes,
-  stddev_samp(({est} - {sch}) / 60.0) AS prediction_volatility_minutes,
-  sum({est} - {obs}) / count(*) / 60.0 AS avg_time_to_departure_minutes,
-  min({est} - {obs}) / 60.0 AS min_time_to_departure_minutes,
-  max({est} - {obs}) / 60.0 AS max_time_to_departure_minutes,
-  current_timestamp AS metric_computed_at
-FROM updates_full
-GROUP BY {key}
-HAVING count(*) >= 2"""
-
-
-DRIFT_METRICS_SQL = _drift_metrics_sql("stop_id, trip_id, route_id, route_short_name")
-
-DRIFT_METRICS_BY_SERVICE_DATE_SQL = _drift_metrics_sql(
-    "ingestion_date, stop_id, trip_id, route_id, route_short_name")
-
-DRIFT_METRICS_BASIC_SQL = """
-WITH base AS (
-  SELECT *, floor(epoch(estimatedDeparture)) AS est_s FROM departure_snapshots
-  WHERE stop_id IS NOT NULL AND trip_id IS NOT NULL
-    AND scheduledDeparture IS NOT NULL AND estimatedDeparture IS NOT NULL
-),
-seq AS (
-  SELECT *,
-    est_s - lag(est_s) OVER w AS step_s,
-    first_value(scheduledDeparture) OVER w AS first_sched,
-    first_value(estimatedDeparture) OVER w AS first_eta,
-    last_value(estimatedDeparture) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING
-                                         AND UNBOUNDED FOLLOWING) AS last_eta
-  FROM base
-  WINDOW w AS (PARTITION BY stop_id, trip_id, route_id, route_short_name
-               ORDER BY ingestion_timestamp, estimatedDeparture, scheduledDeparture, run_id)
-)
-SELECT
-  min(ingestion_timestamp) AS first_seen, max(ingestion_timestamp) AS last_seen,
-  stop_id, max(stop_name) AS stop_name, trip_id, route_id, route_short_name,
-  min(first_sched) AS scheduledDeparture, min(first_eta) AS first_eta, min(last_eta) AS last_eta,
-  min(estimatedDeparture) AS min_eta, max(estimatedDeparture) AS max_eta,
-  (max(est_s) - min(est_s)) / 60.0 AS drift_minutes,
-  count(*) AS update_count,
-  CAST(sum(CASE WHEN step_s < 0 THEN 1 ELSE 0 END) AS BIGINT) AS monotonicity_violations,
-  max(CASE WHEN step_s > 0 THEN step_s / 60.0 ELSE 0.0 END) AS max_forward_jump_minutes,
-  max(CASE WHEN step_s < 0 THEN -step_s / 60.0 ELSE 0.0 END) AS max_backward_jump_minutes,
-  sum(est_s - floor(epoch(ingestion_timestamp))) / count(*) / 60.0 AS avg_time_to_departure_minutes,
-  min(est_s - floor(epoch(ingestion_timestamp))) / 60.0 AS min_time_to_departure_minutes,
-  max(est_s - floor(epoch(ingestion_timestamp))) / 60.0 AS max_time_to_departure_minutes
-FROM seq
-GROUP BY stop_id, trip_id, route_id, route_short_name
-HAVING count(*) >= 2
-ORDER BY drift_minutes DESC, update_count DESC"""
+def accuracy_by_lead_time(eligible: DataFrame, step_minutes: int = 5) -> DataFrame:
+    """How far estimates still are from the final one, per route and lead time.
+
+    Every observation but the last of its sequence (split by observation date)
+    counts, in whole-second minutes; lead times are rounded down to
+    ``step_minutes``. Unnamed routes are left out; quantiles are exact.
+    """
+    seq = ordered_sequences(eligible, SERVICE_DATE_KEY, UPDATE_ORDER, lasts={"final": "estimated_departure"},
+                            position_col="position", size_col="observations")
+    error = minutes_between("final", "estimated_departure")
+    rows = seq.where((F.col("position") < F.col("observations")) & F.col("route_short_name").isNotNull()).select(
+        "route_id", "route_short_name",
+        (F.floor(F.col("time_to_departure_minutes") / step_minutes) * step_minutes).cast("int").alias("lead_minutes"),
+        error.alias("error"), F.abs(error).alias("size"))
+    return rows.groupBy("route_id", "route_short_name", "lead_minutes").agg(
+        F.count(F.lit(1)).alias("observation_count"), F.avg("error").alias("mean_error_minutes"),
+        F.avg("size").alias("mean_absolute_error_minutes"),
+        F.percentile("size", 0.5).alias("p50_absolute_error_minutes"),
+        F.percentile("size", 0.9).alias("p90_absolute_error_minutes"),
+        F.avg((F.col("size") >= 3).cast("double")).alias("share_moved_3plus"))

@@ -144,121 +144,3 @@ def route_stop_heatmap(metrics: DataFrame, computed_at: dt.datetime | None = Non
         "observed_trip_count", "avg_drift_minutes", "p50_drift_minutes", "p90_drift_minutes",
         "avg_update_count", "avg_monotonicity_violation_count",
         "eta_trust_score", "suggested_buffer_minutes", "eta_trust_label", "score_computed_at")
-
-
-# --- The same marts, stated in SQL (DuckDB dialect); used to cross-check. ---
-
-def _metrics_cte() -> str:
-    from driftwatch.operators.drift import DRIFT_METRICS_SQL
-    return f"metrics AS ({DRIFT_METRICS_SQL})"
-
-
-def _profile_sql(fractions=(0.5, 0.9, 0.95), shares: bool = True) -> str:
-    names = {0.5: "p50", 0.9: "p90", 0.95: "p95"}
-    parts = ["count(*) AS observed_trip_count", "avg(drift_minutes) AS avg_drift_minutes"]
-    parts += [f"quantile_disc(drift_minutes, {f}) AS {names[f]}_drift_minutes" for f in fractions]
-    parts += ["avg(update_count) AS avg_update_count",
-              "avg(monotonicity_violation_count) AS avg_monotonicity_violation_count"]
-    if shares:
-        parts += [f"avg(CASE WHEN drift_minutes >= {t} THEN 1.0 ELSE 0.0 END) "
-                  f"AS pct_trips_drift_ge_{t}_min" for t in DRIFT_SHARE_THRESHOLDS]
-    return ",\n  ".join(parts)
-
-
-def _trust_sql(guidance: bool = True) -> str:
-    p90 = "CAST(p90_drift_minutes AS DECIMAL(27,6))"
-    out = (f"greatest(10, least(100, CAST(round(100 - {p90} * 9, 0) AS INTEGER))) AS eta_trust_score,\n"
-           f"  CAST(ceil({p90}) AS INTEGER) AS suggested_buffer_minutes,\n"
-           "  CASE WHEN p90_drift_minutes <= 2 THEN 'High trust' WHEN p90_drift_minutes <= 5 "
-           "THEN 'Medium trust' ELSE 'Low trust' END AS eta_trust_label")
-    if guidance:
-        out += (",\n  CASE WHEN p90_drift_minutes <= 2 THEN 'Safe to trust' WHEN p90_drift_minutes <= 5 "
-                "THEN 'Keep checking' ELSE 'Add buffer' END AS student_guidance")
-    return out
-
-
-def _stop_attrs_sql(attrs=STOP_ATTRS) -> str:
-    return ",\n  ".join(
-        "bool_or(is_station) AS is_station" if c == "is_station" else f"max({c}) AS {c}" for c in attrs)
-
-
-_PROFILE_NAMES = ", ".join(PROFILE_COLUMNS)
-
-DAILY_STOP_SUMMARY_SQL = f"""WITH {_metrics_cte()}
-SELECT first_ingestion_date AS service_date, stop_id,
-  {_stop_attrs_sql()},
-  {_profile_sql()}
-FROM metrics
-GROUP BY first_ingestion_date, stop_id"""
-
-DAILY_ROUTE_SUMMARY_SQL = f"""WITH {_metrics_cte()},
-profile AS (
-  SELECT first_ingestion_date AS service_date, route_id, route_short_name,
-    {_profile_sql()}
-  FROM metrics GROUP BY first_ingestion_date, route_id, route_short_name
-),
-palette AS (SELECT DISTINCT route_short_name, route_group_name, hex_color, text_hex_color
-            FROM route_colors)
-SELECT p.service_date, p.route_id, p.route_short_name,
-  coalesce(c.route_group_name, p.route_short_name) AS route_group_name,
-  coalesce(c.hex_color, '808285') AS hex_color,
-  coalesce(c.text_hex_color, 'ffffff') AS text_hex_color,
-  {", ".join("p." + c for c in PROFILE_COLUMNS)}
-FROM profile p LEFT JOIN palette c ON c.route_short_name = p.route_short_name"""
-
-
-def _route_scores_sql(per: str, ties: str) -> str:
-    return f"""WITH {_metrics_cte()},
-profile AS (
-  SELECT route_id, route_short_name,
-    {_profile_sql()},
-    avg(net_drift_minutes) AS avg_net_drift_minutes,
-    avg(CASE WHEN net_drift_minutes > 0 THEN 1.0 ELSE 0.0 END) AS pct_trips_ran_late,
-    avg(CASE WHEN net_drift_minutes < 0 THEN 1.0 ELSE 0.0 END) AS pct_trips_ran_early
-  FROM metrics WHERE route_short_name IS NOT NULL
-  GROUP BY route_id, route_short_name
-),
-scored AS (SELECT *, {_trust_sql()} FROM profile),
-groups AS (SELECT DISTINCT route_group_name AS g_name, hex_color AS g_hex, text_hex_color AS g_text
-           FROM route_colors WHERE route_group_name IS NOT NULL),
-joined AS (
-  SELECT s.*, coalesce(g.g_name, s.route_short_name) AS route_group_name,
-    coalesce(g.g_hex, '808285') AS hex_color, coalesce(g.g_text, 'ffffff') AS text_hex_color,
-    length(coalesce(g.g_name, '')) AS match_len
-  FROM scored s LEFT JOIN groups g
-    ON upper(s.route_short_name) LIKE '%' || upper(g.g_name) || '%'
-),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY {per}
-    ORDER BY match_len DESC, {ties}route_group_name, hex_color, text_hex_color) AS rn
-  FROM joined
-)
-SELECT route_id, route_short_name, route_group_name, hex_color, text_hex_color,
-  {_PROFILE_NAMES},
-  eta_trust_score, suggested_buffer_minutes, eta_trust_label, student_guidance,
-  avg_net_drift_minutes, pct_trips_ran_late, pct_trips_ran_early,
-  current_timestamp AS score_computed_at
-FROM ranked WHERE rn = 1"""
-
-
-ROUTE_SCORES_SQL = _route_scores_sql("route_id", "route_short_name, ")
-ROUTE_SCORES_PER_NAME_SQL = _route_scores_sql("route_id, route_short_name", "")
-
-STOP_SCORES_SQL = f"""WITH {_metrics_cte()},
-profile AS (
-  SELECT stop_id,
-    {_stop_attrs_sql()},
-    {_profile_sql()}
-  FROM metrics GROUP BY stop_id
-)
-SELECT *, {_trust_sql()}, current_timestamp AS score_computed_at FROM profile"""
-
-ROUTE_STOP_HEATMAP_SQL = f"""WITH {_metrics_cte()},
-profile AS (
-  SELECT route_id, route_short_name, stop_id,
-    {_stop_attrs_sql(HEATMAP_STOP_ATTRS)},
-    {_profile_sql((0.5, 0.9), shares=False)}
-  FROM metrics WHERE route_short_name IS NOT NULL AND stop_id IS NOT NULL
-  GROUP BY route_id, route_short_name, stop_id
-)
-SELECT *, {_trust_sql(guidance=False)}, current_timestamp AS score_computed_at FROM profile"""

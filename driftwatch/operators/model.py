@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.minutes import seconds_between
 from driftwatch.operators.sequences import ordered_sequences
-from driftwatch.schemas import FULL_RAW_UPDATE_ORDER
+from driftwatch.schemas import RAW_UPDATE_ORDER
+from driftwatch.sources.tables import store
 
 EXAMPLE_KEY = ["stop_id", "trip_id", "route_short_name", "snapshot_number"]
 SEQUENCE_OF_EXAMPLE = ["stop_id", "trip_id", "route_short_name"]
@@ -37,6 +38,11 @@ FEATURE_NAMES = [
 ]
 
 
+# Rows tied in the documented order can differ in these two features only.
+EXAMPLE_ORDER = RAW_UPDATE_ORDER + ["minutesTillDeparture", "isRealTime"]
+EXAMPLE_INPUTS = SEQUENCE_OF_EXAMPLE + EXAMPLE_ORDER
+
+
 def training_examples(raw: DataFrame, shift_minutes: float = 3.0) -> DataFrame:
     """Label each non-final observation of a sequence by whether its estimate
     is at least ``shift_minutes`` from the sequence's final estimate.
@@ -46,11 +52,11 @@ def training_examples(raw: DataFrame, shift_minutes: float = 3.0) -> DataFrame:
     id. Windows run first; only then are sequences shorter than 3, last rows
     and rows without minutes-till-departure dropped.
     """
-    rows = raw.where(
+    rows = raw.select(*EXAMPLE_INPUTS).where(
         F.col("stop_id").isNotNull() & F.col("trip_id").isNotNull()
         & F.col("route_short_name").isNotNull() & F.col("scheduledDeparture").isNotNull()
         & F.col("estimatedDeparture").isNotNull())
-    seq = ordered_sequences(rows, SEQUENCE_OF_EXAMPLE, FULL_RAW_UPDATE_ORDER,
+    seq = ordered_sequences(rows, SEQUENCE_OF_EXAMPLE, EXAMPLE_ORDER,
                             lasts={"_final": "estimatedDeparture"},
                             position_col="snapshot_number", size_col="_n")
     kept = seq.where((F.col("_n") >= 3) & (F.col("snapshot_number") < F.col("_n"))
@@ -116,6 +122,10 @@ class FeatureEncoding:
     route_codes: DataFrame
     stop_codes: DataFrame
 
+    def stored(self) -> FeatureEncoding:
+        """The same encoding, computed once and not again for each prediction."""
+        return FeatureEncoding(*[store(f, "encoding") for f in (self.stats, self.route_codes, self.stop_codes)])
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<feature>_scaled`` columns, ``route_code`` and ``stop_code``;
         unseen routes and stops get -1."""
@@ -176,28 +186,19 @@ class TrustModel:
         return list(self.pipeline.stages[-1].featureImportances.toArray())
 
 
-# Training rows per partition of the boosting input. Each tree level is one
-# pass over the input; below about this many rows a task costs more to
-# schedule than to run, so smaller inputs are coalesced (never split).
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
 def train_trust_model(train: DataFrame, max_iter: int = 200, max_depth: int = 4,
                       step_size: float = 0.1, subsampling_rate: float = 0.8,
-                      seed: int = 42, rows: int | None = None) -> TrustModel:
+                      seed: int = 42) -> TrustModel:
     """Fit the encoding on ``train`` and a gradient-boosted tree classifier on
     the encoded rows (route and stop codes enter as ordinal numbers).
 
-    ``rows`` is the training row count when already known. The boosting
-    input gets one partition per ``ROWS_PER_TRAINING_PARTITION`` rows when it
-    arrives in more; large inputs keep their partitioning."""
+    Each tree level is one pass over the input, in as many tasks as the cluster
+    runs at once."""
     from pyspark.ml import Pipeline
 
-    encoding = fit_encoding(train)
+    encoding = fit_encoding(train).stored()
     encoded = encoding.transform(train).withColumn("_label", F.col(LABEL))
-    n = train.count() if rows is None else rows
-    # coalesce only merges partitions: an input already in fewer stays as it is.
-    encoded = encoded.coalesce(max(1, -(-n // ROWS_PER_TRAINING_PARTITION)))
+    encoded = encoded.coalesce(train.sparkSession.sparkContext.defaultParallelism)
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="_label", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling_rate,

@@ -23,6 +23,21 @@ NOT_NULL_RULES = {
     "route_colors": ["route_short_name"],
 }
 
+# Columns that staging, metrics and marts fill on every row.
+SNAPSHOT_KEYS = ["run_id", "ingestion_timestamp", "ingestion_date", "source_stop_id"]
+SCORES = ["observed_trip_count", "eta_trust_score"]
+BUILT_NOT_NULL_RULES = {
+    "stage_snapshots": ["snapshot_key", *SNAPSHOT_KEYS],
+    "eta_updates": ["snapshot_key", "run_id", "stop_id", "trip_id", "estimated_departure", "scheduled_departure"],
+    "drift_metrics": ["metric_key", "first_ingestion_date", "last_ingestion_date", "stop_id", "trip_id",
+                      "drift_minutes", "update_count"],
+    "daily_stop_summary": ["service_date", "stop_id"],
+    "daily_route_summary": ["service_date"],
+    "route_scores": ["route_short_name", *SCORES, "suggested_buffer_minutes"],
+    "stop_scores": ["stop_id", *SCORES, "suggested_buffer_minutes"],
+    "route_stop_heatmap": ["route_short_name", "stop_id", *SCORES],
+}
+
 # Allowed audit statuses.
 AUDIT_STATUSES = ["success", "failed"]
 
@@ -56,6 +71,43 @@ def check_unique(staged: DataFrame, metrics: DataFrame) -> DataFrame:
         repeated_values(metrics, "drift_metrics", "metric_key"))
 
 
+def data_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every declared test over the sources and all that is built from them: one
+    row per table, column and test with its failures. Null rules count rows; the
+    others count distinct values. A failing test does not stop the report."""
+    nulls = check_not_null(tables, NOT_NULL_RULES | BUILT_NOT_NULL_RULES).select(
+        "table_name", "column_name", F.lit("not_null").alias("test"), F.col("null_count").alias("failures"))
+    value_rules = [
+        (check_unique(tables["stage_snapshots"], tables["drift_metrics"]), "unique",
+         [("stage_snapshots", "snapshot_key"), ("drift_metrics", "metric_key")]),
+        (check_accepted_values(tables["ingestion_audit"], tables["route_scores"], tables["stop_scores"]), "accepted_values",
+         [("ingestion_audit", "status"), ("route_scores", "eta_trust_label"), ("stop_scores", "eta_trust_label")]),
+    ]
+    out = nulls
+    for found, test, rules in value_rules:
+        counted = found.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+        declared = found.sparkSession.createDataFrame(rules, "table_name string, column_name string")
+        out = out.unionByName(declared.join(counted, ["table_name", "column_name"], "left").select(
+            "table_name", "column_name", F.lit(test).alias("test"), F.coalesce("failures", F.lit(0)).alias("failures")))
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
+def reconcile_runs(raw: DataFrame, audit: DataFrame) -> DataFrame:
+    """What each run reported for a stop against the raw rows it left: lost or
+    surplus rows show as a difference. A side without rows counts 0."""
+    key = ["run_id", "source_stop_id"]
+    reported = audit.select(*key, F.lit(1).alias("files"), (F.col("status") == "failed").cast("int").alias("failed"),
+                            F.col("rows_extracted").alias("reported"), F.lit(0).alias("stored"))
+    stored = raw.select(*key, F.lit(0).alias("files"), F.lit(0).alias("failed"), F.lit(0).cast("long").alias("reported"),
+                        F.lit(1).alias("stored"))
+    difference = F.col("row_difference")
+    return (reported.unionByName(stored).groupBy(*key).agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (
+            ("files", "audited_files"), ("failed", "failed_files"), ("reported", "reported_rows"), ("stored", "stored_rows"))])
+        .withColumn("row_difference", F.col("stored_rows") - F.col("reported_rows"))
+        .withColumn("outcome", F.when(difference == 0, "match").when(difference < 0, "lost").otherwise("surplus")))
+
+
 def values_outside(df: DataFrame, table: str, column: str, allowed: list[str]) -> DataFrame:
     """Distinct non-null values outside ``allowed`` (exact match) with counts."""
     return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))

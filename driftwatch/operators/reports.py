@@ -39,11 +39,11 @@ def overview_kpis(raw: DataFrame, metrics: DataFrame) -> DataFrame:
         F.count_distinct("run_id").alias("ingestion_runs"),
     ).withColumn("_k", F.lit(1))
     out = m.join(r, "_k")
-    checked = F.when(F.col("observed_trip_metrics") == 0,
-                     F.raise_error(F.lit("no drift metrics: run the metrics job first")))
-    return out.select(
-        F.coalesce(checked.cast("long"), F.col("observed_trip_metrics")).alias("observed_trip_metrics"),
-        "observed_routes", "observed_stops",
+    # A filter stays in the plan whichever columns are read later.
+    measured = F.when(F.col("observed_trip_metrics") == 0, F.raise_error(
+        F.lit("no drift metrics: run the metrics job first")).cast("boolean")).otherwise(F.lit(True))
+    return out.where(measured).select(
+        "observed_trip_metrics", "observed_routes", "observed_stops",
         F.col("_p")[0].alias("median_drift"), F.col("_p")[1].alias("p90_drift"),
         "raw_snapshot_rows", "ingestion_runs")
 
@@ -57,7 +57,12 @@ def drift_histogram(metrics: DataFrame, bins: int = 30) -> DataFrame:
     tagged = metrics.select("drift_minutes").withColumn("_k", F.lit(1)).join(F.broadcast(bounds), "_k")
     raw_bin = F.when(F.col("w") == 0, F.lit(1)).otherwise(
         F.floor((F.col("drift_minutes") - F.col("lo")) / F.col("w")).cast("int") + 1)
-    counts = (tagged.withColumn("bin", F.least(raw_bin, F.lit(bins)))
+    # The division may round across an edge; the edges as reported decide.
+    start, end = F.col("lo") + (F.col("bin") - 1) * F.col("w"), F.col("lo") + F.col("bin") * F.col("w")
+    settled = (F.when(F.col("drift_minutes") < start, F.col("bin") - 1)
+               .when(F.col("drift_minutes") >= end, F.col("bin") + 1).otherwise(F.col("bin")))
+    counts = (tagged.withColumn("bin", raw_bin)
+              .withColumn("bin", F.greatest(F.lit(1), F.least(settled, F.lit(bins))))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("trip_count")))
     grid = (metrics.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
             .withColumn("_k", F.lit(1)).join(F.broadcast(bounds), "_k"))

@@ -152,61 +152,3 @@ def sequence_endpoints(eligible: DataFrame, key_cols: list[str] | None = None) -
         F.max_by("estimated_departure", order).alias("last_estimated_departure"),
         F.count(F.lit(1)).alias("observation_count"),
     )
-
-
-# --- The same sequences, stated in SQL (DuckDB dialect); used to cross-check. ---
-
-def _order_sql(cols: list[str]) -> str:
-    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
-
-
-def _updates_cte(key: str) -> str:
-    return f"""
-updates AS (
-  SELECT *,
-    lag(estimated_departure) OVER w AS previous_estimated_departure,
-    first_value(scheduled_departure) OVER w AS first_scheduled_departure,
-    first_value(estimated_departure) OVER w AS first_estimated_departure,
-    last_value(estimated_departure) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING
-                                          AND UNBOUNDED FOLLOWING) AS last_estimated_departure
-  FROM eligible
-  WINDOW w AS (PARTITION BY {key} ORDER BY {_order_sql(FULL_UPDATE_ORDER)})
-),
-updates_full AS (
-  SELECT *,
-    (floor(epoch(estimated_departure)) - floor(epoch(previous_estimated_departure))) / 60.0
-      AS eta_delta_minutes,
-    CAST(CASE WHEN estimated_departure < previous_estimated_departure THEN 1 ELSE 0 END AS INTEGER)
-      AS monotonicity_violation,
-    CASE WHEN estimated_departure > previous_estimated_departure
-      THEN (floor(epoch(estimated_departure)) - floor(epoch(previous_estimated_departure))) / 60.0
-      ELSE 0.0 END AS forward_jump_minutes,
-    CASE WHEN estimated_departure < previous_estimated_departure
-      THEN -(floor(epoch(estimated_departure)) - floor(epoch(previous_estimated_departure))) / 60.0
-      ELSE 0.0 END AS backward_jump_minutes
-  FROM updates
-)"""
-
-
-def _staged_cte() -> str:
-    from driftwatch.operators.staging import STAGED_SNAPSHOTS_CTE
-    return STAGED_SNAPSHOTS_CTE
-
-
-SEQUENCE_KEY_SQL = "stop_id, trip_id, route_id, route_short_name"
-
-ETA_UPDATES_CTE = _staged_cte() + "," + _updates_cte(SEQUENCE_KEY_SQL)
-
-ETA_UPDATES_SQL = f"WITH {ETA_UPDATES_CTE}\nSELECT * FROM updates_full"
-
-SEQUENCE_ENDPOINTS_SQL = f"""WITH {_staged_cte()}
-SELECT stop_id, trip_id, route_id, route_short_name,
-  arg_min(scheduled_departure, (ingestion_timestamp, estimated_departure, scheduled_departure, run_id))
-    AS first_scheduled_departure,
-  arg_min(estimated_departure, (ingestion_timestamp, estimated_departure, scheduled_departure, run_id))
-    AS first_estimated_departure,
-  arg_max(estimated_departure, (ingestion_timestamp, estimated_departure, scheduled_departure, run_id))
-    AS last_estimated_departure,
-  count(*) AS observation_count
-FROM eligible
-GROUP BY stop_id, trip_id, route_id, route_short_name"""

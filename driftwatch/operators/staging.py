@@ -7,35 +7,55 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.keys import sha256_key
 from driftwatch.functions.minutes import minutes_between
-from driftwatch.schemas import AUDIT_COLUMNS, COLOR_COLUMNS, RAW_COLUMNS, STAGED_RENAMES
+from driftwatch.schemas import AUDIT_COLUMNS, COLOR_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS, STAGED_RENAMES
 
 
-def stage_snapshots(raw: DataFrame) -> DataFrame:
+SNAPSHOT_KEY_SOURCE = ["run_id", "ingestion_timestamp", "source_stop_id", "stop_id", "trip_id", "estimatedDeparture"]
+
+
+def distinct_snapshots(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows that differ in any of the 27 raw columns. A 256-bit
+    digest stands for the other columns, so wide ones, such as the raw JSON, are
+    not shuffled."""
+    others = [F.col(c).cast("string").alias(c) for c in RAW_COLUMNS if c not in columns]
+    digest = [F.sha2(F.to_json(F.struct(*others)), 256).alias("_others")] if others else []
+    return raw.select(*columns, *digest).distinct().select(*columns)
+
+
+def stage_snapshots(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per distinct raw snapshot row, with snake-case names.
 
     Rows equal in all 27 raw columns count once (the same departure re-ingested
     under another run id stays, since the run id differs). Adds ``snapshot_key``,
     backfills ``ingestion_date`` from the UTC observation time, and derives the
     estimate's offset from the schedule and its lead time, in whole-second
-    minutes. De-duplication runs before any column is derived, so the shuffle
-    carries only the raw columns and identical copies are merged map-side.
+    minutes. ``keep`` narrows the result to some staged columns.
     """
-    distinct_raw = raw.select(*RAW_COLUMNS).distinct()
-    cols = [
-        sha256_key("run_id", "ingestion_timestamp", "source_stop_id", "stop_id",
-                   "trip_id", "estimatedDeparture").alias("snapshot_key")
-    ]
-    for name in RAW_COLUMNS:
-        if name == "ingestion_date":
-            cols.append(F.coalesce(F.col("ingestion_date"), F.to_date("ingestion_timestamp"))
-                        .alias("ingestion_date"))
-        else:
-            cols.append(F.col(name).alias(STAGED_RENAMES.get(name, name)))
-    cols.append(minutes_between("estimatedDeparture", "scheduledDeparture")
-                .alias("estimate_offset_minutes"))
-    cols.append(minutes_between("estimatedDeparture", "ingestion_timestamp")
-                .alias("time_to_departure_minutes"))
-    return distinct_raw.select(*cols)
+    derived = {
+        "snapshot_key": (SNAPSHOT_KEY_SOURCE, sha256_key(*SNAPSHOT_KEY_SOURCE)),
+        "ingestion_date": (["ingestion_date", "ingestion_timestamp"],
+                           F.coalesce(F.col("ingestion_date"), F.to_date("ingestion_timestamp"))),
+        "estimate_offset_minutes": (["estimatedDeparture", "scheduledDeparture"],
+                                    minutes_between("estimatedDeparture", "scheduledDeparture")),
+        "time_to_departure_minutes": (["estimatedDeparture", "ingestion_timestamp"],
+                                      minutes_between("estimatedDeparture", "ingestion_timestamp")),
+    }
+    renamed = {STAGED_RENAMES.get(name, name): name for name in RAW_COLUMNS}
+    kept = [c for c in STAGED_COLUMNS if keep is None or c in keep]
+    sources = {s for c in kept for s in (derived[c][0] if c in derived else [renamed[c]])}
+    rows = distinct_snapshots(raw, [c for c in RAW_COLUMNS if c in sources])
+    return rows.select(*[(derived[c][1] if c in derived else F.col(renamed[c])).alias(c) for c in kept])
+
+
+def remove_reingested_rows(raw: DataFrame, audit: DataFrame) -> DataFrame:
+    """One row per distinct observation: rows equal in all columns but the run id are
+    copies, and the earliest run keeps them. A run is as early as its first audit row;
+    runs without one come last, and of equally early runs the smallest id wins."""
+    runs = audit.groupBy("run_id").agg(F.min("ingestion_timestamp").alias("started"))
+    observed = [c for c in RAW_COLUMNS if c != "run_id"]
+    order = F.struct(F.col("started").isNull(), "started", "run_id")
+    return (raw.join(runs, "run_id", "left").groupBy(*observed).agg(F.min(order).getField("run_id").alias("run_id"))
+            .select(*RAW_COLUMNS))
 
 
 def eligible_snapshots(staged: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators import marts as mart_ops
 from driftwatch.operators import quality
-from driftwatch.operators.drift import drift_metrics
+from driftwatch.operators.drift import accuracy_by_lead_time, drift_metrics
 from driftwatch.operators.sequences import eta_updates
-from driftwatch.operators.staging import eligible_snapshots, stage_audit, stage_snapshots
+from driftwatch.operators.staging import eligible_snapshots, remove_reingested_rows, stage_audit, stage_snapshots
 from driftwatch.plans.pipeline import METRIC_INPUT_COLUMNS
 from driftwatch.schemas import UPDATE_ORDER
 from driftwatch.session import use_utc
@@ -64,7 +64,7 @@ def refresh_marts(raw: DataFrame, audit: DataFrame, colors: DataFrame,
         out[name] = publish(build(), name, database=database)
     if run_checks:
         out["check_not_null"] = quality.check_not_null(
-            {"departure_snapshots": raw, "ingestion_audit": audit, "route_colors": colors})
+            {**out, "route_colors": colors}, quality.NOT_NULL_RULES | quality.BUILT_NOT_NULL_RULES)
         out["check_unique"] = quality.check_unique(staged, metrics)
         out["check_accepted_values"] = quality.check_accepted_values(
             audit, out["route_scores"], out["stop_scores"])
@@ -111,6 +111,29 @@ def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
         {"departure_snapshots": raw, "ingestion_audit": audit, "route_colors": colors})
 
 
+def run_data_tests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and publish the marts, then report every declared data test."""
+    raw, audit, colors = _tables(spark, root)
+    built = refresh_marts(raw, audit, colors, run_checks=False)
+    return quality.data_tests({**built, "route_colors": colors})
+
+
+def reconcile_ingest_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    raw, audit, _ = _tables(spark, root)
+    return quality.reconcile_runs(raw, audit)
+
+
+def remove_reingested_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw table with its distinct observations; return them."""
+    raw, audit, _ = _tables(spark, root)
+    return publish(remove_reingested_rows(raw, audit), "raw_departure_snapshots")
+
+
+def eta_accuracy_by_lead_time_job(spark: SparkSession, root: str) -> DataFrame:
+    from driftwatch.plans.pipeline import eligible_from_raw
+    return accuracy_by_lead_time(eligible_from_raw(_tables(spark, root)[0]))
+
+
 def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
     from driftwatch.plans.pipeline import metrics_from_raw
     raw, _, _ = _tables(spark, root)

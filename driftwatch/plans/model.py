@@ -9,8 +9,8 @@ from driftwatch.operators import model as M
 from driftwatch.session import use_utc
 from driftwatch.sources.tables import load_table, store
 
-# Fitted models of this process, by data folder, kept for scoring jobs.
-_FITTED: dict[tuple[int, str], tuple[M.TrustModel, DataFrame]] = {}
+# Fitted models of this process, by what they were fitted on, kept for scoring jobs.
+_FITTED: dict[tuple, tuple[M.TrustModel, DataFrame]] = {}
 
 
 def examples_job(spark: SparkSession, root: str) -> DataFrame:
@@ -31,19 +31,21 @@ def split_examples_by_sequence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.encode_features(M.split_examples(examples_job(spark, root)))
+    return M.encode_features(store(M.split_examples(examples_job(spark, root)), "training_examples"))
 
 
 def fitted_model(spark: SparkSession, root: str) -> tuple[M.TrustModel, DataFrame]:
-    """Train once per data folder in this process: examples are stored, the
-    training side is checked for size and balance, then the model is fitted.
-    Returns the model and the stored examples with their split."""
-    key = (id(spark), root)
+    """Train once per state of the data in this process: examples are stored and
+    checked for number and balance, then the model is fitted on the training side.
+    Rows added to or changed in the folder give a new model. Returns the model and
+    the stored examples with their split."""
+    raw = load_table(spark, root, "departure_snapshots").select(*M.EXAMPLE_INPUTS)
+    state = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    key = (id(spark), root, *state)
     if key not in _FITTED:
         examples = store(M.split_examples(examples_job(spark, root)), "training_examples")
-        train = examples.where(F.col("split") == "train")
-        rows = M.require_trainable(train)
-        _FITTED[key] = (M.train_trust_model(train, rows=rows), examples)
+        M.require_trainable(examples)
+        _FITTED[key] = (M.train_trust_model(examples.where(F.col("split") == "train")), examples)
     return _FITTED[key]
 
 

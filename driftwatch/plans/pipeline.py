@@ -47,14 +47,12 @@ def metrics_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
                      stored: bool = True) -> DataFrame:
     """Raw snapshots to per-sequence drift metrics.
 
-    After de-duplication only the columns the metrics use are kept (the raw
-    JSON, the widest column, is dropped), and the sequences are ordered by
+    Staging carries only the columns the metrics use, and the sequences are ordered by
     observation time, estimate, schedule and run id alone: the metrics are
     aggregates that do not depend on how rows tied on those four fall.
     """
     key_cols = key_cols or SEQUENCE_KEY
-    eligible = eligible_snapshots(stage_snapshots(raw)).select(
-        *dict.fromkeys(METRIC_INPUT_COLUMNS + key_cols))
+    eligible = eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS + key_cols))
     if stored:
         eligible = store(eligible, "metric_inputs")
     updates = eta_updates(eligible, key_cols=key_cols, order_cols=UPDATE_ORDER)

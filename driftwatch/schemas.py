@@ -96,7 +96,6 @@ FULL_UPDATE_ORDER = UPDATE_ORDER + [
     c for c in STAGED_COLUMNS
     if c not in UPDATE_ORDER + ["snapshot_key", "estimate_offset_minutes", "time_to_departure_minutes"]
 ]
-FULL_RAW_UPDATE_ORDER = RAW_UPDATE_ORDER + [c for c in RAW_COLUMNS if c not in RAW_UPDATE_ORDER]
 
 UPDATE_EXTRA_COLUMNS = [
     "previous_estimated_departure", "first_scheduled_departure",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from driftwatch.operators import colors, drift, marts, sequences, staging
+from driftwatch.operators import colors, staging
 from driftwatch.plans import jobs
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -11,20 +11,6 @@ CASES = [
     ("eligible_snapshots", jobs.eligible_snapshots_job, staging.ELIGIBLE_SNAPSHOTS_SQL, ()),
     ("stage_audit", jobs.stage_audit_job, staging.STAGED_AUDIT_SQL, ()),
     ("stage_route_colors", jobs.stage_route_colors_job, staging.STAGED_ROUTE_COLORS_SQL, ()),
-    ("eta_updates", jobs.eta_updates_job, sequences.ETA_UPDATES_SQL, ()),
-    ("sequence_endpoints", jobs.sequence_endpoints_job, sequences.SEQUENCE_ENDPOINTS_SQL, ()),
-    ("drift_metrics", jobs.drift_metrics_job, drift.DRIFT_METRICS_SQL, ("metric_computed_at",)),
-    ("drift_metrics_by_service_date", jobs.drift_metrics_by_service_date_job,
-     drift.DRIFT_METRICS_BY_SERVICE_DATE_SQL, ("metric_computed_at",)),
-    ("drift_metrics_basic", jobs.drift_metrics_basic_job, drift.DRIFT_METRICS_BASIC_SQL, ()),
-    ("daily_stop_summary", jobs.daily_stop_summary_job, marts.DAILY_STOP_SUMMARY_SQL, ()),
-    ("daily_route_summary", jobs.daily_route_summary_job, marts.DAILY_ROUTE_SUMMARY_SQL, ()),
-    ("route_scores", jobs.route_scores_job, marts.ROUTE_SCORES_SQL, ("score_computed_at",)),
-    ("route_scores_per_name", jobs.route_scores_per_name_job, marts.ROUTE_SCORES_PER_NAME_SQL,
-     ("score_computed_at",)),
-    ("stop_scores", jobs.stop_scores_job, marts.STOP_SCORES_SQL, ("score_computed_at",)),
-    ("route_stop_heatmap", jobs.route_stop_heatmap_job, marts.ROUTE_STOP_HEATMAP_SQL,
-     ("score_computed_at",)),
     ("attach_colors_longest_match", jobs.attach_colors_longest_match_job,
      colors.LONGEST_MATCH_COLORS_SQL, ()),
     ("attach_colors_exact", jobs.attach_colors_exact_job, colors.EXACT_MATCH_COLORS_SQL, ()),

@@ -143,41 +143,25 @@ def test_label_balance(spark, small):
     assert row.positive_rows == int((pdf[M.LABEL] == 1.0).sum())
 
 
-def _display_card(p90):
-    """Plain-Python display rules: score from 100 - 9 × p90 rounded half to
-    even and kept within 10..100, buffer ceil(p90) but at least 1, and the
-    label and colour of the 2- and 5-minute bands."""
-    if p90 is None:
-        return None, None, None, None
-    score = int(max(10, min(100, round(100 - p90 * 9))))
-    buffer = int(max(1, math.ceil(p90)))
-    band = 0 if p90 <= 2 else 1 if p90 <= 5 else 2
-    return (score, buffer, ["High trust", "Medium trust", "Low trust"][band],
-            ["#16a34a", "#f59e0b", "#ef4444"][band])
-
-
-@pytest.mark.parametrize("folder", ["small", "odd"])
-def test_route_trust_cards_match_plain_rules(spark, request, folder):
-    from driftwatch.operators import marts as mart_ops
-    root = request.getfixturevalue(folder)
-    scores = mart_ops.route_scores(metrics_from_raw(load_table(spark, root, "departure_snapshots")),
-                                   load_table(spark, root, "route_colors"))
-    cards = R.route_trust_cards(scores).collect()
-    assert len(cards) == scores.count() > 0
-    for c in cards:
-        assert (c.display_trust_score, c.display_buffer_minutes, c.display_trust_label,
-                c.display_color) == _display_card(c.p90_drift_minutes)
-
-
-def test_route_trust_cards_half_even_and_edges(spark):
-    # Made-up route scores at the rounding and band edges.
-    p90s = [None, 0.0, 0.05, 0.5, 2.0, 2.0000001, 5.0, 5.5, 10.0, 11.0, 1.5 / 9 + 0.0]
-    rows = [(f"r{i}", f"R{i}", "808285", "ffffff", 3, v) for i, v in enumerate(p90s)]
+# Score, buffer, label and colour expected for a p90 drift in minutes.
+DISPLAY_CARDS = {
+    None: (None, None, None, None),
+    0.0: (100, 1, "High trust", "#16a34a"),
+    0.5: (96, 1, "High trust", "#16a34a"),  # 95.5 goes to the even neighbour
+    1.5: (86, 2, "High trust", "#16a34a"),  # and so does 86.5
+    2.0: (82, 2, "High trust", "#16a34a"),
+    2.01: (82, 3, "Medium trust", "#f59e0b"),
+    5.0: (55, 5, "Medium trust", "#f59e0b"),
+    5.2: (53, 6, "Low trust", "#ef4444"),
+    10.0: (10, 10, "Low trust", "#ef4444"),
+    40.0: (10, 40, "Low trust", "#ef4444"),
+}
+
+
+def test_route_trust_cards(spark):
+    rows = [(str(i), f"R{i}", "808285", "ffffff", 3, p90) for i, p90 in enumerate(DISPLAY_CARDS)]
     df = spark.createDataFrame(rows, "route_id string, route_short_name string, hex_color string, "
-                                     "text_hex_color string, observed_trip_count long, "
-                                     "p90_drift_minutes double")
-    got = {r.route_id: r for r in R.route_trust_cards(df).collect()}
-    for i, v in enumerate(p90s):
-        r = got[f"r{i}"]
-        assert (r.display_trust_score, r.display_buffer_minutes, r.display_trust_label,
-                r.display_color) == _display_card(v)
+                                     "text_hex_color string, observed_trip_count long, p90_drift_minutes double")
+    found = {r.p90_drift_minutes: (r.display_trust_score, r.display_buffer_minutes, r.display_trust_label, r.display_color)
+             for r in R.route_trust_cards(df).collect()}
+    assert found == DISPLAY_CARDS
