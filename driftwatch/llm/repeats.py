@@ -23,8 +23,8 @@ from driftwatch.llm.words import RangeHash, pieces
 from driftwatch.session import checkpoint_dir
 
 WINDOW = 50
-PIECE_BYTES = 4_000_000
-SEGMENT_BYTES = 1_000_000
+PIECE_BYTES = 3_000_000
+SEGMENT_BYTES = 500_000
 BUCKET_BYTES = 4_000_000
 LOW_48 = np.uint64((1 << 48) - 1)
 

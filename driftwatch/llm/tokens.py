@@ -14,7 +14,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwatch.llm.words import RangeHash, pieces, split_words
+
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
 
 
@@ -59,8 +60,9 @@ class WordEncoder:
     letters and punctuation, and that ignores case.
 
     Such a tokenizer gives a text the ids of its words in turn, so each distinct
-    word is encoded once and looked up after that. A plain word shares its ids
-    with its other spellings (``Word``, ``word,``). About ``CACHED_WORDS`` stay.
+    word is encoded once and then known by a 64-bit hash of its bytes. A plain word
+    shares its ids with its other spellings (``Word``, ``word,``). About
+    ``CACHED_WORDS`` stay.
     """
 
     def __init__(self, definition: str):
@@ -75,7 +77,7 @@ class WordEncoder:
         self._clear_stems()
 
     def _clear_words(self) -> None:
-        self.words: dict[str, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # ascending
         self.parts = np.zeros((0, 2), np.int64)  # the stem and the mark after it
 
     def _clear_stems(self) -> None:
@@ -83,13 +85,13 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(2, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         split = [(w.rstrip(",.").lower(), w[-1] if w[-1] in ",." else "") if PLAIN_WORD.fullmatch(w) else (w, "")
                  for w in words]
-        new = list({s for pair in split for s in pair}.difference(self.stems))
-        self._encode_stems(new)
-        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words)), strict=True))
-        self.parts = np.concatenate([self.parts, np.array([(self.stems[a], self.stems[b]) for a, b in split], np.int64)])
+        self._encode_stems(list({s for pair in split for s in pair}.difference(self.stems)))
+        parts = np.array([(self.stems[a], self.stems[b]) for a, b in split], np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.parts = np.insert(self.hashes, at, hashes), np.insert(self.parts, at, parts, axis=0)
 
     def _encode_stems(self, stems: list[str]) -> None:
         model = self.tokenizer.model
@@ -100,26 +102,25 @@ class WordEncoder:
         self.ends = np.concatenate([self.ends, np.cumsum(lengths) + self.ends[-1]])
         self.stems.update(zip(stems, range(len(self.stems), len(self.stems) + len(stems)), strict=True))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = [w for s in split for w in s]
-        if len(self.words) > CACHED_WORDS:
+        if len(self.hashes) > CACHED_WORDS:
             self._clear_words()
             if len(self.stems) > CACHED_WORDS:
                 self._clear_stems()
-        at = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(at < 0)
+        found = split_words(texts)
+        distinct, first, inverse = np.unique(
+            RangeHash(found.data)(found.starts, found.ends), return_index=True, return_inverse=True)
+        unknown = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
         if len(unknown):
-            new = [words[i] for i in unknown.tolist()]
-            self._learn(list(dict.fromkeys(new)))
-            at[unknown] = np.fromiter(map(self.words.__getitem__, new), np.int64, len(new))
-        at = self.parts[at].ravel()
+            data, places = found.data.tobytes(), first[unknown]
+            self._learn(distinct[unknown], [data[a:b].decode("utf-8", "replace") for a, b in zip(
+                found.starts[places].tolist(), found.ends[places].tolist(), strict=True)])
+        at = self.parts[np.searchsorted(self.hashes, distinct)][inverse].ravel()
         starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(lengths)])
         flat = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], lengths)]
-        bounds = np.concatenate([[0], np.cumsum([2 * len(s) for s in split])]).astype(np.int64)
-        return flat, np.diff(total[bounds])
+        return flat, np.diff(total[np.concatenate([[0], np.cumsum(2 * found.counts)])])
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -133,22 +134,6 @@ def _encoder(definition: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], chars: int = 1_000_000) -> Iterator[tuple[list, list[str]]]:
-    """Rows of the batches in pieces of bounded text, so that memory stays bounded."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1), strict=True):
-            text = text.as_py() or ""
-            ids.append(key.as_py())
-            texts.append(text)
-            size += len(text)
-            if size >= chars:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> int:
     """Encode every document, append ``end_id`` and write the token table to ``path``
@@ -179,7 +164,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         keys, ids, size = [], [], 0
-        for piece_keys, texts in _pieces(batches):
+        for piece_keys, texts in pieces(batches):
             flat, lengths = encoder.encode(texts)
             for key, one in zip(piece_keys, np.split(flat, np.cumsum(lengths)[:-1]), strict=True):
                 keys.append(key)

@@ -18,7 +18,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 
 
 def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[tuple[list, list[bytes]]]:
