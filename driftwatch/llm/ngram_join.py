@@ -11,6 +11,7 @@ branch is left as soon as the lengths that remain cannot reach the similarity.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,6 +91,9 @@ class Trie:
         self.parent: list[int] = []
         self.sizes: list[int] = []
         self.root: dict[int, list] = {}
+        self.leading: dict[int, array] = {}
+        self.branch: list[int] = []
+        self.least: list[int] = []
 
     def find(self, i: int) -> int:
         while self.parent[i] != i:
@@ -102,14 +106,26 @@ class Trie:
         self.parent.append(me)
         self.sizes.append(len(grams))
         links: list[int] = []
-        self._probe(grams, me, links)
+        # similar sets share many of their first elements: only branches with such a set matter
+        spare = len(grams) - _must_share(len(grams), self.percent)
+        first = grams[:2 * spare + 1].tolist()
+        least = len(first) - spare
+        found = [np.frombuffer(self.leading[g], np.int64) for g in first if g in self.leading]
+        shared = np.bincount(np.concatenate([np.empty(0, np.int64), *found]), minlength=me)
+        del found  # the arrays can grow again
+        enough = np.flatnonzero(shared >= np.minimum(self.least, least)) if me else []
+        self._probe(grams, me, links, {self.branch[m] for m in enough})
         self._insert(grams, me)
+        self.branch.append(first[0])
+        self.least.append(least)
+        for gram in first:
+            self.leading.setdefault(gram, array("q")).append(me)
         return links
 
     # a node: [segment, children, ends here, one member, several components?, least size, largest size]
-    def _probe(self, grams: np.ndarray, me: int, links: list[int]) -> None:
+    def _probe(self, grams: np.ndarray, me: int, links: list[int], branches: set[int]) -> None:
         size, percent = len(grams), self.percent
-        stack = [(node, 0, 0) for node in self.root.values()]
+        stack = [(node, 0, 0) for node in map(self.root.__getitem__, branches)]
         while stack:
             node, shared, before = stack.pop()
             segment, children, ends, member, mixed, least, largest = node
