@@ -161,7 +161,8 @@ def test_metrics_after_two_ingest_runs_equal_one_run(spark, small):
     one_run = raw_rows(judge_and_store(files, run_ts, overrides), "run-c")
     assert two_runs.count() == one_run.count() > 0
     cols = ["metric_key", "drift_minutes", "net_drift_minutes", "update_count",
-            "absolute_eta_movement_minutes", "prediction_volatility_minutes", "first_ingestion_date"]
+            "absolute_eta_movement_minutes", "first_ingestion_date",
+            F.round("prediction_volatility_minutes", 9)]  # sums depend on their order beyond that
     a = metrics_from_raw(two_runs, stored=False).select(*cols).orderBy("metric_key").collect()
     b = metrics_from_raw(one_run, stored=False).select(*cols).orderBy("metric_key").collect()
     assert len(a) > 0 and a == b
