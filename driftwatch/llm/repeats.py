@@ -159,7 +159,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece, compressor = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=3)
+        piece, compressor = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=9)
         for ids, texts in pieces(batches, PIECE_BYTES):
             yield pa.RecordBatch.from_pylist([{
                 "piece": piece, "ids": ids, "sizes": [len(t) for t in texts], "data": compressor.compress(b"".join(texts))}],
