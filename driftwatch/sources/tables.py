@@ -6,7 +6,6 @@ Sinks default to Parquet; pass ``fmt`` to use another table format.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.schemas import LATE_STOP_COLUMNS, RAW_SCHEMA
