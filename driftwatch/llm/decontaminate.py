@@ -3,7 +3,8 @@
 Words become templates: numbers, names and units turn into typed placeholders, so a
 question asked again about other people and amounts keeps its template. Windows of
 template words are joined by hash. Names must then stand for each other one to one,
-or the likeness is by chance.
+or the likeness is by chance. Windows of the plain words are joined as well: they find
+copies whose numbers or changed capitals leave too little of the template.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.words import BASE, LOWER, RangeHash, mix, pieces, split_words
@@ -42,8 +43,8 @@ def _lowered(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return LOWER[data] + 32 * accented.astype(np.uint8), capital
 
 
-def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash and name (0 if none) of each word, and the words per text.
+def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash, name (0 if none) and lower-cased hash of each word, and the words per text.
 
     Marks around words are dropped, and so are words of marks only. A word with a digit
     is a number; a unit counts only after a number; a name is a capitalised word that
@@ -76,14 +77,15 @@ def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     template = np.select([number, name, unit], [NUMBER, NAME, UNIT], value)
     kept = ends > starts
     counts = np.bincount(found.text[kept], minlength=len(texts))
-    return template[kept], np.where(name, value, np.uint64(0))[kept], counts
+    return template[kept], np.where(name, value, np.uint64(0))[kept], value[kept], counts
 
 
 def _windows(ids: list, texts: list[bytes], sizes: list[int] | None, size: int, id_type: pa.DataType,
              known: np.ndarray | None) -> pa.RecordBatch:
-    """Windows with at least half their words literal. ``sizes``: of texts to search;
-    None for questions, of which a short one is a window of its own length."""
-    template, names, counts = templates(texts)
+    """Template windows with at least half their words literal, and all plain ones.
+    ``sizes``: of texts to search; None for questions, of which a short one is a window
+    of its own length."""
+    template, names, value, counts = templates(texts)
     literal = np.concatenate([[0], np.cumsum(template > UNIT)])
     first = np.cumsum(counts) - counts
     rows: list[tuple] = []
@@ -94,20 +96,22 @@ def _windows(ids: list, texts: list[bytes], sizes: list[int] | None, size: int,
         text = np.repeat(np.arange(len(texts)), wide)
         at = np.arange(len(text)) - np.repeat(np.cumsum(wide) - wide, wide)
         begin = first[text] + at
-        total = np.full(len(begin), width, np.uint64)
-        with np.errstate(over="ignore"):
-            for i in range(width):
-                total = total * BASE + template[begin + i]
-        total = mix(total)
-        good = 2 * (literal[begin + width] - literal[begin]) >= width
-        if known is not None:
-            good &= (known[total >> np.uint64(70 - FILTER_BITS)] >> (total >> np.uint64(64 - FILTER_BITS) & np.uint64(63)) & np.uint64(1)).astype(bool)
-        rows.append((text[good], at[good], total[good], np.full(good.sum(), width), begin[good]))
-    text, at, total, width, begin = (np.concatenate(c) for c in zip(*rows, strict=True))
+        for plain, words in ((False, template), (True, value)):
+            total = np.full(len(begin), width + (plain << 32), np.uint64)
+            with np.errstate(over="ignore"):
+                for i in range(width):
+                    total = total * BASE + words[begin + i]
+            total = mix(total)
+            good = plain | (2 * (literal[begin + width] - literal[begin]) >= width)
+            if known is not None:
+                good &= (known[total >> np.uint64(70 - FILTER_BITS)] >> (total >> np.uint64(64 - FILTER_BITS) & np.uint64(63)) & np.uint64(1)).astype(bool)
+            rows.append((text[good], at[good], total[good], np.full(good.sum(), width), begin[good], np.full(good.sum(), plain)))
+    text, at, total, width, begin, plain = (np.concatenate(c) for c in zip(*rows, strict=True))
     return pa.RecordBatch.from_pydict({
         "id": pa.array(ids, id_type).take(pa.array(text)), "at": pa.array(at, pa.int64()),
-        "window": pa.array(total.view(np.int64)), "width": pa.array(width, pa.int32()),
-        "names": pa.array([names[b:b + w].view(np.int64) for b, w in zip(begin, width, strict=True)], pa.list_(pa.int64()))})
+        "window": pa.array(total.view(np.int64)), "width": pa.array(width, pa.int32()), "plain": pa.array(plain, pa.bool_()),
+        "names": pa.array([names[b:b + w * ~p].view(np.int64) for b, w, p in zip(begin, width, plain, strict=True)],
+                          pa.list_(pa.int64()))})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = LEAST_SHARE,
@@ -115,10 +119,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
                item_text_col: str = "text") -> DataFrame:
     """Return ``id_col, item_col, share`` for each document that holds a question.
 
-    ``share`` is the part of the question's template windows that the document has,
-    ``least_share`` at least. A question shorter than ``window`` words counts as one
-    window. Questions without words, or mostly of placeholders, match nothing; so do
-    null and empty texts. Rows without an id take no part; repeated rows count once.
+    ``share`` is the part of the question's windows that the document has, ``least_share``
+    at least: of its template windows, or of all its windows as templates or word for
+    word, whichever is more. A question shorter than ``window`` words counts as one
+    window. One mostly of placeholders matches only word for word, capitals aside.
+    Questions without words match nothing; so do null and empty texts. Rows without an id take no part; repeated rows count once.
     Other columns are not read.
 
     A filter of fixed size (4 MB), made from all questions, travels to the documents;
@@ -137,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
                 yield _windows(ids, texts, sizes, window, id_type, known and known.value)
 
         return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, at long, window long, "
-                                      "width int, names array<long>")
+                                      "width int, plain boolean, names array<long>")
 
     questions = windows(benchmark, item_col, item_text_col, None).distinct().checkpoint()
     sizes = sorted(r.width for r in questions.select("width").distinct().collect()) or [window]
@@ -149,19 +154,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
     hits = windows(docs, id_col, text_col, sizes, known).alias("d").join(
-        questions.alias("q"), ["window", "width"]).select(
-            F.col("d.id").alias("id"), F.col("q.id").alias("item"), F.col("q.at").alias("at"),
+        questions.alias("q"), ["window", "width", "plain"]).select(
+            F.col("d.id").alias("id"), F.col("q.id").alias("item"), F.col("q.at").alias("at"), "plain",
             (F.col("d.at") - F.col("q.at")).alias("shift"),
             F.filter(F.arrays_zip(F.col("q.names").alias("asked"), F.col("d.names").alias("found")),
                      lambda n: n["asked"] != 0).alias("names"))
     # one passage: windows at one distance from the question's
-    passages = hits.groupBy("id", "item", "shift").agg(
+    passages = hits.groupBy("id", "item", "shift", "plain").agg(
         F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"))
     one_to_one = ((F.size(F.array_distinct(F.col("names.asked"))) == F.size("names"))
                   & (F.size(F.array_distinct(F.col("names.found"))) == F.size("names")))
+    template_at = F.when(~F.col("plain"), F.col("at"))
+
+    def places(at: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(at))))
+
     covered = (passages.where(one_to_one).groupBy("id", "item")
-               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("covered")))
-    total = questions.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("total"))
-    return (covered.join(total, "item").withColumn("share", F.col("covered") / F.col("total"))
+               .agg(places(F.col("at")).alias("covered"), places(template_at).alias("alike")))
+    total = questions.groupBy(F.col("id").alias("item")).agg(
+        F.countDistinct("at").alias("total"), F.countDistinct(template_at).alias("templates"))
+    return (covered.join(total, "item")
+            .withColumn("share", F.greatest(F.col("covered") / F.col("total"), F.try_divide("alike", "templates")))
             .where(F.col("share") >= least_share)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share"))

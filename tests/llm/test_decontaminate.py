@@ -25,6 +25,16 @@ def test_copies_and_reparameterised_questions_are_found(spark):
     assert leaks(spark, [(k, t, "x", 0) for k, t in docs], items) == [(1, 0), (2, 0), (6, 1), (9, 0), (11, 5)]
 
 
+def test_word_for_word_copies_that_templates_miss(spark):
+    sums = "12 + 7 = 19, 30 - 4 = 26, 5 * 8 = 40, what is 9 * 9?"
+    people = "When Maria met Jonas and Lena near Paris, did Ahmed or Peter tell Clara about Rome and Berlin?"
+    short = "Rivers carry how much sand?"
+    docs = [(1, "Solve this: " + sums + " Then rest."), (2, "so " + people.lower()), (3, people.upper()),
+            (4, "They asked, Rivers carry how much sand? Nobody knew."), (5, sums.replace("1", "6").replace("4", "3").replace("9", "2"))]
+    items = [(0, sums), (1, people), (2, short)]
+    assert leaks(spark, [(k, t, "x", 0) for k, t in docs], items) == [(1, 0), (2, 1), (3, 1), (4, 2)]
+
+
 def test_empty_tables(spark):
     assert leaks(spark, [], [(0, QUESTION)]) == []
     assert leaks(spark, [(1, QUESTION, "", 0)], []) == []
