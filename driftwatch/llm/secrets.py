@@ -1,16 +1,20 @@
 """Find credentials in text.
 
 Three patterns find the usual forms. Beyond them, a string near a sensitive word
-is reported when zstandard can hardly compress it, although the compressor has
-just read the surrounding text and a dictionary of common identifiers: what
-neither explains is likely to be random, as keys are.
+is reported when zstandard needs about as much for it as for a random string of the
+same length and alphabet, although the compressor has just read the surrounding text
+and a dictionary of common identifiers: what neither explains is likely to be random,
+as keys are. Other copies of the string do not count as surrounding text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -25,6 +29,8 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE_WORDS = ("secret", "token", "passw", "passphrase", "apikey", "api_key", "api-key", "access_key", "private",
                    "credential", "bearer", "authorization", "signature")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LINE_BREAK = re.compile(r"\r?\n[\x20\t]*|\\")  # also one written as \n, whose n the next line takes
+ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_=-")
 IDENTIFIERS = (
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 account address application argument array "
     "attribute authorization bearer boolean buffer callback certificate class client collection column component "
@@ -62,19 +68,44 @@ def marginal_bytes(candidate: str, context: str, compressor: zstandard.ZstdCompr
     return len(compressor.compress(before + candidate.encode())) - len(compressor.compress(before))
 
 
+@lru_cache(maxsize=1000)
+def _random_string(length: int, alphabet: str) -> str:
+    return "".join(random.Random(length).choices(alphabet, k=length))
+
+
+def like_random(candidate: str, context: str, compressor: zstandard.ZstdCompressor, share: float) -> bool:
+    """Whether the candidate adds at least ``share`` of what a random string would."""
+    added = marginal_bytes(candidate, context, compressor)
+    if added >= share * len(candidate):  # a random string needs hardly more than its length
+        return True
+    alphabet = "".join(a for a in ALPHABETS if not set(a).isdisjoint(candidate))
+    if set(candidate) <= set(string.hexdigits):
+        alphabet = "".join(c for c in alphabet if c in string.hexdigits)
+    return added >= share * marginal_bytes(_random_string(len(candidate), alphabet), context, compressor)
+
+
+def _context(text: str, start: int, end: int) -> str:
+    """The text around a string, with its other copies blank, also those cut off."""
+    candidate, reach = text[start:end], CONTEXT_CHARS + end - start
+    blank = " " * len(candidate)
+    return (text[max(0, start - reach):start].replace(candidate, blank)[-CONTEXT_CHARS:]
+            + text[end:end + reach].replace(candidate, blank)[:CONTEXT_CHARS])
+
+
 def novel_spans(text: str, known: list[tuple[int, int, str]], compressor: zstandard.ZstdCompressor,
                 share: float = NOVEL_SHARE) -> list[tuple[int, int, str]]:
-    """Incompressible strings near a sensitive word, outside the ``known`` spans."""
+    """Random-looking strings near a sensitive word, outside the ``known`` spans. The
+    lines after such a string belong to it, as in a key file."""
     found = []
     if not _sensitive(text):
         return found
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if (not _sensitive(text[max(0, start - NEAR_CHARS):end + NEAR_CHARS])
+        continues = found and LINE_BREAK.fullmatch(text, found[-1][1], start)
+        if (not (continues or _sensitive(text[max(0, start - NEAR_CHARS):end + NEAR_CHARS]))
                 or any(s < end and start < e for s, e, _ in known)):
             continue
-        context = text[max(0, start - CONTEXT_CHARS):start] + text[end:end + CONTEXT_CHARS]
-        if marginal_bytes(m[0], context, compressor) >= share * (end - start):
+        if like_random(m[0], _context(text, start, end), compressor, share):
             found.append((start, end, "novel"))
     return found
 

@@ -35,10 +35,22 @@ def test_novel_strings_near_sensitive_words(spark):
              "credential for configurationRepositoryManager getElementByIdentifierService",
              f"credential {key} was sent; again {key}"]
     found = scan(spark, texts)
-    assert [r.n_novel for r in found] == [1, 0, 0, 0]
+    assert [r.n_novel for r in found] == [1, 0, 0, 2]
     assert found[0].spans == f"novel:21:{21 + 40}"
     assert found[0].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_long_random_strings_and_key_files(spark):
+    # Random strings made up for the test.
+    base64 = string.ascii_letters + string.digits + "+/"
+    rng = random.Random(4)
+    lines = ["".join(rng.choices(base64, k=64)) for _ in range(24)]
+    token = "".join(rng.choices(base64, k=1500))
+    path = "/".join(["customer", "settings", "profile", "history"] * 40)
+    pem = "-----BEGIN PRIVATE KEY-----{0}" + "{0}".join(lines) + "{0}-----END PRIVATE KEY-----"
+    texts = [pem.format("\n"), pem.format("\\n"), f"bearer {token}", f"bearer {path}", f"credential {token[:90]} " * 5]
+    assert [r.n_novel for r in scan(spark, texts)] == [24, 24, 1, 0, 5]
+
+
 def test_no_rows(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).collect() == []
