@@ -5,6 +5,8 @@ windows as groups of equals. A radix sort does so digit by digit and goes on onl
 groups of two or more. Here a window's first digit is the part of it with the lowest
 hash. Neighbouring windows mostly have the same one, so a pass over the digits moves a
 small part of the data, and only windows whose digit recurs are sorted to full depth.
+Windows of a digit with very many runs, as at the edges of a passage that many documents
+share, are dealt out one by one, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ WINDOW = 50
 PIECE_BYTES = 3_000_000
 SEGMENT_BYTES = 500_000
 BUCKET_BYTES = 4_000_000
+HOT_RUNS = 50_000
 LOW_48 = np.uint64((1 << 48) - 1)
 
 
@@ -82,15 +85,44 @@ def _bucket(digits: np.ndarray, buckets: int) -> np.ndarray:
     return (digits >> np.uint64(32)) % np.uint64(buckets)
 
 
-def _recurring(group: pa.Table) -> pa.Table:
-    """For each piece, which of its digits another piece has too."""
-    keys = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, 6) for k in group["keys"]]
-    wide = np.zeros((sum(map(len, keys)), 8), np.uint8)
-    wide[:, :6] = np.concatenate(keys)
-    _, inverse, counts = np.unique(wide.view("<u8").ravel(), return_inverse=True, return_counts=True)
-    flags = np.split(counts[inverse] > 1, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"piece": group["piece"], "bucket": group["bucket"],
-                     "flags": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
+def _recurring(hot_runs: int):
+    """For each piece, which of its digits another piece has too, and which of them
+    have about ``hot_runs`` runs or more over all pieces."""
+
+    def find(group: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, 6) for k in group["keys"]]
+        wide = np.zeros((sum(map(len, keys)), 8), np.uint8)
+        wide[:, :6] = np.concatenate(keys)
+        _, inverse, counts = np.unique(wide.view("<u8").ravel(), return_inverse=True, return_counts=True)
+        runs = np.bincount(inverse, 2.0 ** np.frombuffer(b"".join(r.as_py() for r in group["runs"]), np.uint8))
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        hot = [np.packbits(h).tobytes() if h.any() else None for h in np.split(runs[inverse] >= hot_runs, cuts)]
+        return pa.table({"piece": group["piece"], "bucket": group["bucket"],
+                         "flags": pa.array([np.packbits(f).tobytes() for f in np.split(counts[inverse] > 1, cuts)], pa.binary()),
+                         "hot": pa.array(hot, pa.binary())})
+
+    return find
+
+
+def _windows(data: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The run, the place in it and the hash of each window of runs laid end to end."""
+    wide = sizes - window + 1
+    run = np.repeat(np.arange(len(sizes)), wide)
+    at = np.arange(len(run)) - np.repeat(np.cumsum(wide) - wide, wide)
+    first = np.cumsum(sizes, dtype=np.int64) - sizes
+    values = np.empty(len(run), np.uint64)
+    bounds = np.unique([*np.searchsorted(first, np.arange(0, len(data), SEGMENT_BYTES)), len(sizes)])
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):  # in parts, for less memory
+        part = slice(*np.searchsorted(run, [low, high]))
+        begin = first[run[part]] + at[part] - first[low]
+        values[part] = RangeHash(data[first[low]:first[high - 1] + sizes[high - 1]])(begin, begin + window)
+    return run, at, values
+
+
+def _packed(group: pa.Table) -> pa.Table:
+    """One row for all of a piece's runs."""
+    return pa.table({"piece": group["piece"][:1], **{
+        c: pa.array([group[c].to_numpy().tobytes()], pa.binary()) for c in ("hashes", "bits")}})
 
 
 def _repeated(window: int):
@@ -101,16 +133,8 @@ def _repeated(window: int):
         sizes, docs, hashes = (np.concatenate([np.frombuffer(x.as_py(), t) for x in group[c]])
                                for c, t in (("sizes", np.int32), ("docs", np.int64), ("hashes", np.uint64)))
         piece = np.repeat(np.arange(len(group)), [len(x.as_py()) // 4 for x in group["sizes"]])
-        wide = sizes - window + 1
-        run = np.repeat(np.arange(len(sizes)), wide)
-        at = np.arange(len(run)) - np.repeat(np.cumsum(wide) - wide, wide)
-        first = np.cumsum(sizes, dtype=np.int64) - sizes
-        values, owners = np.empty(len(run), np.uint64), docs[run]
-        bounds = np.unique([*np.searchsorted(first, np.arange(0, len(data), SEGMENT_BYTES)), len(sizes)])
-        for low, high in zip(bounds[:-1], bounds[1:], strict=True):  # in parts, for less memory
-            part = slice(*np.searchsorted(run, [low, high]))
-            begin = first[run[part]] + at[part] - first[low]
-            values[part] = RangeHash(data[first[low]:first[high - 1] + sizes[high - 1]])(begin, begin + window)
+        run, at, values = _windows(data, sizes, window)
+        owners = docs[run]
         order = np.argsort(owners, kind="stable")
         order = order[np.argsort(values[order], kind="stable")]
         new = np.diff(values[order], prepend=~values[order[:1]]) != 0
@@ -188,26 +212,46 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
 
     def first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, runs in opened(batches):
-            digits = np.unique(runs.digits)
-            rows = [(row["piece"], b, np.ascontiguousarray(digits[p, None].view(np.uint8)[:, :6]).tobytes())
+            digits, count = np.unique(runs.digits, return_counts=True)
+            rows = [(row["piece"], b, np.ascontiguousarray(digits[p, None].view(np.uint8)[:, :6]).tobytes(),
+                     np.ceil(np.log2(count[p])).astype(np.uint8).tobytes())
                     for b, p in by_bucket(digits)]
             yield pa.RecordBatch.from_pydict({"piece": pa.array([r[0] for r in rows], pa.int64()),
                                               "bucket": pa.array([r[1] for r in rows], pa.int64()),
-                                              "keys": pa.array([r[2] for r in rows], pa.binary())})
+                                              "keys": pa.array([r[2] for r in rows], pa.binary()),
+                                              "runs": pa.array([r[3] for r in rows], pa.binary())})
+
+    def flagged(row: dict, digits: np.ndarray, name: str) -> np.ndarray:
+        found, flags = np.zeros(len(digits), bool), {f["bucket"]: f[name] for f in row["found"] or []}
+        for bucket, part in by_bucket(digits):
+            if flags[bucket]:
+                found[part] = np.unpackbits(np.frombuffer(flags[bucket], np.uint8), count=len(part)).astype(bool)
+        return found
+
+    def hot_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, ids, runs in opened(batches):
+            digits, inverse = np.unique(runs.digits, return_inverse=True)
+            first, _, _ = _smallest_owner(runs, ids)
+            sent = first[flagged(row, digits, "hot")[inverse[first]]]
+            for part in np.array_split(sent, len(sent) // 5_000 + 1):
+                data = b"".join([runs.texts[t][a:b] for t, a, b in zip(
+                    runs.text[part].tolist(), runs.starts[part].tolist(), runs.ends[part].tolist(), strict=True)])
+                run, at, values = _windows(np.frombuffer(data, np.uint8), (runs.ends - runs.starts)[part], window)
+                yield pa.RecordBatch.from_pydict({
+                    "piece": pa.array(np.full(len(run), row["piece"]), pa.int64()), "window": pa.array(values.view(np.int64)),
+                    "doc": pa.array(ids[runs.text[part]][run]), "hashes": pa.array(runs.hashes[part][run].view(np.int64)),
+                    "at": pa.array(at, pa.int32())})
 
     def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids, runs in opened(batches):
             digits, inverse = np.unique(runs.digits, return_inverse=True)
-            recurs = np.zeros(len(digits), bool)
-            flags = {f["bucket"]: f["flags"] for f in row["found"] or []}
-            for bucket, part in by_bucket(digits):
-                recurs[part] = np.unpackbits(np.frombuffer(flags[bucket], np.uint8), count=len(part)).astype(bool)
+            recurs, hot = flagged(row, digits, "flags"), flagged(row, digits, "hot")
             # or two documents of this piece have it
             low, high = np.full(len(digits), np.iinfo(np.int64).max), np.full(len(digits), np.iinfo(np.int64).min)
             np.minimum.at(low, inverse, ids[runs.text])
             np.maximum.at(high, inverse, ids[runs.text])
             first, _, _ = _smallest_owner(runs, ids)
-            sent = first[(recurs | (low < high))[inverse[first]]]
+            sent = first[((recurs | (low < high)) & ~hot)[inverse[first]]]
             rows = []
             for bucket, part in by_bucket(runs.digits[sent]):
                 part = sent[part]
@@ -253,11 +297,22 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     def told(replies: DataFrame, *columns: str) -> DataFrame:
         return stored.join(replies.groupBy("piece").agg(F.collect_list(F.struct(*columns)).alias("found")), "piece", "left")
 
-    recurring = (stored.mapInArrow(first_digits, "piece long, bucket long, keys binary")
-                 .groupBy("bucket").applyInArrow(_recurring, "piece long, bucket long, flags binary"))
-    repeated = (told(recurring, "bucket", "flags")
+    recurring = (stored.mapInArrow(first_digits, "piece long, bucket long, keys binary, runs binary")
+                 .groupBy("bucket").applyInArrow(_recurring(HOT_RUNS), "piece long, bucket long, flags binary, hot binary").checkpoint())
+    repeated = (told(recurring, "bucket", "flags", "hot")
                 .mapInArrow(whole_runs, "piece long, bucket long, data binary, sizes binary, docs binary, hashes binary")
                 .groupBy("bucket").applyInArrow(_repeated(window), "piece long, hashes binary, bits binary"))
+    hot_pieces = recurring.where("hot is not null").select("piece").distinct()
+    if not hot_pieces.isEmpty():
+        spots = (told(recurring, "bucket", "flags", "hot").join(hot_pieces, "piece", "left_semi")
+                 .mapInArrow(hot_windows, "piece long, window long, doc long, hashes long, at int").checkpoint())
+        smallest = spots.groupBy("window").agg(F.min("doc").alias("owner"))
+        # a piece asks once for a window, however many of its documents have it
+        owners = spots.select("piece", "window").distinct().join(smallest, "window")
+        repeated = repeated.union(
+            spots.join(owners, ["piece", "window"]).where("owner < doc")
+            .groupBy("piece", "hashes").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits"))
+            .groupBy("piece").applyInArrow(_packed, "piece long, hashes binary, bits binary"))
     result = told(repeated, "hashes", "bits").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return (result if with_text else result.drop("kept")).withColumnRenamed("id", id_col)

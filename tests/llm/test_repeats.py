@@ -41,6 +41,31 @@ def test_equals_comparing_every_window(spark, monkeypatch, window, seed):
     assert [(*r[:5], bytes(r[5])) for r in found] == brute_force(rows, window)
 
 
+def test_digits_with_many_runs_are_dealt_out_by_window(spark, monkeypatch):
+    rng = random.Random(6)
+    shared = "".join(rng.choices("abcdefgh", k=120))
+    # the bytes next to the passage differ in every document
+    rows = [(i, "".join(rng.choices("xyz", k=40)) + chr(0x4E00 + i) + shared + chr(0x4E00 + i) + "".join(rng.choices("xyz", k=40)))
+            for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "d", 3) for i, t in rows], SCHEMA).repartition(5)
+    sizes, whole = spark.sparkContext.accumulator(0), repeats._repeated
+
+    def counted(window):
+        find = whole(window)
+
+        def run(group):
+            sizes.add(sum(len(x.as_py()) // 4 for x in group["sizes"]))
+            return find(group)
+
+        return run
+
+    monkeypatch.setattr(repeats, "_repeated", counted)
+    monkeypatch.setattr(repeats, "HOT_RUNS", 20, raising=False)
+    found = sorted(tuple(r) for r in repeats.drop_repeats(docs, with_text=True).collect())
+    assert [(*r[:5], bytes(r[5])) for r in found] == brute_force(rows, 50)
+    assert sizes.value < 20  # runs that had to meet in one task
+
+
 def test_long_texts_are_read_in_segments(monkeypatch):
     rng = random.Random(9)
     text = bytes(rng.choices(b"abcd", k=1000))
