@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import (
-    decontaminate, language_id, mixing, neighbours, ngram_join, quality, repeats, secrets, tokens, url_filter)
+    decontaminate, fill_middle, language_id, mixing, neighbours, ngram_join, quality, repeats, resample, secrets, tokens,
+    toxicity, url_filter)
 from driftwatch.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -34,6 +35,7 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 TOKEN_SHARE = 0.9
 MAX_EPOCHS = 2
 SEED = 20
+TOXIC_SCORE = 0.7
 
 
 def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +107,28 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    return resample.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut to fill in its middle, with digests of the output and of
+    the text restored from it."""
+    cut = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a third is held out from training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs.where(~held_out), table(spark, folder, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(model)("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids and report, from the files, where each
     document starts, its number of ids and their checksum."""
