@@ -38,7 +38,7 @@ CORRELATED = 0.1  # less counts as chance
 PATTERNS = [re.compile(p) for p in (
     rb"[A-Z]{5,}",  # shouting
     rb"[!?]{2,}",
-    rb"[A-Za-z]+[*@$#]+[A-Za-z]+",  # masked letters
+    rb"(?<=[A-Za-z])[*@$#]+[A-Za-z]",  # masked letters
     rb"(?i)\b(?:you|your|du|dein|tu|toi|vous|usted)\b",
 )]
 # shares of words with any known stem: none, or at least one of so many
@@ -68,13 +68,15 @@ class StemCounter:
 
     def __post_init__(self):
         self.numbers = {stem: i for i, stem in enumerate(self.stems)}
+        self.heads = {stem[:STEM_BYTES[0]] for stem in self.stems}
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, int]:
         counts, words = np.zeros(len(self.stems), np.int64), count_words(text)
-        for word, times in words.items():
+        heads, head = self.heads, STEM_BYTES[0]
+        for word in [w for w in words if (w + b" ")[:head] in heads]:
             for stem in (word + b" ", *(word[:n] for n in reversed(STEM_BYTES))):
                 if stem in self.numbers:
-                    counts[self.numbers[stem]] += times
+                    counts[self.numbers[stem]] += words[word]
                     break
         return counts, words.total()
 
