@@ -1,27 +1,26 @@
 """Group texts whose word n-gram sets are similar, without comparing all pairs.
 
-The Jaccard similarity of two sets is at least ``percent`` only if they share most
-of their elements. So each text first shows a small part of its n-grams, those with
-the lowest hashes. Texts that share too few of them with any other text are alone.
-The others meet in groups around rare shared n-grams. There, their complete sets go
-into a prefix tree one by one: sets with the same beginning share its nodes, and a
-branch is left as soon as the lengths that remain cannot reach the similarity.
+Similar sets differ in few elements. So the range of n-gram hashes is cut into more
+parts than that, and any two similar sets agree on a whole part. Each text shows one
+signature for each part; texts without a common signature are never compared. The
+others meet around them. There, their complete sets go into a prefix tree one by one:
+sets with the same beginning share its nodes, and a branch is left as soon as the
+lengths that remain cannot reach the similarity.
 """
 
 from __future__ import annotations
 
-import math
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.components import connected_components
-from driftwatch.llm.joins import broadcast_if_few
 from driftwatch.llm.words import LOWER, RangeHash, mix, pieces, shingles, split_words
 from driftwatch.session import checkpoint_dir
 
@@ -52,20 +51,43 @@ def _must_share(n, percent: int):
     return -(-n * percent // 100)
 
 
-def _shown(n: int, percent: int) -> int:
-    spare = n - _must_share(n, percent)
-    return min(n, spare + (spare + 3) // 4 + 1)
+@lru_cache(maxsize=8)
+def _size_bounds(percent: int) -> list[int]:
+    """Starts of size ranges such that similar sets are in one range or in neighbours."""
+    bounds = [1]
+    while bounds[-1] < 1 << 40:
+        bounds.append(bounds[-1] * 100 // percent + 1)
+    return bounds
 
 
-def _least_shown_overlap(n: Column, percent: int) -> Column:
-    """How many shown n-grams a set of ``n`` shares at least with a similar one.
+def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which two different similar sets have at least one in common.
 
-    Whichever of the two shown parts ends first in hash order, all but the spare
-    elements of that part lie in the other. The partner may be the smaller set.
+    A set shows its parts twice, as cut for its own range of sizes and for the next.
+    With ``spare`` more parts than sets can differ in, sets agree on a part that is not
+    empty, unless both have too many empty ones. Such sets also show their first
+    n-grams, of which similar ones share at least one.
     """
-    smallest = F.expr(f"({n} * {percent} + 99) div 100")
-    spare = smallest - F.expr(f"((({n} * {percent} + 99) div 100) * {percent} + 99) div 100")
-    return F.least(smallest - spare, F.ceil(spare / 4) + 1)
+    n, found = len(grams), [np.empty(0, np.uint64)]
+    if not n or percent == 100:
+        return found[0]
+    bounds = _size_bounds(percent)
+    own = bisect_right(bounds, n) - 1
+    with np.errstate(over="ignore"):
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams), dtype=np.uint64)])
+        for level in (own, own + 1):
+            differ = 2 * (bounds[level + 1] - 1) * (100 - percent) // (100 + percent)
+            if not differ:
+                continue
+            spare = 2 + differ // 8
+            parts = differ + 1 + spare
+            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+            cuts = np.concatenate([[0], np.searchsorted(grams, edges), [n]])
+            full = np.flatnonzero(cuts[1:] > cuts[:-1])
+            found.append(mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(full.astype(np.uint64) + np.uint64(level << 40))))
+            if parts - len(full) > spare:
+                found.append(mix(grams[:n - _must_share(n, percent) + 1] ^ np.uint64(level + 1)))
+    return np.concatenate(found)
 
 
 def _pack(grams: np.ndarray) -> bytes:
@@ -211,87 +233,64 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     kind, id_type = source.schema["id"].dataType.simpleString(), to_arrow_type(source.schema["id"].dataType)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, seen = TaskContext.get().partitionId() << 40, set()
+        seen = set()
         for ids, texts in pieces(batches):
             sets = list(ngram_sets(texts, words))
             nodes = [_fingerprint(s) for s in sets]
             shown = []
-            for node, grams in zip(nodes, sets, strict=True):  # of equal sets in a task, one shows its n-grams
-                shown.append(_signed(grams[:0 if node in seen else _shown(len(grams), percent)]))
+            for node, grams in zip(nodes, sets, strict=True):  # of equal sets in a task, one shows its signatures
+                shown.append(_signed(signatures(grams[:0] if node in seen else grams, percent)))
                 seen.add(node)
             yield pa.RecordBatch.from_pydict({
-                "row": pa.array(range(row, row + len(ids)), pa.int64()), "id": pa.array(ids, id_type),
-                "n": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "shown": pa.array(shown, pa.list_(pa.int64()))})
-            row += len(ids)
+                "id": pa.array(ids, id_type), "n": pa.array([len(s) for s in sets], pa.int64()),
+                "node": pa.array(nodes, pa.int64()), "shown": pa.array(shown, pa.list_(pa.int64()))})
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, texts in pieces(batches):
+        for _, texts in pieces(batches):
             sets = list(ngram_sets(texts, words))
             yield pa.RecordBatch.from_pydict({
-                "leaders": pa.array([p["leaders"] for p in places], pa.list_(pa.int64())),
                 "node": pa.array([_fingerprint(s) for s in sets], pa.int64()),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "grams": pa.array([_pack(s) for s in sets], pa.binary())})
 
-    rows = source.mapInArrow(sketch, f"row long, id {kind}, n long, node long, shown array<long>").checkpoint()
-
-    # n-grams that at least two texts show, and the texts that show enough of them
-    shown = rows.select("row", F.explode("shown").alias("gram"))
-    shared = shown.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    rare_first = F.sort_array(F.collect_list(F.struct("texts", "gram")))
-    least = _least_shown_overlap("n", percent)
-    classes = (shown.join(shared, "gram").groupBy("row").agg(rare_first.alias("grams"))
-               .join(rows.select("row", "id", "n", "node"), "row").where(F.size("grams") >= least)
-               .withColumn("grams", F.slice("grams", F.lit(1), (F.size("grams") - least + 1).cast("int"))["gram"])
-               .groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("grams").alias("grams")).checkpoint())
-    meeting = classes.select("node", F.explode("grams").alias("gram"))
-
-    # each text goes with the leader that it shares most n-grams with
-    leaders = (meeting.groupBy("gram").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader != last").select("gram", "leader"))
-    nearest = (meeting.join(leaders, "gram").groupBy("node", "leader").agg(F.count("*").alias("grams"))
-               .groupBy("node").agg(F.max(F.struct("grams", "leader")).getField("leader").alias("leader")).checkpoint())
-    groups = (nearest.unionByName(nearest.select(F.col("leader").alias("node"), "leader")).distinct()
-              .groupBy("node").agg(F.collect_list("leader").alias("leaders")))
-
-    # complete sets of those texts only
-    wanted = groups.join(classes.select("node", "id"), "node").select("id", "leaders")
-    sets = (source.join(wanted, "id").select(F.struct("leaders").alias("place"), "text")
-            .mapInArrow(complete, "leaders array<long>, node long, n long, grams binary").checkpoint())
+    rows = source.mapInArrow(sketch, f"id {kind}, n long, node long, shown array<long>").checkpoint()
+
+    # signatures that different sets show; all their sets meet the smallest one, the leader
+    shown = rows.select("node", F.explode("shown").alias("mark"))
+    leaders = (shown.groupBy("mark").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+               .where("leader != last").select("mark", "leader"))
+    meeting = shown.join(leaders, "mark").distinct().checkpoint()
+
+    # each set goes with the leader that it shares most signatures with
+    nearest = (meeting.groupBy("node", "leader").agg(F.count("*").alias("marks"))
+               .groupBy("node").agg(F.max(F.struct("marks", "leader")).getField("leader").alias("leader")))
+    around = nearest.unionByName(nearest.select(F.col("leader").alias("node"), "leader")).distinct().checkpoint()
+
+    # complete sets of those texts only, from one text for each set
+    wanted = rows.select("id", "node").join(around.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
+    sets = (source.join(wanted.select("id").distinct(), "id").select(F.lit(0), "text")
+            .mapInArrow(complete, "node long, n long, grams binary").checkpoint())
 
     # large groups are dealt out, each part with the leader
-    parts = nearest.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("parts"))
-    around = (sets.withColumn("leader", F.explode("leaders")).join(parts, "leader")
-              .withColumn("part", F.explode(F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
-                                            .otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))))
-    links = _links_within(around, ["leader", "part"], percent).checkpoint()
-
-    # then n-grams whose texts are not all connected by now, by the components that meet there
-    # similar sets are of similar size: each goes to its own range of sizes and the next one
-    sizes = F.floor(F.log("n") * (0.999999 / -math.log(percent / 100))) if percent < 100 else F.col("n")
-    labelled = (classes.join(connected_components(links), "node", "left")
-                .withColumn("size", F.explode(F.array(sizes, sizes + 1)))
-                .select("node", F.coalesce("component", "node").alias("component"), "size", F.explode("grams").alias("gram"))
-                .withColumn("gram", F.xxhash64("gram", "size")).drop("size"))
-    open_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    undecided = labelled.join(open_grams.select("gram", "low"), "gram").checkpoint()
-    area = connected_components(undecided.select("component", "low")).withColumnRenamed("component", "area")
-    undecided = undecided.join(area.withColumnRenamed("node", "component"), "component").select("gram", "node", "area")
-    members = undecided.groupBy("area").agg(F.countDistinct("node").alias("members"))
-    undecided = undecided.join(members, "area").checkpoint()
-    # a small area is one group; in a large one each n-gram is, in blocks that meet in pairs
-    small = undecided.where(F.col("members") <= block).select("area", "node", F.lit(0).alias("i"), F.lit(0).alias("j")).distinct()
-    large = undecided.where(F.col("members") > block)
-    grams = (large.groupBy("gram").agg(F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-             .groupBy("members", "who").agg(F.min("gram").alias("gram"))
-             .select("gram", F.expr(f"int(ceil(members / {block}))").alias("blocks")))
-    placed = large.join(grams, "gram").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = placed.select(F.col("gram").alias("area"), "node", F.explode(F.transform(
+    parts = around.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("parts"))
+    places = around.join(parts, "leader").withColumn("part", F.explode(
+        F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))).select("node", "leader", "part")
+    links = _links_within(sets.join(places, "node"), ["leader", "part"], percent).checkpoint()
+
+    # then signatures whose sets are not all connected by now; equal groups are compared once
+    labelled = (meeting.select("mark", "node").join(connected_components(links), "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    undecided = (labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
+                 .where("low != high").groupBy("members", "who").agg(F.min("mark").alias("mark"))
+                 .select("mark", F.expr(f"int(ceil(members / {block}))").alias("blocks")))
+    # a large group is dealt out in blocks that meet in pairs
+    placed = meeting.select("mark", "node").join(undecided, "mark").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    paired = placed.select("mark", "node", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("pair"))
-    places = small.unionByName(paired.select("area", "node", "pair.i", "pair.j")).checkpoint()
-    late = _links_within(sets.join(broadcast_if_few(places), "node"), ["area", "i", "j"], percent)
+    late = _links_within(sets.join(paired.select("mark", "node", "pair.i", "pair.j"), "node"), ["mark", "i", "j"], percent)
 
     component = connected_components(links.unionByName(late))
     named = (rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(component, "node", "left")
