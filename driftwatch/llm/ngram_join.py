@@ -10,6 +10,7 @@ lengths that remain cannot reach the similarity.
 
 from __future__ import annotations
 
+import math
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from driftwatch.llm.words import LOWER, RangeHash, mix, pieces, shingles, split_
 from driftwatch.session import checkpoint_dir
 
 BLOCK = 2000
+PARTS_FROM = 85
 
 
 def ngram_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -60,17 +62,26 @@ def _size_bounds(percent: int) -> list[int]:
     return bounds
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two different similar sets have at least one in common.
+def signatures(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set, and how many of them it shares at least with a similar one.
 
-    A set shows its parts twice, as cut for its own range of sizes and for the next.
+    Below ``PARTS_FROM`` percent parts would be too small to tell texts apart. There
+    the hashes are the set's first n-grams: whichever of two similar sets' first parts
+    ends earlier, all but the elements that it may lack lie in the other one.
+
+    Otherwise, a set shows its parts twice, as cut for its own range of sizes and for the next.
     With ``spare`` more parts than sets can differ in, sets agree on a part that is not
     empty, unless both have too many empty ones. Such sets also show their first
     n-grams, of which similar ones share at least one.
     """
     n, found = len(grams), [np.empty(0, np.uint64)]
     if not n or percent == 100:
-        return found[0]
+        return found[0], 1
+    if percent < PARTS_FROM:
+        lacking = n - _must_share(n, percent)
+        smallest = _must_share(n, percent)  # size of a similar set
+        spare = smallest - _must_share(smallest, percent)
+        return grams[:lacking + (lacking + 3) // 4 + 1], min(smallest - spare, (spare + 3) // 4 + 1)
     bounds = _size_bounds(percent)
     own = bisect_right(bounds, n) - 1
     with np.errstate(over="ignore"):
@@ -87,7 +98,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
             found.append(mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(full.astype(np.uint64) + np.uint64(level << 40))))
             if parts - len(full) > spare:
                 found.append(mix(grams[:n - _must_share(n, percent) + 1] ^ np.uint64(level + 1)))
-    return np.concatenate(found)
+    return np.concatenate(found), 1
 
 
 def _pack(grams: np.ndarray) -> bytes:
@@ -212,6 +223,35 @@ def _links_within(members: DataFrame, keys: list[str], percent: int) -> DataFram
     return members.select(*keys, "node", "n", "grams").groupBy(*keys).applyInArrow(join, "a long, b long")
 
 
+def _links_in_large_areas(sets: DataFrame, meeting: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links between sets of which too many are connected for one group.
+
+    First each set meets the leader that it shares most signatures with, which joins
+    most copies of one text. Then those signatures are compared whose sets are still
+    apart. Groups beyond ``block`` are dealt out to several tasks in both steps."""
+    nearest = (meeting.groupBy("node", "leader").agg(F.count("*").alias("marks"))
+               .groupBy("node").agg(F.max(F.struct("marks", "leader")).getField("leader").alias("leader")))
+    around = nearest.unionByName(nearest.select(F.col("leader").alias("node"), "leader")).distinct().checkpoint()
+    parts = around.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("parts"))
+    places = around.join(parts, "leader").withColumn("part", F.explode(  # each part has the leader
+        F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))).select("node", "leader", "part")
+    links = _links_within(sets.join(places, "node"), ["leader", "part"], percent).checkpoint()
+
+    labelled = (meeting.select("mark", "node").join(connected_components(links), "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    undecided = (labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
+                 .where("low != high").groupBy("members", "who").agg(F.min("mark").alias("mark"))  # equal groups once
+                 .select("mark", F.expr(f"int(ceil(members / {block}))").alias("blocks")))
+    placed = meeting.select("mark", "node").join(undecided, "mark").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    paired = placed.select("mark", "node", F.explode(F.transform(  # blocks meet in pairs
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("pair"))
+    late = _links_within(sets.join(paired.select("mark", "node", "pair.i", "pair.j"), "node"), ["mark", "i", "j"], percent)
+    return links.unionByName(late).checkpoint()
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """Return ``id_col, n_shingles, component_id`` for every row.
@@ -237,13 +277,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         for ids, texts in pieces(batches):
             sets = list(ngram_sets(texts, words))
             nodes = [_fingerprint(s) for s in sets]
-            shown = []
+            shown, least = [], []
             for node, grams in zip(nodes, sets, strict=True):  # of equal sets in a task, one shows its signatures
-                shown.append(_signed(signatures(grams[:0] if node in seen else grams, percent)))
+                marks, enough = signatures(grams[:0] if node in seen else grams, percent)
+                shown.append(_signed(marks))
+                least.append(enough)
                 seen.add(node)
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(ids, id_type), "n": pa.array([len(s) for s in sets], pa.int64()),
-                "node": pa.array(nodes, pa.int64()), "shown": pa.array(shown, pa.list_(pa.int64()))})
+                "node": pa.array(nodes, pa.int64()), "least": pa.array(least, pa.int64()), "shown": pa.array(shown, pa.list_(pa.int64()))})
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in pieces(batches):
@@ -253,46 +295,40 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "grams": pa.array([_pack(s) for s in sets], pa.binary())})
 
-    rows = source.mapInArrow(sketch, f"id {kind}, n long, node long, shown array<long>").checkpoint()
-
-    # signatures that different sets show; all their sets meet the smallest one, the leader
-    shown = rows.select("node", F.explode("shown").alias("mark"))
-    leaders = (shown.groupBy("mark").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    rows = source.mapInArrow(sketch, f"id {kind}, n long, node long, least long, shown array<long>").checkpoint()
+
+    # signatures that different sets show, and the sets that share enough of them. Without
+    # its commonest ones but for ``least`` - 1, a set still has one in common with similar sets
+    shown = rows.select("node", "n", "least", F.explode("shown").alias("mark"))
+    shared = (shown.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
+              .where("low != high").select("mark", "sets"))
+    rare_first = F.sort_array(F.collect_set(F.struct("sets", "mark")))
+    marked = (shown.join(shared, "mark").groupBy("node", "n", "least").agg(rare_first.alias("marks")).where(F.size("marks") >= F.col("least"))
+              .select("node", "n", F.explode(F.slice("marks", F.lit(1), (F.size("marks") - F.col("least") + 1).cast("int"))["mark"]).alias("mark")))
+    if percent < PARTS_FROM:  # single n-grams tie many texts: keep those of unlike sizes apart
+        size = F.floor(F.log("n") * (0.999999 / -math.log(percent / 100)))
+        marked = marked.withColumn("size", F.explode(F.array(size, size + 1))).withColumn("mark", F.xxhash64("mark", "size"))
+    marked = marked.select("node", "mark").checkpoint()
+    leaders = (marked.groupBy("mark").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader != last").select("mark", "leader"))
-    meeting = shown.join(leaders, "mark").distinct().checkpoint()
+    meeting = marked.join(leaders, "mark").checkpoint()  # all sets with a signature meet the smallest one
 
-    # each set goes with the leader that it shares most signatures with
-    nearest = (meeting.groupBy("node", "leader").agg(F.count("*").alias("marks"))
-               .groupBy("node").agg(F.max(F.struct("marks", "leader")).getField("leader").alias("leader")))
-    around = nearest.unionByName(nearest.select(F.col("leader").alias("node"), "leader")).distinct().checkpoint()
+    # sets that signatures connect, however indirectly, are an area; most areas are one group
+    areas = connected_components(meeting.select("node", "leader")).withColumnRenamed("component", "area")
+    members = areas.groupBy("area").agg(F.count("*").alias("members"))
+    areas = areas.join(members, "area").checkpoint()
+    small = areas.where(F.col("members") <= block).select("node", F.col("area").alias("mark"), F.lit(0).alias("i"), F.lit(0).alias("j"))
+    large = areas.where(F.col("members") > block).select("node")
 
     # complete sets of those texts only, from one text for each set
-    wanted = rows.select("id", "node").join(around.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
+    wanted = rows.select("id", "node").join(areas.select("node"), "node").groupBy("node").agg(F.min("id").alias("id"))
     sets = (source.join(wanted.select("id").distinct(), "id").select(F.lit(0), "text")
             .mapInArrow(complete, "node long, n long, grams binary").checkpoint())
+    links = _links_within(sets.join(small, "node"), ["mark", "i", "j"], percent).checkpoint()
+    if not large.isEmpty():
+        links = links.unionByName(_links_in_large_areas(sets, meeting.join(large, "node", "left_semi"), percent, block))
 
-    # large groups are dealt out, each part with the leader
-    parts = around.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("parts"))
-    places = around.join(parts, "leader").withColumn("part", F.explode(
-        F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))).select("node", "leader", "part")
-    links = _links_within(sets.join(places, "node"), ["leader", "part"], percent).checkpoint()
-
-    # then signatures whose sets are not all connected by now; equal groups are compared once
-    labelled = (meeting.select("mark", "node").join(connected_components(links), "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    undecided = (labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-                 .where("low != high").groupBy("members", "who").agg(F.min("mark").alias("mark"))
-                 .select("mark", F.expr(f"int(ceil(members / {block}))").alias("blocks")))
-    # a large group is dealt out in blocks that meet in pairs
-    placed = meeting.select("mark", "node").join(undecided, "mark").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = placed.select("mark", "node", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("pair"))
-    late = _links_within(sets.join(paired.select("mark", "node", "pair.i", "pair.j"), "node"), ["mark", "i", "j"], percent)
-
-    component = connected_components(links.unionByName(late))
+    component = connected_components(links)
     named = (rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(component, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
