@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from driftwatch.functions.keys import sha256_key
 from driftwatch.functions.minutes import minutes_between, seconds_between
 from driftwatch.operators.sequences import ordered_sequences
-from driftwatch.schemas import (
-    METRIC_COLUMNS, RAW_UPDATE_ORDER, SEQUENCE_KEY, STOP_ATTRS, UPDATE_ORDER,
-)
+from driftwatch.operators.summaries import combine_days, day_summaries
+from driftwatch.schemas import METRIC_COLUMNS, SEQUENCE_KEY, UPDATE_ORDER
 
 
 def run_time(computed_at: dt.datetime | None) -> Column:
@@ -22,59 +21,51 @@ def run_time(computed_at: dt.datetime | None) -> Column:
     return F.lit(computed_at).cast("timestamp")
 
 
-def drift_metrics(updates: DataFrame, min_updates: int = 2,
+def _minutes(seconds: str | Column) -> Column:
+    return (F.col(seconds) if isinstance(seconds, str) else seconds) / F.lit(60.0)
+
+
+def drift_metrics(eligible: DataFrame, min_updates: int = 2,
                   key_cols: list[str] | None = None,
                   computed_at: dt.datetime | None = None) -> DataFrame:
     """One row per prediction sequence observed at least ``min_updates`` times.
 
-    ``updates`` is the output of ``eta_updates``. Range drift is the latest
+    ``eligible`` has the staged rows of the sequences. Range drift is the latest
     minus the earliest estimate; net drift the last minus the first; total
     movement the sum of absolute changes; volatility the sample standard
-    deviation of the schedule offset. Means of minute columns are sums of whole
-    seconds divided once, so they do not depend on row order. Stop attributes
-    are per-column maxima; ``is_station`` is true when any row says so.
-
-    The aggregate is combined map-side (every function here is partial), so a
-    very long sequence is reduced before the shuffle.
+    deviation of the schedule offset. Stop attributes are per-column maxima;
+    ``is_station`` is true when any row says so.
     """
     key_cols = key_cols or SEQUENCE_KEY
-    est, sched, obs = "estimated_departure", "scheduled_departure", "ingestion_timestamp"
-    offset_s = seconds_between(est, sched)
-    lead_s = seconds_between(est, obs)
-    attrs = [F.max(c).alias(c) for c in STOP_ATTRS]
-    agg = updates.groupBy(*key_cols).agg(
-        F.min("ingestion_date").alias("first_ingestion_date"),
-        F.max("ingestion_date").alias("last_ingestion_date"),
-        F.min(obs).alias("first_ingestion_timestamp"),
-        F.max(obs).alias("last_ingestion_timestamp"),
-        *attrs,
-        F.min("first_scheduled_departure").alias("scheduled_departure"),
-        F.min("first_estimated_departure").alias("first_estimated_departure"),
-        F.min("last_estimated_departure").alias("last_estimated_departure"),
-        F.min(est).alias("min_estimated_departure"),
-        F.max(est).alias("max_estimated_departure"),
-        F.sum(offset_s).alias("_offset_sum"),
-        F.min("estimate_offset_minutes").alias("min_estimate_offset_minutes"),
-        F.max("estimate_offset_minutes").alias("max_estimate_offset_minutes"),
-        F.count(F.lit(1)).alias("update_count"),
-        F.sum("monotonicity_violation").cast("long").alias("monotonicity_violation_count"),
-        F.max("forward_jump_minutes").alias("max_forward_jump_minutes"),
-        F.max("backward_jump_minutes").alias("max_backward_jump_minutes"),
-        F.sum(F.abs(seconds_between(est, "previous_estimated_departure"))).alias("_movement_sum"),
-        F.stddev_samp("estimate_offset_minutes").alias("prediction_volatility_minutes"),
-        F.sum(lead_s).alias("_lead_sum"),
-        F.min("time_to_departure_minutes").alias("min_time_to_departure_minutes"),
-        F.max("time_to_departure_minutes").alias("max_time_to_departure_minutes"),
-    ).where(F.col("update_count") >= min_updates)
-    n = F.col("update_count")
-    return agg.withColumns({
-        "metric_key": sha256_key("first_ingestion_date", "stop_id", "trip_id",
-                                 "route_id", "route_short_name"),
-        "avg_estimate_offset_minutes": F.col("_offset_sum") / n / F.lit(60.0),
-        "drift_minutes": seconds_between("max_estimated_departure", "min_estimated_departure") / F.lit(60.0),
-        "net_drift_minutes": seconds_between("last_estimated_departure", "first_estimated_departure") / F.lit(60.0),
-        "absolute_eta_movement_minutes": F.coalesce(F.col("_movement_sum"), F.lit(0)) / F.lit(60.0),
-        "avg_time_to_departure_minutes": F.col("_lead_sum") / n / F.lit(60.0),
+    return metrics_of_days(day_summaries(eligible, key_cols), min_updates, key_cols, computed_at)
+
+
+def metrics_of_days(summaries: DataFrame, min_updates: int = 2, key_cols: list[str] | None = None,
+                    computed_at: dt.datetime | None = None) -> DataFrame:
+    """``drift_metrics`` from day summaries.
+
+    Sums are of whole seconds, so means and deviations do not depend on row order."""
+    key_cols = key_cols or SEQUENCE_KEY
+    n = F.col("n")
+    squares = F.col("offset_squares") * n - F.col("offset_sum").cast("decimal(38,0)") * F.col("offset_sum")
+    return combine_days(summaries, key_cols).where(n >= min_updates).withColumns({
+        "first_ingestion_date": F.col("first_date"), "last_ingestion_date": F.col("last_date"),
+        "first_ingestion_timestamp": F.col("first_seen"), "last_ingestion_timestamp": F.col("last_seen"),
+        "metric_key": sha256_key("first_date", "stop_id", "trip_id", "route_id", "route_short_name"),
+        "scheduled_departure": F.col("first.scheduled_departure"),
+        "first_estimated_departure": F.col("first.estimated_departure"),
+        "last_estimated_departure": F.col("last_estimate"),
+        "min_estimated_departure": F.col("min_estimate"), "max_estimated_departure": F.col("max_estimate"),
+        "avg_estimate_offset_minutes": _minutes(F.col("offset_sum") / n),
+        "min_estimate_offset_minutes": _minutes("min_offset"), "max_estimate_offset_minutes": _minutes("max_offset"),
+        "drift_minutes": _minutes(seconds_between("max_estimate", "min_estimate")),
+        "net_drift_minutes": _minutes(seconds_between("last_estimate", "first.estimated_departure")),
+        "update_count": n, "monotonicity_violation_count": F.col("violations"),
+        "max_forward_jump_minutes": _minutes("forward"), "max_backward_jump_minutes": _minutes("backward"),
+        "absolute_eta_movement_minutes": _minutes("movement"),
+        "prediction_volatility_minutes": F.when(n > 1, _minutes(F.sqrt(squares.cast("double") / (n * (n - 1))))),
+        "avg_time_to_departure_minutes": _minutes(F.col("lead_sum") / n),
+        "min_time_to_departure_minutes": _minutes("min_lead"), "max_time_to_departure_minutes": _minutes("max_lead"),
         "metric_computed_at": run_time(computed_at),
     }).select(*METRIC_COLUMNS)
 
@@ -84,54 +75,22 @@ def drift_metrics_basic(raw: DataFrame, min_snapshots: int = 2) -> DataFrame:
 
     Rows need stop, trip, schedule and estimate; sequences are keyed and
     ordered as in ``eta_updates``. Whole seconds throughout: a violation is an
-    estimate earlier than the previous one in whole seconds. Sorted by drift,
-    then update count, both descending.
+    estimate earlier than the previous one in whole seconds.
     """
-    est, sched = "estimatedDeparture", "scheduledDeparture"
-    rows = raw.where(
-        F.col("stop_id").isNotNull() & F.col("trip_id").isNotNull()
-        & F.col(sched).isNotNull() & F.col(est).isNotNull()
-    ).select("run_id", "ingestion_timestamp", "stop_id", "stop_name", "trip_id",
-             "route_id", "route_short_name", sched, est)
-    seq = ordered_sequences(rows, SEQUENCE_KEY, RAW_UPDATE_ORDER,
-                            lags={"_prev": est},
-                            firsts={"_first_sched": sched, "_first_eta": est},
-                            lasts={"_last_eta": est})
-    step_s = seconds_between(est, "_prev")
-    seq = seq.withColumns({
-        "_violation": F.when(step_s < 0, F.lit(1)).otherwise(F.lit(0)),
-        "_fwd": F.when(step_s > 0, step_s / F.lit(60.0)).otherwise(F.lit(0.0)),
-        "_back": F.when(step_s < 0, -step_s / F.lit(60.0)).otherwise(F.lit(0.0)),
-    })
-    lead_s = seconds_between(est, "ingestion_timestamp")
-    agg = seq.groupBy(*SEQUENCE_KEY).agg(
-        F.min("ingestion_timestamp").alias("first_seen"),
-        F.max("ingestion_timestamp").alias("last_seen"),
-        F.max("stop_name").alias("stop_name"),
-        F.min("_first_sched").alias("scheduledDeparture"),
-        F.min("_first_eta").alias("first_eta"),
-        F.min("_last_eta").alias("last_eta"),
-        F.min(est).alias("min_eta"),
-        F.max(est).alias("max_eta"),
-        F.count(F.lit(1)).alias("update_count"),
-        F.sum("_violation").cast("long").alias("monotonicity_violations"),
-        F.max("_fwd").alias("max_forward_jump_minutes"),
-        F.max("_back").alias("max_backward_jump_minutes"),
-        F.sum(lead_s).alias("_lead_sum"),
-        F.min(lead_s).alias("_lead_min"),
-        F.max(lead_s).alias("_lead_max"),
-    ).where(F.col("update_count") >= min_snapshots)
-    n = F.col("update_count")
-    return agg.select(
-        "first_seen", "last_seen", "stop_id", "stop_name", "trip_id", "route_id",
-        "route_short_name", "scheduledDeparture", "first_eta", "last_eta", "min_eta", "max_eta",
-        (seconds_between("max_eta", "min_eta") / F.lit(60.0)).alias("drift_minutes"),
-        "update_count", "monotonicity_violations",
-        "max_forward_jump_minutes", "max_backward_jump_minutes",
-        (F.col("_lead_sum") / n / F.lit(60.0)).alias("avg_time_to_departure_minutes"),
-        (F.col("_lead_min") / F.lit(60.0)).alias("min_time_to_departure_minutes"),
-        (F.col("_lead_max") / F.lit(60.0)).alias("max_time_to_departure_minutes"),
-    ).orderBy(F.col("drift_minutes").desc(), F.col("update_count").desc())
+    rows = raw.select("run_id", "ingestion_timestamp", "ingestion_date", "stop_id", "stop_name", "trip_id", "route_id",
+                      "route_short_name", F.col("scheduledDeparture").alias("scheduled_departure"),
+                      F.col("estimatedDeparture").alias("estimated_departure")).dropna(
+        subset=["stop_id", "trip_id", "scheduled_departure", "estimated_departure"])
+    days = day_summaries(rows, attrs=["stop_name"], whole_seconds=True)
+    return combine_days(days, attrs=["stop_name"], whole_seconds=True).where(F.col("n") >= min_snapshots).select(
+        "first_seen", "last_seen", "stop_id", "stop_name", "trip_id", "route_id", "route_short_name",
+        F.col("first.scheduled_departure").alias("scheduledDeparture"), F.col("first.estimated_departure").alias("first_eta"),
+        F.col("last_estimate").alias("last_eta"), F.col("min_estimate").alias("min_eta"), F.col("max_estimate").alias("max_eta"),
+        _minutes(seconds_between("max_estimate", "min_estimate")).alias("drift_minutes"),
+        F.col("n").alias("update_count"), F.col("violations").alias("monotonicity_violations"),
+        _minutes("forward").alias("max_forward_jump_minutes"), _minutes("backward").alias("max_backward_jump_minutes"),
+        _minutes(F.col("lead_sum") / F.col("n")).alias("avg_time_to_departure_minutes"),
+        _minutes("min_lead").alias("min_time_to_departure_minutes"), _minutes("max_lead").alias("max_time_to_departure_minutes"))
 
 
 SERVICE_DATE_KEY = ["ingestion_date", *SEQUENCE_KEY]

@@ -60,7 +60,7 @@ def drift_histogram(metrics: DataFrame, bins: int = 30) -> DataFrame:
     # The division may round across an edge; the edges as reported decide.
     start, end = F.col("lo") + (F.col("bin") - 1) * F.col("w"), F.col("lo") + F.col("bin") * F.col("w")
     settled = (F.when(F.col("drift_minutes") < start, F.col("bin") - 1)
-               .when(F.col("drift_minutes") >= end, F.col("bin") + 1).otherwise(F.col("bin")))
+               .when((F.col("drift_minutes") >= end) & (F.col("w") > 0), F.col("bin") + 1).otherwise(F.col("bin")))
     counts = (tagged.withColumn("bin", raw_bin)
               .withColumn("bin", F.greatest(F.lit(1), F.least(settled, F.lit(bins))))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("trip_count")))

@@ -79,7 +79,8 @@ def drift_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drift_metrics_basic_job(spark: SparkSession, root: str) -> DataFrame:
-    """Narrow drift metrics straight from raw rows, stored as its own table."""
+    """Narrow drift metrics straight from raw rows, stored as its own table; the
+    largest drift first, then the most updates."""
     basic = drift_ops.drift_metrics_basic(_raw(spark, root))
     stored = publish(basic, "drift_metrics_basic")
     return stored.orderBy(stored.drift_minutes.desc(), stored.update_count.desc())

@@ -12,8 +12,6 @@ from driftwatch.operators import quality
 from driftwatch.operators.drift import accuracy_by_lead_time, drift_metrics
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, remove_reingested_rows, stage_audit, stage_snapshots
-from driftwatch.plans.pipeline import METRIC_INPUT_COLUMNS
-from driftwatch.schemas import UPDATE_ORDER
 from driftwatch.session import use_utc
 from driftwatch.sources.tables import DEFAULT_DATABASE, load_table, publish, qualified, store
 
@@ -47,10 +45,7 @@ def refresh_marts(raw: DataFrame, audit: DataFrame, colors: DataFrame,
     out["stage_audit"] = publish(stage_audit(audit), "stage_audit", kind="view")
     eligible = eligible_snapshots(staged)
     updates = publish(eta_updates(eligible), "eta_updates", kind="view")
-    # The metrics read only the columns they use, ordered without tie-breakers
-    # (aggregates do not depend on how tied rows fall).
-    narrow = eta_updates(eligible.select(*METRIC_INPUT_COLUMNS), order_cols=UPDATE_ORDER)
-    metrics = publish(drift_metrics(narrow, computed_at=computed_at), "drift_metrics",
+    metrics = publish(drift_metrics(eligible, computed_at=computed_at), "drift_metrics",
                       database=database)
     out["eta_updates"], out["drift_metrics"] = updates, metrics
     builders = {

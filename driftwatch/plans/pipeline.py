@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from driftwatch.operators.drift import drift_metrics
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, stage_snapshots
-from driftwatch.schemas import SEQUENCE_KEY, STOP_ATTRS, UPDATE_ORDER
+from driftwatch.schemas import SEQUENCE_KEY, STOP_ATTRS
 from driftwatch.sources.tables import store
 
 
@@ -37,24 +37,16 @@ def updates_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
 # Staged columns the metrics need: key, order, times, minutes and stop attributes.
 METRIC_INPUT_COLUMNS = [
     "run_id", "ingestion_timestamp", "ingestion_date", *SEQUENCE_KEY, *STOP_ATTRS,
-    "scheduled_departure", "estimated_departure", "estimate_offset_minutes",
-    "time_to_departure_minutes",
+    "scheduled_departure", "estimated_departure",
 ]
 
 
 def metrics_from_raw(raw: DataFrame, key_cols: list[str] | None = None,
-                     computed_at: dt.datetime | None = None, min_updates: int = 2,
-                     stored: bool = True) -> DataFrame:
+                     computed_at: dt.datetime | None = None, min_updates: int = 2) -> DataFrame:
     """Raw snapshots to per-sequence drift metrics.
 
-    Staging carries only the columns the metrics use, and the sequences are ordered by
-    observation time, estimate, schedule and run id alone: the metrics are
-    aggregates that do not depend on how rows tied on those four fall.
+    Staging carries only the columns the metrics use, and the rows are read once.
     """
     key_cols = key_cols or SEQUENCE_KEY
     eligible = eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS + key_cols))
-    if stored:
-        eligible = store(eligible, "metric_inputs")
-    updates = eta_updates(eligible, key_cols=key_cols, order_cols=UPDATE_ORDER)
-    return drift_metrics(updates, min_updates=min_updates, key_cols=key_cols,
-                         computed_at=computed_at)
+    return drift_metrics(eligible, min_updates=min_updates, key_cols=key_cols, computed_at=computed_at)

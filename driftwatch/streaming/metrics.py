@@ -76,7 +76,7 @@ def current_metrics(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def metrics_schema(spark: SparkSession):
-    return metrics_from_raw(spark.createDataFrame([], RAW_SCHEMA), stored=False).schema
+    return metrics_from_raw(spark.createDataFrame([], RAW_SCHEMA)).schema
 
 
 def current_route_scores(spark: SparkSession, store_root: str, colors: DataFrame,

@@ -44,7 +44,7 @@ def test_updates_of_one_sequence(one_sequence):
 
 
 def test_metrics_of_one_sequence(one_sequence):
-    m = metrics_from_raw(one_sequence, stored=False).collect()
+    m = metrics_from_raw(one_sequence).collect()
     assert len(m) == 1
     m = m[0]
     assert m.drift_minutes == 4.0
@@ -76,7 +76,7 @@ def test_sequences_spanning_days_keep_their_order(spark):
                     dt.datetime(2026, 4, 15, 0, 21)]
     assert {u.first_estimated_departure for u in ups} == {dt.datetime(2026, 4, 14, 0, 20)}
     assert {u.last_estimated_departure for u in ups} == {dt.datetime(2026, 4, 15, 0, 19)}
-    m = metrics_from_raw(spark.createDataFrame(rows, RAW_SCHEMA), stored=False).first()
+    m = metrics_from_raw(spark.createDataFrame(rows, RAW_SCHEMA)).first()
     assert m.update_count == 4
     assert m.drift_minutes == pytest.approx((dt.datetime(2026, 4, 15, 0, 21)
                                              - dt.datetime(2026, 4, 14, 0, 20)).total_seconds() / 60)
@@ -87,14 +87,14 @@ def test_identical_rows_count_once_and_run_ids_twice(spark):
     again = raw_row("2026-04-13 12:00:00", "2026-04-13 12:31:00", run="run-2")
     later = raw_row("2026-04-13 12:02:00", "2026-04-13 12:33:00")
     df = spark.createDataFrame([base, base, again, later], RAW_SCHEMA)
-    m = metrics_from_raw(df, stored=False).first()
+    m = metrics_from_raw(df).first()
     assert m.update_count == 3
 
 
 def test_null_route_forms_its_own_sequence(spark):
     rows = [raw_row("2026-04-13 12:00:00", "2026-04-13 12:31:00", route=None, name=None),
             raw_row("2026-04-13 12:02:00", "2026-04-13 12:33:00", route=None, name=None)]
-    m = metrics_from_raw(spark.createDataFrame(rows, RAW_SCHEMA), stored=False).collect()
+    m = metrics_from_raw(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     assert len(m) == 1 and m[0].route_id is None and m[0].update_count == 2
 
 
@@ -137,8 +137,8 @@ def test_metrics_do_not_depend_on_partitioning(spark, small):
     raw = load_table(spark, small, "departure_snapshots")
     cols = ["metric_key", "drift_minutes", "net_drift_minutes", "update_count",
             "absolute_eta_movement_minutes"]
-    a = metrics_from_raw(raw, stored=False).select(*cols).orderBy("metric_key").collect()
-    b = metrics_from_raw(raw.repartition(7, F.rand(3)), stored=False).select(*cols) \
+    a = metrics_from_raw(raw).select(*cols).orderBy("metric_key").collect()
+    b = metrics_from_raw(raw.repartition(7, F.rand(3))).select(*cols) \
         .orderBy("metric_key").collect()
     assert a == b
 
@@ -163,6 +163,6 @@ def test_metrics_after_two_ingest_runs_equal_one_run(spark, small):
     cols = ["metric_key", "drift_minutes", "net_drift_minutes", "update_count",
             "absolute_eta_movement_minutes", "first_ingestion_date",
             F.round("prediction_volatility_minutes", 9)]  # sums depend on their order beyond that
-    a = metrics_from_raw(two_runs, stored=False).select(*cols).orderBy("metric_key").collect()
-    b = metrics_from_raw(one_run, stored=False).select(*cols).orderBy("metric_key").collect()
+    a = metrics_from_raw(two_runs).select(*cols).orderBy("metric_key").collect()
+    b = metrics_from_raw(one_run).select(*cols).orderBy("metric_key").collect()
     assert len(a) > 0 and a == b

@@ -165,3 +165,8 @@ def test_route_trust_cards(spark):
     found = {r.p90_drift_minutes: (r.display_trust_score, r.display_buffer_minutes, r.display_trust_label, r.display_color)
              for r in R.route_trust_cards(df).collect()}
     assert found == DISPLAY_CARDS
+
+
+def test_histogram_of_equal_drifts_fills_the_first_bin(spark):
+    rows = R.drift_histogram(spark.createDataFrame([(2.5,)] * 7, "drift_minutes double")).orderBy("bin").collect()
+    assert [r.trip_count for r in rows] == [7] + [0] * 29

@@ -54,6 +54,6 @@ def test_health_report_passes_and_warns(spark, small):
 
 def test_overview_fails_on_empty_metrics(spark, small):
     raw = load_table(spark, small, "departure_snapshots")
-    empty = metrics_from_raw(raw, stored=False).where(F.lit(False))
+    empty = metrics_from_raw(raw).where(F.lit(False))
     with pytest.raises(Exception):
         R.overview_kpis(raw, empty).collect()
