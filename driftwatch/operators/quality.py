@@ -225,3 +225,27 @@ def health_report(spark: SparkSession, names: Mapping[str, str], min_raw_rows: i
     if raise_on_fail and any(r[1] == "fail" for r in report):
         raise HealthCheckFailed(report)
     return spark.createDataFrame(report, HEALTH_SCHEMA)
+
+
+def compare_tables(name: str, incremental: DataFrame, batch: DataFrame) -> DataFrame:
+    """Row counts of two versions of a table, and how many rows of either side have no
+    equal partner on the other, repeats counted. Nulls are equal, floats are compared
+    to ten digits, and computed-at columns are left out."""
+
+    def side(df: DataFrame, own: int) -> DataFrame:
+        columns = [(F.format_string("%.9e", F.col(f.name) + 0.0) if f.dataType.typeName() in ("double", "float")
+                    else F.col(f.name)).alias(f.name)
+                   for f in sorted(batch.schema.fields, key=lambda f: f.name) if not f.name.endswith("computed_at")]
+        return df.select(*columns, F.lit(own).alias("_own"))
+
+    both = side(incremental, 1).unionByName(side(batch, 0))
+    grouped = both.groupBy(*[c for c in both.columns if c != "_own"]).agg(
+        F.sum("_own").alias("left"), F.sum(1 - F.col("_own")).alias("right"))
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    differing = total(F.abs(F.col("left") - F.col("right")))
+    return grouped.agg(total(F.col("left")).alias("incremental_rows"), total(F.col("right")).alias("batch_rows"),
+                       differing.alias("differing_rows")).select(
+        F.lit(name).alias("table_name"), "*", (F.col("differing_rows") == 0).alias("is_equal"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,15 @@ from pyspark.sql import functions as F
 from driftwatch.operators import marts as mart_ops
 from driftwatch.operators import quality
 from driftwatch.operators.drift import accuracy_by_lead_time, drift_metrics
+from driftwatch.operators.normalize import landed_json
+from driftwatch.operators.ordering import numbered
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, remove_reingested_rows, stage_audit, stage_snapshots
-from driftwatch.session import use_utc
+from driftwatch.plans.ingest import judge_and_store, overrides_from_config, raw_rows
+from driftwatch.schemas import AUDIT_SCHEMA
+from driftwatch.session import scratch_path, use_utc
 from driftwatch.sources.tables import DEFAULT_DATABASE, load_table, publish, qualified, store
+from driftwatch.streaming.metrics import add_snapshots, current_metrics, stored_snapshots
 
 MART_TABLES = ["drift_metrics", "daily_stop_summary", "daily_route_summary", "route_scores",
                "stop_scores", "route_stop_heatmap"]
@@ -48,15 +55,7 @@ def refresh_marts(raw: DataFrame, audit: DataFrame, colors: DataFrame,
     metrics = publish(drift_metrics(eligible, computed_at=computed_at), "drift_metrics",
                       database=database)
     out["eta_updates"], out["drift_metrics"] = updates, metrics
-    builders = {
-        "daily_stop_summary": lambda: mart_ops.daily_stop_summary(metrics),
-        "daily_route_summary": lambda: mart_ops.daily_route_summary(metrics, colors),
-        "route_scores": lambda: mart_ops.route_scores(metrics, colors, computed_at=computed_at),
-        "stop_scores": lambda: mart_ops.stop_scores(metrics, computed_at=computed_at),
-        "route_stop_heatmap": lambda: mart_ops.route_stop_heatmap(metrics, computed_at=computed_at),
-    }
-    for name, build in builders.items():
-        out[name] = publish(build(), name, database=database)
+    out |= build_marts(metrics, colors, database, computed_at)
     if run_checks:
         out["check_not_null"] = quality.check_not_null(
             {**out, "route_colors": colors}, quality.NOT_NULL_RULES | quality.BUILT_NOT_NULL_RULES)
@@ -66,6 +65,33 @@ def refresh_marts(raw: DataFrame, audit: DataFrame, colors: DataFrame,
     return out
 
 
+def build_marts(metrics: DataFrame, colors: DataFrame, database: str | None = DEFAULT_DATABASE,
+                computed_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Replace the five marts from stored metrics."""
+    built = {
+        "daily_stop_summary": mart_ops.daily_stop_summary(metrics),
+        "daily_route_summary": mart_ops.daily_route_summary(metrics, colors),
+        "route_scores": mart_ops.route_scores(metrics, colors, computed_at=computed_at),
+        "stop_scores": mart_ops.stop_scores(metrics, computed_at=computed_at),
+        "route_stop_heatmap": mart_ops.route_stop_heatmap(metrics, computed_at=computed_at),
+    }
+    return {name: publish(df, name, database=database) for name, df in built.items()}
+
+
+def refresh_marts_with(new_rows: DataFrame, colors: DataFrame, store_root: str, run_number: int,
+                       database: str | None = DEFAULT_DATABASE, computed_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Refresh the metrics and marts after an ingest run from that run's raw rows.
+
+    Only the days that the rows touch are read again from the store; the marts are
+    rebuilt from the current metrics. ``run_number`` must grow from run to run."""
+    spark = new_rows.sparkSession
+    use_utc(spark)
+    add_snapshots(new_rows, store_root, run_number)
+    metrics = publish(current_metrics(spark, store_root, computed_at), "drift_metrics", database=database)
+    return {"stage_snapshots": stage_snapshots(stored_snapshots(spark, store_root)), "drift_metrics": metrics,
+            **build_marts(metrics, colors, database, computed_at)}
+
+
 def catalog_names(database: str | None = DEFAULT_DATABASE) -> dict[str, str]:
     """Catalog names of the tables and views ``refresh_marts`` publishes."""
     names = {t: qualified(t, database) for t in MART_TABLES}
@@ -153,6 +179,28 @@ def recent_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.recent_audit(audit)
 
 
+def drift_metrics_incremental_equals_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the landed files in two runs, refresh the marts after each, and compare
+    every table with one built at once from all rows."""
+    use_utc(spark)
+    colors, config = load_table(spark, root, "route_colors"), load_table(spark, root, "poll_config")
+    landed = store(landed_json(load_table(spark, root, "landed_snapshots")), "landed")
+    places = numbered(landed.select("file_path"), F.col("file_path").asc())
+    half = F.col("position") <= F.ceil(F.lit(landed.count()) / 2)
+    place = scratch_path(spark, f"marts-{uuid.uuid4().hex}")
+    tag = uuid.uuid4().hex[:10]
+    runs = []
+    for number, (part, start) in enumerate([(half, dt.datetime(2026, 3, 18)), (~half, dt.datetime(2026, 3, 18, 0, 30))], 1):
+        files = landed.join(places.where(part).select("file_path"), "file_path", "left_semi")
+        judged = judge_and_store(files, start, overrides_from_config(config))
+        runs.append(store(raw_rows(judged, f"run-{tag}-{number}"), "run_rows"))
+        refreshed = refresh_marts_with(runs[-1], colors, place, number, database=f"runs_{tag}")
+    audit = spark.createDataFrame([], AUDIT_SCHEMA)
+    rebuilt = refresh_marts(runs[0].unionByName(runs[1]), audit, colors, database=f"batch_{tag}", run_checks=False)
+    compared = [quality.compare_tables(name, df, rebuilt[name]) for name, df in refreshed.items()]
+    return reduce(DataFrame.unionByName, compared)
+
+
 def publish_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``drift_metrics`` table and register ``stage_snapshots`` as a
     view, then read both back by name: one row per published name and kind."""

@@ -1,18 +1,15 @@
-"""Drift metrics kept current while raw snapshot rows stream in.
+"""Drift metrics kept current while raw snapshot rows arrive, as a stream or in runs.
 
-Windows over a stream cannot see rows that arrive later, and a late row
-changes its neighbours' deltas, so metrics are not updated incrementally.
-Instead each micro-batch:
+A late row changes its neighbours' deltas, so metrics cannot just be added up. But it
+only touches its own day of its sequence. So each batch:
 
-1. appends its rows to a raw store partitioned by a hash bucket of the
-   sequence key (and the batch id, so a replayed batch overwrites itself);
-2. finds the sequences it touched;
-3. recomputes those sequences from all of their stored rows (the semi join on
-   the bucket column lets Spark prune the store to the touched buckets);
-4. writes the new metric rows as a new version.
+1. appends its rows to a raw store partitioned by day (and batch, so a replayed batch
+   overwrites itself);
+2. reads back the days it touched, and of those only the sequences it touched;
+3. writes new summaries of these days and sequences.
 
-The current metrics keep the latest version of each sequence. Route scores
-are recomputed from the current metrics, whose size is one row per sequence.
+Combining the latest summary of each day gives the current metrics. Neither step reads
+the history of raw rows.
 """
 
 from __future__ import annotations
@@ -24,59 +21,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwatch.operators import marts as mart_ops
-from driftwatch.plans.pipeline import metrics_from_raw
-from driftwatch.schemas import METRIC_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SEQUENCE_KEY
+from driftwatch.operators.drift import metrics_of_days
+from driftwatch.operators.staging import eligible_snapshots, stage_snapshots
+from driftwatch.operators.summaries import SUMMARY_DAY, day_summaries
+from driftwatch.plans.pipeline import METRIC_INPUT_COLUMNS
+from driftwatch.schemas import RAW_COLUMNS, RAW_SCHEMA, SEQUENCE_KEY
 from driftwatch.session import use_utc
 from driftwatch.sources.files import _qualified
 
-SEQUENCE_BUCKETS = 256
-
 
 def _seq() -> F.Column:
-    return F.struct(*[F.col(c) for c in SEQUENCE_KEY])
+    return F.struct(*SEQUENCE_KEY)  # null keys are equal within a struct
+
+
+def _summaries_of(raw: DataFrame) -> DataFrame:
+    return day_summaries(eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS)))
+
 
+def add_snapshots(rows: DataFrame, store_root: str, batch_id: int) -> None:
+    """Add a batch of raw rows to the store and renew the day summaries they touch.
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in SEQUENCE_KEY]), F.lit(SEQUENCE_BUCKETS)).cast("int")
+    Adding the same batch again changes nothing. Batch ids must increase."""
+    spark = rows.sparkSession
+    path = f"{store_root}/raw/batch_id={batch_id}"
+    (rows.select(*RAW_COLUMNS).withColumn(SUMMARY_DAY, F.to_date("ingestion_timestamp"))
+     .write.mode("overwrite").partitionBy(SUMMARY_DAY).parquet(path))
+    if rows.isEmpty():
+        return
+    new = spark.read.parquet(path).select(SUMMARY_DAY, _seq().alias("_seq"))
+    days = [r[0] for r in new.select(SUMMARY_DAY).distinct().collect()]  # a few calendar days
+    stored = (spark.read.parquet(f"{store_root}/raw").where(F.col(SUMMARY_DAY).isin(days) & (F.col("batch_id") <= batch_id))
+              .withColumn("_seq", _seq()))
+    touched = stored.join(new.distinct(), [SUMMARY_DAY, "_seq"], "left_semi").select(*RAW_COLUMNS)
+    _summaries_of(touched).write.mode("overwrite").parquet(f"{store_root}/summaries/batch_id={batch_id}")
+
+
+def current_summaries(spark: SparkSession, store_root: str) -> DataFrame:
+    """The latest summary of every sequence and day."""
+    path = f"{store_root}/summaries"
+    if not _qualified(spark, path)[1]:
+        return _summaries_of(spark.createDataFrame([], RAW_SCHEMA))
+    versions = spark.read.parquet(path)
+    latest = versions.groupBy(_seq().alias("_seq"), SUMMARY_DAY).agg(
+        F.max_by(F.struct(*[c for c in versions.columns if c != "batch_id"]), "batch_id").alias("s"))
+    return latest.select("s.*")
+
+
+def stored_snapshots(spark: SparkSession, store_root: str) -> DataFrame:
+    """All raw rows of the store."""
+    return spark.read.parquet(f"{store_root}/raw").select(*RAW_COLUMNS)
 
 
 def stream_drift_metrics(spark: SparkSession, raw_path: str, checkpoint: str, store_root: str,
-                         available_now: bool = True,
-                         computed_at: dt.datetime | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Start a stream over Parquet raw snapshot files under ``raw_path`` that
-    keeps per-sequence drift metrics under ``store_root``."""
+    keeps the day summaries under ``store_root`` current."""
     use_utc(spark)
     stream = (spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", True)
               .option("pathGlobFilter", "*.parquet").parquet(raw_path))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RAW_COLUMNS).withColumn("seq_bucket", _bucket())
-        rows.write.mode("overwrite").partitionBy("seq_bucket").parquet(
-            f"{store_root}/raw/batch_id={batch_id}")
-        touched = rows.select("seq_bucket", _seq().alias("_seq")).distinct()
-        stored = spark.read.parquet(f"{store_root}/raw").withColumn("_seq", _seq())
-        affected = stored.join(touched, ["seq_bucket", "_seq"], "left_semi").select(*RAW_COLUMNS)
-        metrics = metrics_from_raw(affected, computed_at=computed_at)
-        metrics.write.mode("overwrite").parquet(f"{store_root}/metrics/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(lambda rows, batch_id: add_snapshots(rows, store_root, batch_id))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_metrics(spark: SparkSession, store_root: str) -> DataFrame:
-    """The latest metric row of every sequence written by ``stream_drift_metrics``."""
-    path = f"{store_root}/metrics"
-    if not _qualified(spark, path)[1]:
-        return spark.createDataFrame([], metrics_schema(spark))
-    versions = spark.read.parquet(path)
-    latest = versions.groupBy(_seq().alias("_seq")).agg(
-        F.max_by(F.struct(*METRIC_COLUMNS), F.col("batch_id")).alias("m"))
-    return latest.select("m.*")
-
-
-def metrics_schema(spark: SparkSession):
-    return metrics_from_raw(spark.createDataFrame([], RAW_SCHEMA)).schema
+def current_metrics(spark: SparkSession, store_root: str, computed_at: dt.datetime | None = None) -> DataFrame:
+    """Drift metrics of everything that has arrived in the store."""
+    return metrics_of_days(current_summaries(spark, store_root), computed_at=computed_at)
 
 
 def current_route_scores(spark: SparkSession, store_root: str, colors: DataFrame,

@@ -57,3 +57,11 @@ def test_overview_fails_on_empty_metrics(spark, small):
     empty = metrics_from_raw(raw).where(F.lit(False))
     with pytest.raises(Exception):
         R.overview_kpis(raw, empty).collect()
+
+
+def test_marts_refreshed_after_each_run_equal_those_built_at_once(spark, small):
+    from driftwatch.plans.marts import drift_metrics_incremental_equals_batch_job
+
+    rows = drift_metrics_incremental_equals_batch_job(spark, small).collect()
+    assert len(rows) == 7
+    assert all(r.is_equal and r.incremental_rows == r.batch_rows > 0 for r in rows)
