@@ -7,13 +7,13 @@ tell families apart, and others, fitted on one family's texts only, its members.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 1500
 DIMENSIONS = 2048
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _CODES = np.zeros(256, np.int32)
 _CODES[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1] = np.arange(1, 27)
 _CODES[0x80:] = np.arange(27, 155)

@@ -34,8 +34,13 @@ def leaf_budgets(leaves: DataFrame, weights: DataFrame, depth: int, budget: Colu
     shares = weights.groupBy("path").agg(F.max("weight").alias("weight"))
     parents = leaves.agg(budget.cast("double").alias("budget")).select(
         F.array().cast("array<string>").alias("parent"), "budget")
+    # text below an excluded branch is no capacity of those above it
+    excluded = F.lit(False)
+    for row in shares.where("weight <= 0").select("path").collect():  # as many as were stated
+        excluded |= F.slice("path", 1, max(len(row.path), 1)) == F.array(*map(F.lit, row.path))
+    room = leaves.withColumn("tokens", F.when(excluded, 0).otherwise(F.col("tokens")))
     for level in range(1, depth + 1):
-        nodes = leaves.groupBy(F.slice("path", 1, level).alias("path")).agg(
+        nodes = room.groupBy(F.slice("path", 1, level).alias("path")).agg(
             (F.sum("tokens") * max_epochs).cast("double").alias("capacity"))
         siblings = Window.partitionBy("parent")
         nodes = (nodes.join(shares, "path", "left")

@@ -20,7 +20,7 @@ def rows(rng, n, first=0):
 
 def test_held_out_accuracy_and_odd_texts(spark):
     rng = random.Random(1)
-    odd = [(5000, None, "en", "s", 1), (5001, "", "en", "s", 1), (5002, "12 + 3 = 15 !", "de", "s", 1),
+    odd = [(5000, None, "en", "s", 1), (5001, "", "en", "s", 1), (5002, "12 + 3 = 15 ! ½ ² Ⅷ", "de", "s", 1),
            (5003, rows(rng, 1)[0][1], None, "s", 1), (None, "das haus", "de", "s", 1)]
     model = language_id.fit_languages(spark.createDataFrame(rows(rng, 600) + odd, SCHEMA), rows_per_language=80)
     assert model.families.classes == ["fi", "germanic", "romance"]

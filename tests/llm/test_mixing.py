@@ -13,7 +13,8 @@ def share_out(leaves, weights, budget, path=()):
     children = sorted({p[:len(path) + 1] for p in leaves if p[:len(path)] == path and len(p) > len(path)})
     if not children:
         return {path: budget}
-    capacity = {c: sum(n for p, n in leaves.items() if p[:len(c)] == c) for c in children}
+    open_leaves = {p: n for p, n in leaves.items() if all(weights.get(p[:i], 1) > 0 for i in range(1, len(p) + 1))}
+    capacity = {c: sum(n for p, n in open_leaves.items() if p[:len(c)] == c) for c in children}
     listed = [weights[c] for c in children if c in weights]
     weight = {c: weights.get(c, sum(listed) / len(listed) if listed else 1) for c in children}
     got, active = dict.fromkeys(children, 0.0), {c for c in children if weight[c] > 0}
@@ -45,6 +46,14 @@ def test_budgets_equal_repeated_redistribution(spark, seed):
         assert all(abs(found[p] - want.get(p, 0)) <= 1 for p in leaves)
 
 
+def test_text_of_excluded_branches_is_no_capacity(spark):
+    leaves = {("a", "x"): 500, ("a", "y"): 10, ("b", "x"): 900}
+    frame = spark.createDataFrame([(list(p), n) for p, n in leaves.items()], "path array<string>, tokens long")
+    table = spark.createDataFrame([(["a", "x"], 0.0)], WEIGHTS_SCHEMA)
+    found = {tuple(r.path): r.target for r in leaf_budgets(frame, table, 2, F.lit(800)).collect()}
+    assert found == {("a", "x"): 0, ("a", "y"): 10, ("b", "x"): 790}
+
+
 def test_prefixes_and_epochs(spark):
     rows = [(i, " ".join("w" * (i % 7)), "big", "en", "t", 1) for i in range(600)]
     rows += [(1000 + i, "one two three", "small", None, "t", 1) for i in range(20)]
