@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.minutes import seconds_between
@@ -43,27 +43,22 @@ EXAMPLE_ORDER = RAW_UPDATE_ORDER + ["minutesTillDeparture", "isRealTime"]
 EXAMPLE_INPUTS = SEQUENCE_OF_EXAMPLE + EXAMPLE_ORDER
 
 
-def training_examples(raw: DataFrame, shift_minutes: float = 3.0) -> DataFrame:
-    """Label each non-final observation of a sequence by whether its estimate
-    is at least ``shift_minutes`` from the sequence's final estimate.
+def observations(raw: DataFrame) -> DataFrame:
+    """Every observation of a sequence with its place, features and final estimate.
 
     Sequences are raw rows (repeats kept) sharing stop, trip and route name
     (route id ignored), ordered by observation time, estimate, schedule and run
-    id. Windows run first; only then are sequences shorter than 3, last rows
-    and rows without minutes-till-departure dropped.
+    id. Windows run first; only then are rows without minutes-till-departure dropped.
     """
     rows = raw.select(*EXAMPLE_INPUTS).where(
         F.col("stop_id").isNotNull() & F.col("trip_id").isNotNull()
         & F.col("route_short_name").isNotNull() & F.col("scheduledDeparture").isNotNull()
         & F.col("estimatedDeparture").isNotNull())
     seq = ordered_sequences(rows, SEQUENCE_OF_EXAMPLE, EXAMPLE_ORDER,
-                            lasts={"_final": "estimatedDeparture"},
-                            position_col="snapshot_number", size_col="_n")
-    kept = seq.where((F.col("_n") >= 3) & (F.col("snapshot_number") < F.col("_n"))
-                     & F.col("minutesTillDeparture").isNotNull())
-    shift = F.abs(seconds_between("_final", "estimatedDeparture")) / F.lit(60.0)
-    return kept.select(
-        "stop_id", "trip_id", "route_short_name", "snapshot_number",
+                            lasts={"final_departure": "estimatedDeparture"},
+                            position_col="snapshot_number", size_col="sequence_size")
+    return seq.where(F.col("minutesTillDeparture").isNotNull()).select(
+        *EXAMPLE_KEY,
         (seconds_between("estimatedDeparture", "ingestion_timestamp") / F.lit(60.0))
         .alias("time_to_departure_minutes"),
         (seconds_between("estimatedDeparture", "scheduledDeparture") / F.lit(60.0))
@@ -73,8 +68,21 @@ def training_examples(raw: DataFrame, shift_minutes: float = 3.0) -> DataFrame:
         F.hour("ingestion_timestamp").cast("double").alias("hour_of_day"),
         F.dayofweek("ingestion_timestamp").cast("double").alias("day_of_week"),
         F.col("snapshot_number").cast("double").alias("snapshot_number_feature"),
-        F.when(shift >= shift_minutes, F.lit(1.0)).otherwise(F.lit(0.0)).alias(LABEL),
-    )
+        F.col("ingestion_timestamp").alias("observed_at"), F.col("estimatedDeparture").alias("estimated_departure"),
+        "final_departure", "sequence_size")
+
+
+def unfinished(observed: DataFrame) -> DataFrame:
+    """Observations of sequences of at least 3 that have a later one."""
+    return observed.where((F.col("sequence_size") >= 3) & (F.col("snapshot_number") < F.col("sequence_size")))
+
+
+def training_examples(raw: DataFrame, shift_minutes: float = 3.0) -> DataFrame:
+    """Label each unfinished observation by whether its estimate is at least
+    ``shift_minutes`` from the sequence's final estimate."""
+    shift = F.abs(seconds_between("final_departure", "estimated_departure")) / F.lit(60.0)
+    return unfinished(observations(raw)).select(
+        *EXAMPLE_KEY, *NUMERIC_FEATURES, F.when(shift >= shift_minutes, F.lit(1.0)).otherwise(F.lit(0.0)).alias(LABEL))
 
 
 def label_balance(examples: DataFrame, min_rows: int = 50) -> DataFrame:
@@ -186,6 +194,19 @@ class TrustModel:
         return list(self.pipeline.stages[-1].featureImportances.toArray())
 
 
+def save_model(model: TrustModel, path: str) -> None:
+    """Write the model with its feature encoding to a new folder that any session can read."""
+    model.pipeline.save(f"{path}/pipeline")
+    for field in dataclasses.fields(FeatureEncoding):
+        getattr(model.encoding, field.name).write.parquet(f"{path}/encoding/{field.name}")
+
+
+def load_model(spark: SparkSession, path: str) -> TrustModel:
+    """The model that ``save_model`` wrote."""
+    encoding = {f.name: spark.read.parquet(f"{path}/encoding/{f.name}") for f in dataclasses.fields(FeatureEncoding)}
+    return TrustModel(FeatureEncoding(**encoding), PipelineModel.load(f"{path}/pipeline"))
+
+
 def train_trust_model(train: DataFrame, max_iter: int = 200, max_depth: int = 4,
                       step_size: float = 0.1, subsampling_rate: float = 0.8,
                       seed: int = 42) -> TrustModel:
@@ -207,15 +228,23 @@ def train_trust_model(train: DataFrame, max_iter: int = 200, max_depth: int = 4,
     return TrustModel(encoding, pipeline)
 
 
-def score_snapshots(model: TrustModel, examples: DataFrame) -> DataFrame:
-    """Shift probability, predicted class (p >= 0.5) and a 0-100 trust score
-    (100 - 100p rounded half to even) for each example, with its label."""
+def trust_columns() -> list[F.Column]:
+    """The shift probability, the class (p >= 0.5) and a 0-100 trust score (100 - 100p
+    rounded half to even)."""
     p = F.col("shaky_eta_probability")
-    return model.predict(examples).select(
-        *EXAMPLE_KEY, p,
-        F.when(p >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
-        F.bround(F.lit(100.0) - p * 100, 0).cast("int").alias("eta_trust_score"),
-        F.col(LABEL).cast("int").alias("actual"))
+    return [p, F.when(p >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
+            F.bround(F.lit(100.0) - p * 100, 0).cast("int").alias("eta_trust_score")]
+
+
+def score_snapshots(model: TrustModel, examples: DataFrame) -> DataFrame:
+    """How likely each example is to shift, with its label."""
+    return model.predict(examples).select(*EXAMPLE_KEY, *trust_columns(), F.col(LABEL).cast("int").alias("actual"))
+
+
+def score_departures(model: TrustModel, raw: DataFrame) -> DataFrame:
+    """How likely the estimate of each newly landed row is to shift. Sequences are those
+    of the new rows alone; last and single sightings are scored too."""
+    return model.predict(observations(raw)).select(*EXAMPLE_KEY, "observed_at", "estimated_departure", *trust_columns())
 
 
 def evaluate_model(scored: DataFrame, probability: str = "shaky_eta_probability") -> DataFrame:

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators import marts as mart_ops
 from driftwatch.operators import quality
+from driftwatch.operators.disruptions import detect_disruptions
 from driftwatch.operators.drift import accuracy_by_lead_time, drift_metrics
 from driftwatch.operators.normalize import landed_json
 from driftwatch.operators.ordering import numbered
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, remove_reingested_rows, stage_audit, stage_snapshots
 from driftwatch.plans.ingest import judge_and_store, overrides_from_config, raw_rows
-from driftwatch.schemas import AUDIT_SCHEMA
+from driftwatch.schemas import AUDIT_SCHEMA, SEQUENCE_KEY, UPDATE_ORDER
 from driftwatch.session import scratch_path, use_utc
 from driftwatch.sources.tables import DEFAULT_DATABASE, load_table, publish, qualified, store
 from driftwatch.streaming.metrics import add_snapshots, current_metrics, stored_snapshots
 
+DISRUPTION_INPUTS = ["ingestion_date", *SEQUENCE_KEY, *UPDATE_ORDER]
 MART_TABLES = ["drift_metrics", "daily_stop_summary", "daily_route_summary", "route_scores",
                "stop_scores", "route_stop_heatmap"]
 
@@ -155,6 +157,12 @@ def eta_accuracy_by_lead_time_job(spark: SparkSession, root: str) -> DataFrame:
     return accuracy_by_lead_time(eligible_from_raw(_tables(spark, root)[0]))
 
 
+def detect_route_disruptions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each route's hours, and whether its estimates slipped unusually far in them."""
+    staged = stage_snapshots(_tables(spark, root)[0], DISRUPTION_INPUTS)
+    return detect_disruptions(eligible_snapshots(staged))
+
+
 def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
     from driftwatch.plans.pipeline import metrics_from_raw
     raw, _, _ = _tables(spark, root)

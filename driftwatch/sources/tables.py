@@ -33,7 +33,7 @@ def table_location(spark: SparkSession, table: str) -> str:
     return spark.catalog.getDatabase(db).locationUri.rstrip("/") + "/" + short
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +44,7 @@ def _register_existing(spark: SparkSession, table: str, fmt: str) -> bool:
     """Register table files left at the table's location (a catalog that does
     not outlive the session forgets them). Returns whether there were any."""
     location = table_location(spark, table)
-    if not _path_exists(spark, location):
+    if not path_exists(spark, location):
         return False
     try:
         schema = spark.read.format(fmt).load(location).schema
