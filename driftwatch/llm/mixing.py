@@ -29,7 +29,7 @@ def leaf_budgets(leaves: DataFrame, weights: DataFrame, depth: int, budget: Colu
 
     ``weights`` gives ``path`` prefixes a weight relative to their siblings. One
     that is not listed gets its listed siblings' mean, or 1. A weight of 0 or less
-    excludes the branch. ``budget`` is an aggregate over ``leaves``.
+    excludes the branch and does not enter that mean. ``budget`` is an aggregate over ``leaves``.
     """
     shares = weights.groupBy("path").agg(F.max("weight").alias("weight"))
     parents = leaves.agg(budget.cast("double").alias("budget")).select(
@@ -46,7 +46,7 @@ def leaf_budgets(leaves: DataFrame, weights: DataFrame, depth: int, budget: Colu
         nodes = (nodes.join(shares, "path", "left")
                  .withColumn("parent", F.slice("path", 1, level - 1)).join(parents, "parent")
                  .withColumn("weight", F.greatest(F.lit(0.0), F.coalesce(
-                     "weight", F.avg("weight").over(siblings), F.lit(1.0)))))
+                     "weight", F.avg(F.when(F.col("weight") > 0, F.col("weight"))).over(siblings), F.lit(1.0)))))
         # those that run out first have the least text for their weight
         open_nodes = nodes.where("weight > 0").withColumn("ratio", F.col("capacity") / F.col("weight"))
         earlier = siblings.orderBy("ratio", "path").rowsBetween(Window.unboundedPreceding, -1)

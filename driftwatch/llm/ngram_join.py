@@ -25,7 +25,8 @@ from driftwatch.llm.components import connected_components
 from driftwatch.llm.words import LOWER, RangeHash, mix, pieces, shingles, split_words
 from driftwatch.session import checkpoint_dir
 
-BLOCK = 2000
+BLOCK = 500
+AREA_BLOCKS = 16
 PARTS_FROM = 85
 
 
@@ -223,6 +224,16 @@ def _links_within(members: DataFrame, keys: list[str], percent: int) -> DataFram
     return members.select(*keys, "node", "n", "grams").groupBy(*keys).applyInArrow(join, "a long, b long")
 
 
+def _in_pairs(groups: DataFrame, block: int) -> DataFrame:
+    """Deal out the sets (``node``) of each group (``mark``, with its ``members``) in blocks,
+    of which any two meet in one place."""
+    dealt = groups.withColumn("blocks", F.expr(f"int(ceil(members / {block}))")).withColumn(
+        "own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    return dealt.select("mark", "node", "own", F.explode(others).alias("other")).select(
+        "mark", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def _links_in_large_areas(sets: DataFrame, meeting: DataFrame, percent: int, block: int) -> DataFrame:
     """Links between sets of which too many are connected for one group.
 
@@ -242,13 +253,9 @@ def _links_in_large_areas(sets: DataFrame, meeting: DataFrame, percent: int, blo
                 .withColumn("component", F.coalesce("component", "node")))
     undecided = (labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                               F.count("*").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-                 .where("low != high").groupBy("members", "who").agg(F.min("mark").alias("mark"))  # equal groups once
-                 .select("mark", F.expr(f"int(ceil(members / {block}))").alias("blocks")))
-    placed = meeting.select("mark", "node").join(undecided, "mark").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = placed.select("mark", "node", F.explode(F.transform(  # blocks meet in pairs
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("pair"))
-    late = _links_within(sets.join(paired.select("mark", "node", "pair.i", "pair.j"), "node"), ["mark", "i", "j"], percent)
+                 .where("low != high").groupBy("members", "who").agg(F.min("mark").alias("mark")).select("mark", "members"))  # equal groups once
+    places = _in_pairs(meeting.select("mark", "node").join(undecided, "mark"), block)
+    late = _links_within(sets.join(places, "node"), ["mark", "i", "j"], percent)
     return links.unionByName(late).checkpoint()
 
 
@@ -317,8 +324,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     areas = connected_components(meeting.select("node", "leader")).withColumnRenamed("component", "area")
     members = areas.groupBy("area").agg(F.count("*").alias("members"))
     areas = areas.join(members, "area").checkpoint()
-    small = areas.where(F.col("members") <= block).select("node", F.col("area").alias("mark"), F.lit(0).alias("i"), F.lit(0).alias("j"))
-    large = areas.where(F.col("members") > block).select("node")
+    small = _in_pairs(areas.where(F.col("members") <= block * AREA_BLOCKS).withColumnRenamed("area", "mark"), block)
+    large = areas.where(F.col("members") > block * AREA_BLOCKS).select("node")
 
     # complete sets of those texts only, from one text for each set
     wanted = rows.select("id", "node").join(areas.select("node"), "node").groupBy("node").agg(F.min("id").alias("id"))

@@ -15,7 +15,7 @@ def share_out(leaves, weights, budget, path=()):
         return {path: budget}
     open_leaves = {p: n for p, n in leaves.items() if all(weights.get(p[:i], 1) > 0 for i in range(1, len(p) + 1))}
     capacity = {c: sum(n for p, n in open_leaves.items() if p[:len(c)] == c) for c in children}
-    listed = [weights[c] for c in children if c in weights]
+    listed = [weights[c] for c in children if weights.get(c, 0) > 0]
     weight = {c: weights.get(c, sum(listed) / len(listed) if listed else 1) for c in children}
     got, active = dict.fromkeys(children, 0.0), {c for c in children if weight[c] > 0}
     while active:

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from driftwatch.llm import ngram_join
 from driftwatch.llm.ngram_join import similar_groups
 
 
@@ -33,8 +34,10 @@ def edited(rng, words, edits, vocabulary):
     return words
 
 
-@pytest.mark.parametrize(("words", "percent", "block", "seed"), [(3, 90, 2000, 1), (5, 80, 7, 2), (1, 60, 3, 3)])
-def test_groups_equal_comparing_all_pairs(spark, words, percent, block, seed):
+@pytest.mark.parametrize(("words", "percent", "block", "area_blocks", "seed"), [
+    (3, 90, 500, 16, 1), (5, 80, 7, 16, 2), (1, 60, 3, 1, 3), (3, 88, 2, 1, 4)])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, words, percent, block, area_blocks, seed):
+    monkeypatch.setattr(ngram_join, "AREA_BLOCKS", area_blocks)
     rng = random.Random(seed)
     vocabulary = [f"W{i}" for i in range(60)] + ["É", "ß"]
     rows = [(0, None), (1, ""), (2, " \t\n"), (3, "one"), (4, "ONE"), (5, "one two"), (6, "One  two\n")]
