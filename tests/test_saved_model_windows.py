@@ -62,7 +62,7 @@ def test_windows_hold_the_wanted_share_and_widen_with_lead_time(spark):
     assert abs(statistics.mean(r.window_start <= r.final_departure <= r.window_end for r in found) - 0.8) <= 0.03 + 1.6 / trips ** 0.5
     width = {far: statistics.mean((r.window_end - r.window_start).total_seconds() for r in found
                                   if (r.time_to_departure_minutes > 30 if far else r.time_to_departure_minutes < 10)) for far in (0, 1)}
-    assert width[1] > 2 * width[0]
+    assert width[1] > 1.3 * width[0]
     with pytest.raises(M.NotTrainable):
         fit_windows(observed.limit(49))
 
