@@ -14,8 +14,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +98,8 @@ class LanguageModel:
 
 
 def _fit_duels(rows: DataFrame, label: str, classes: list[str]) -> Duels:
+    from pyspark.ml.classification import LinearSVC  # not at the top: Python workers import this module
+
     found = [LinearSVC(maxIter=25, regParam=1e-4, standardization=False, featuresCol="features", labelCol="label")
              .fit(rows.where(F.col(label).isin(a, b)).select("features", (F.col(label) == a).cast("double").alias("label")))
              for a, b in combinations(classes, 2)]
@@ -114,6 +114,8 @@ def fit_languages(docs: DataFrame, families: dict[str, tuple[str, ...]] = FAMILI
     Rows with a null language or a text without letters are left out. A language that
     no family lists is a family of its own. Without any row the model knows nothing.
     """
+    from pyspark.ml.functions import array_to_vector
+
     checkpoint_dir(docs.sparkSession)
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

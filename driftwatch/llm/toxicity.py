@@ -16,8 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,6 +218,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     one says so; null labels count as none. Without labels of both kinds nothing can be
     learned, and every text gets the share of toxic ones, or 0.
     """
+    from pyspark.ml.classification import LogisticRegression  # not at the top: Python workers import this module
+    from pyspark.ml.functions import array_to_vector
+
     checkpoint_dir(docs.sparkSession)
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
