@@ -56,10 +56,15 @@ def ingest_files(files: DataFrame, poll_config: DataFrame, input_path: str,
                  run_ts: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Ingest landed files into the raw and audit tables (created when absent,
     missing nullable stop columns added) and return this run's rows of both.
-    Appends refuse any schema change."""
+    Appends refuse any schema change.
+
+    A run that failed can be repeated over the same files under its ``run_id``:
+    a table that already holds rows of the run is left as it is, since an append
+    is committed as a whole."""
     spark = files.sparkSession
     use_utc(spark)
     fresh_id, fresh_ts = new_run()
+    repeatable = run_id is not None
     run_id, run_ts = run_id or fresh_id, run_ts or fresh_ts
     overrides = overrides_from_config(poll_config)
     judged = judge_and_store(files, run_ts, overrides)
@@ -70,8 +75,11 @@ def ingest_files(files: DataFrame, poll_config: DataFrame, input_path: str,
     ensure_table(spark, audit_table, AUDIT_SCHEMA, add_columns=[])
     columns = spark.table(raw_table).columns
     # only the order may differ; append_table refuses any other difference
-    append_table(new_raw.select(*columns) if set(columns) == set(new_raw.columns) else new_raw, raw_table)
-    append_table(new_audit, audit_table)
+    new_raw = new_raw.select(*columns) if set(columns) == set(new_raw.columns) else new_raw
+    for rows, table in ((new_raw, raw_table), (new_audit, audit_table)):
+        # each data file holds one run, so its footer tells whether to read it
+        if not repeatable or spark.table(table).where(F.col("run_id") == run_id).isEmpty():
+            append_table(rows, table)
     return (spark.table(raw_table).where(F.col("run_id") == run_id),
             spark.table(audit_table).where(F.col("run_id") == run_id))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators import normalize as N
 from driftwatch.functions import variant
+from driftwatch.plans import ingest
 from driftwatch.plans.ingest import ingest_files, judge_and_store, raw_rows
 from driftwatch.schemas import RAW_SCHEMA
 from driftwatch.sources.files import read_snapshot_files
@@ -193,6 +194,27 @@ def test_a_table_that_lacks_a_column_is_refused(spark, files):
     assert spark.table("narrow.raw_departure_snapshots").count() == 0
 
 
+def test_a_repeated_run_completes_both_tables(spark, files, monkeypatch):
+    config = spark.createDataFrame([(1, None, None)], "config_id long, explicit_stop_ids string, stop_name_overrides string")
+    append, written = ingest.append_table, []
+
+    def fail_after_first(rows, table):
+        if written:
+            raise OSError("lost")
+        written.append(table)
+        return append(rows, table)
+
+    wanted = [t.count() for t in ingest_files(files, config, "landing", database="whole")]
+    assert min(wanted) > 0
+    monkeypatch.setattr(ingest, "append_table", fail_after_first)
+    with pytest.raises(OSError):
+        ingest_files(files, config, "landing", database="repeated", run_id="r1")
+    monkeypatch.undo()
+    for run in ("r1", "r1", "r2"):
+        assert [t.count() for t in ingest_files(files, config, "landing", database="repeated", run_id=run)] == wanted
+    assert [spark.table(f"repeated.{t}").count() for t in (ingest.RAW_TABLE, ingest.AUDIT_TABLE)] == [2 * n for n in wanted]
+
+
 def test_override_parsing():
     assert N.parse_stop_name_overrides(" A = Alpha ,B=Beta=2,=x,C=") == {"A": "Alpha", "B": "Beta=2"}
     assert N.parse_stop_name_overrides(None) == {}
