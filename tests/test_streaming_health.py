@@ -43,13 +43,19 @@ def test_health_report_fails_without_tables(spark):
 def test_health_report_passes_and_warns(spark, small):
     from driftwatch.plans.marts import catalog_names, refresh_marts
     raw = load_table(spark, small, "departure_snapshots")
-    empty_metrics_raw = raw.where(F.lit(False))
     refresh_marts(raw, load_table(spark, small, "ingestion_audit"),
                   load_table(spark, small, "route_colors"), run_checks=False)
     report = {r.check_name: r.status for r in Q.health_report(spark, catalog_names()).collect()}
     assert report["raw_rows"] == "pass" and report["metric_rows"] == "pass"
-    assert len(report) == 9 + 5 + 2 + 3
-    assert empty_metrics_raw.count() == 0
+    assert len(report) == 9 + 5 + 2 + 3 and set(report.values()) == {"pass"}
+
+    names = catalog_names()
+    for table in ("drift_metrics", "route_scores"):
+        spark.table(names[table]).where(F.lit(False)).createOrReplaceTempView(f"empty_{table}")
+        names = names | {table: f"empty_{table}"}
+    found = [(r.check_name, r.status, r.observed_value) for r in Q.health_report(spark, names).collect()]
+    assert found[:3] == [("dashboard_rows:route_scores", "warn", "0"), ("metric_rows", "warn", "0"), ("metrics_with_drift", "warn", "0")]
+    assert {status for _, status, _ in found[3:]} == {"pass"}
 
 
 def test_overview_fails_on_empty_metrics(spark, small):
