@@ -168,7 +168,23 @@ def test_one_odd_file_costs_only_itself(spark, scratch):
     ingest_incremental(spark, folder, os.path.join(scratch, "odd-checkpoint"), streamed).awaitTermination()
     raw, audit = read_ingested(spark, streamed)
     assert raw.count() == 3 and audit.where("status = 'success'").count() == 3
-    assert audit.count() == len(contents) - 1  # the file stream does not deliver empty files
+    assert audit.count() == len(contents)
+
+
+def test_stream_audits_empty_files_once(spark, scratch):
+    # File contents and names are made up.
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")  # lists repeat earlier ones soon
+    folder, out = os.path.join(scratch, "late landing+%"), os.path.join(scratch, "late-out")
+    os.makedirs(folder)
+    for number, content in enumerate(["", envelope([departure()]), "", ""]):
+        with open(os.path.join(folder, f"{number} %20.json"), "w") as file:
+            file.write(content)
+        ingest_incremental(spark, folder, os.path.join(scratch, "late-checkpoint"), out).awaitTermination()
+    spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    raw, audit = read_ingested(spark, out)
+    assert raw.count() == 1
+    assert sorted(r.status for r in audit.collect()) == ["failed"] * 3 + ["success"]
+    assert audit.select("run_id").distinct().count() == 4
 
 
 def test_typing_rules(spark):
