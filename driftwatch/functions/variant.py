@@ -4,6 +4,10 @@ Landed feed files have several spellings for one field and several places for
 the departures list, and ``result``/``Result`` may both occur, so a fixed
 ``from_json`` schema does not fit. Variant paths are case-sensitive and typed
 at read time, which lets one expression try each spelling in turn.
+
+A variant holds a number's value, not its spelling: ``3.50`` would come back as
+``3.5``. So ``parse`` keeps numbers with a fraction or exponent as marked text, and
+the functions here treat such text as the number it spells.
 """
 
 from __future__ import annotations
@@ -26,6 +30,30 @@ FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 TRUE_FLAG_TEXTS = ["true", "t", "1", "yes", "y"]
 
 
+# Starts a number kept as text. Unicode reserves this code point for internal use.
+NUMBER_MARK = "\ufdd0"
+
+# From the end of the last match: strings, plain integers and all else up to a number
+# that a variant would spell in another way, then that number.
+RESPELLED_NUMBER = (r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,38}+(?![0-9.eE]))*+)'
+                    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE])")
+
+
+def parse(json_text: Column) -> Column:
+    """JSON text as a variant that remembers how numbers are spelled; null when it
+    is not JSON."""
+    return F.try_parse_json(F.regexp_replace(json_text, RESPELLED_NUMBER, f'$1"{NUMBER_MARK}$2"'))
+
+
+def _unmarked(t: Column) -> Column:
+    return F.regexp_replace(t, f'"?{NUMBER_MARK}([-+.0-9eE]+)"?', "$1")
+
+
+def json(v: Column) -> Column:
+    """A variant as JSON text, numbers spelled as they were."""
+    return _unmarked(F.to_json(v))
+
+
 def get(v: Column, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``), SQL null when missing."""
     return F.try_variant_get(v, path, "variant")
@@ -34,13 +62,19 @@ def get(v: Column, path: str) -> Column:
 def text(v: Column) -> Column:
     """A variant as text: strings as they are, numbers and booleans in their
     JSON spelling, objects and arrays as JSON."""
-    return F.try_variant_get(v, "$", "string")
+    t = F.try_variant_get(v, "$", "string")
+    return F.when(F.contains(t, F.lit(NUMBER_MARK)), _unmarked(t)).otherwise(t)
 
 
 def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def is_marked(v: Column) -> Column:
+    """Whether a text stands for a number."""
+    return F.coalesce(F.try_variant_get(v, "$", "string").startswith(NUMBER_MARK), F.lit(False))
+
+
 def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
@@ -58,11 +92,11 @@ def truthy(v: Column) -> Column:
     t = text(v)
     return F.coalesce(
         v.isNotNull() & ~is_json_null(v) & (
-            F.when(k == "STRING", t != F.lit(""))
+            F.when(k == "STRING", F.when(is_marked(v), _number(v, "double") != 0).otherwise(t != F.lit("")))
             .when(k.startswith("ARRAY"), F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
             .when(k.startswith("OBJECT"), k != F.lit("OBJECT<>"))
             .when(k == "BOOLEAN", t == F.lit("true"))
-            .when(k.rlike(NUMERIC_KINDS), F.try_variant_get(v, "$", "double") != 0)
+            .when(k.rlike(NUMERIC_KINDS), _number(v, "double") != 0)
             .otherwise(F.lit(True))),
         F.lit(False))
 
@@ -96,7 +130,8 @@ def is_object(v: Column) -> Column:
 def _number(v: Column, kind_name: str) -> Column:
     """A JSON number, or true and false as 1 and 0."""
     return F.coalesce(F.try_variant_get(v, "$", kind_name),
-                      F.try_variant_get(v, "$", "boolean").cast("int").cast(kind_name))
+                      F.try_variant_get(v, "$", "boolean").cast("int").cast(kind_name),
+                      text(v).try_cast(kind_name))
 
 
 def parse_time(v: Column) -> tuple[Column, Column]:
@@ -112,7 +147,7 @@ def parse_time(v: Column) -> tuple[Column, Column]:
     from_text = F.when(t.rlike(ISO_DATETIME), t.try_cast("timestamp"))
     is_present = F.coalesce(t != F.lit(""), F.lit(False))
     value = (F.when(~is_present, F.lit(None).cast("timestamp"))
-             .when(k.rlike(NUMERIC_KINDS) | (k == "BOOLEAN"), from_number)
+             .when(is_marked(v) | k.rlike(NUMERIC_KINDS) | (k == "BOOLEAN"), from_number)
              .when(k == "STRING", from_text))
     return value, is_present & value.isNull()
 
@@ -123,7 +158,7 @@ def parse_number(v: Column) -> tuple[Column, Column]:
     k = kind(v)
     t = F.trim(text(v))
     value = (F.when(~present(v), F.lit(None).cast("double"))
-             .when(k.rlike(NUMERIC_KINDS) | (k == "BOOLEAN"), _number(v, "double"))
+             .when(is_marked(v) | k.rlike(NUMERIC_KINDS) | (k == "BOOLEAN"), _number(v, "double"))
              .when((k == "STRING") & t.rlike(DECIMAL_TEXT), t.try_cast("double")))
     return value, present(v) & value.isNull()
 

@@ -77,13 +77,14 @@ BOARDING_POINT_TYPE = ("array<struct<id:string,name:string,sub_name:string,stop_
                        "url:string,is_accessible:boolean,latitude:double,longitude:double>>")
 
 
-def normalize_stop_metadata(payloads: DataFrame) -> DataFrame:
+def normalize_stop_metadata(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Stop-detail responses reshaped into group attributes and an array of
-    boarding points; payloads whose result is not an object give no row."""
+    boarding points; payloads whose result is not an object give no row. Columns
+    of the payloads to ``keep`` follow their id."""
     v = F.try_parse_json(F.col("body"))
     a, b = V.get(v, "$.result"), V.get(v, "$.Result")
     res = F.when(V.truthy(a), a).otherwise(b)
-    df = payloads.select("payload_id", res.alias("r")).where(V.is_object(F.col("r")))
+    df = payloads.select("payload_id", *(keep or []), res.alias("r")).where(V.is_object(F.col("r")))
 
     def s(path: str, typ: str = "string", col: F.Column = F.col("r")) -> F.Column:
         return F.try_variant_get(col, path, typ)
@@ -99,7 +100,7 @@ def normalize_stop_metadata(payloads: DataFrame) -> DataFrame:
             s("$.location.latitude", "double", p).alias("latitude"),
             s("$.location.longitude", "double", p).alias("longitude")))
     return df.select(
-        "payload_id",
+        "payload_id", *(keep or []),
         s("$.id").alias("stop_group_id"), s("$.name").alias("stop_group_name"),
         s("$.stopCode").alias("stop_code"), s("$.url").alias("url"), s("$.city").alias("city"),
         s("$.isStation", "boolean").alias("is_station"),

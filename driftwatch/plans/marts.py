@@ -17,6 +17,7 @@ from driftwatch.operators.normalize import landed_json
 from driftwatch.operators.ordering import numbered
 from driftwatch.operators.sequences import eta_updates
 from driftwatch.operators.staging import eligible_snapshots, remove_reingested_rows, stage_audit, stage_snapshots
+from driftwatch.operators.stop_backfill import backfill_stop_columns
 from driftwatch.plans.ingest import judge_and_store, overrides_from_config, raw_rows
 from driftwatch.schemas import AUDIT_SCHEMA, SEQUENCE_KEY, UPDATE_ORDER
 from driftwatch.session import scratch_path, use_utc
@@ -152,6 +153,12 @@ def remove_reingested_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(remove_reingested_rows(raw, audit), "raw_departure_snapshots")
 
 
+def backfill_stop_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw table with its rows' stop columns filled; return them."""
+    filled = backfill_stop_columns(_tables(spark, root)[0], load_table(spark, root, "stop_payloads"))
+    return publish(filled, "raw_departure_snapshots")
+
+
 def eta_accuracy_by_lead_time_job(spark: SparkSession, root: str) -> DataFrame:
     from driftwatch.plans.pipeline import eligible_from_raw
     return accuracy_by_lead_time(eligible_from_raw(_tables(spark, root)[0]))

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators import model as M
+from driftwatch.operators.board import trust_board
+from driftwatch.operators.marts import route_scores, route_stop_heatmap
 from driftwatch.operators.windows import fit_windows, predict_windows
 from driftwatch.plans.ingest import judge_and_store, new_run, overrides_from_config, raw_rows
+from driftwatch.plans.pipeline import metrics_from_raw
 from driftwatch.session import scratch_path, use_utc
 from driftwatch.sources.tables import load_table, path_exists, store
 
@@ -122,6 +125,14 @@ def score_new_departures_job(spark: SparkSession, root: str) -> DataFrame:
     return M.score_departures(saved_model(spark, root), landed_rows(spark, root, dt.datetime(2026, 3, 18)))
 
 
+def departure_trust_board_job(spark: SparkSession, root: str) -> DataFrame:
+    """Board of the landed departures, trusted as far as past ones of their route were."""
+    use_utc(spark)
+    metrics = store(metrics_from_raw(load_table(spark, root, "departure_snapshots")), "drift_metrics")
+    return trust_board(landed_rows(spark, root, dt.datetime(2026, 3, 18)), route_stop_heatmap(metrics),
+                       route_scores(metrics, load_table(spark, root, "route_colors")))
+
+
 def predict_departure_windows_job(spark: SparkSession, root: str) -> DataFrame:
     """Windows for the held-out sequences, learned from all others."""
     use_utc(spark)

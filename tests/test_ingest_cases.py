@@ -237,3 +237,28 @@ def test_override_parsing():
     with pytest.raises(N.InvalidOverride):
         N.parse_stop_name_overrides("A=Alpha,B")
     assert N.parse_stop_list(" A, B,,A ,C") == ["A", "B", "C"]
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up departure whose ids and times are numbers in unusual spellings.
+    text = ('{"stop_id": 7.0, "stop_metadata": {"id": 7.0, "boarding_points": [{"id": 3.50, "name": "say \\"1.0\\"", '
+            '"latitude": 40.10, "longitude": -8.8e1}]}, "api_response": {"departures": [{"stop_id": 3.50, "trip_id": -0, '
+            '"route_id": 1E+2, "headsign": "9.90", "mins": 0.0, "expected": 1776083400.50, '
+            '"scheduled": 1776083400, "is_monitored": 1.0, "route": {"id": [2.50, "2.50"]}}]}}')
+    files = spark.createDataFrame([("odd.json", text), ("bad.json", text.replace("40.10", "40.1.0"))],
+                                  "file_path string, body string")
+    row = N.resolve_field_aliases(files).collect()
+    assert len(row) == 1
+    row = row[0]
+    assert (row.stop_id, row.trip_id, row.route_id, row.route_short_name, row.minutes, row.estimated, row.scheduled) == \
+        ("3.50", "-0", "1E+2", "9.90", "0.0", "1776083400.50", "1776083400")
+    typed = N.coerce_departure_types(files).first()
+    assert typed.ok and typed.minutesTillDeparture == 0.0
+    assert typed.estimatedDeparture - typed.scheduledDeparture == dt.timedelta(seconds=0.5)
+    place = N.resolve_stop_context(files).first()
+    assert (place.boarding_point_id, place.stop_display_name, place.stop_latitude, place.stop_longitude, place.stop_group_id) \
+        == ("3.50", 'say "1.0"', 40.1, -88.0, "7.0")
+    raw = N.explode_departures(files).first().departure
+    assert json.loads(raw) == json.loads(text)["api_response"]["departures"][0] and '[2.50,"2.50"]' in raw
+    long = '{"api_response": {"departures": [{"trip_id": 5.0, "notes": [' + ",".join(['"a\\\\"'] * 200000) + "]}]}}"
+    assert N.resolve_field_aliases(spark.createDataFrame([("long.json", long)], files.schema)).first().trip_id == "5.0"
