@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators import marts as mart_ops
 from driftwatch.operators import quality
+from driftwatch.operators.calls import headway_regularity, poll_timeline, schedule_adherence, vanished_departures
 from driftwatch.operators.disruptions import detect_disruptions
 from driftwatch.operators.drift import accuracy_by_lead_time, drift_metrics
 from driftwatch.operators.normalize import landed_json
@@ -159,6 +160,18 @@ def backfill_stop_columns_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(filled, "raw_departure_snapshots")
 
 
+def schedule_adherence_job(spark: SparkSession, root: str) -> DataFrame:
+    return schedule_adherence(_tables(spark, root)[0])
+
+
+def find_vanished_departures_job(spark: SparkSession, root: str) -> DataFrame:
+    return vanished_departures(store(poll_timeline(_tables(spark, root)[0]), "poll_timeline"))
+
+
+def headway_regularity_job(spark: SparkSession, root: str) -> DataFrame:
+    return headway_regularity(_tables(spark, root)[0])
+
+
 def eta_accuracy_by_lead_time_job(spark: SparkSession, root: str) -> DataFrame:
     from driftwatch.plans.pipeline import eligible_from_raw
     return accuracy_by_lead_time(eligible_from_raw(_tables(spark, root)[0]))
