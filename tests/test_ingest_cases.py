@@ -201,6 +201,14 @@ def test_typing_rules(spark):
     assert {r["value"]: ("error" if r.bad_time else r.time, "error" if r.bad_minutes else r.minutes) for r in rows} == cases
 
 
+@pytest.mark.parametrize("step", [
+    N.explode_departures,
+])
+def test_a_step_parses_each_file_once(files, step):
+    plan = step(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(regexp_replace(") == 1
+
+
 def test_a_table_that_lacks_a_column_is_refused(spark, files):
     config = spark.createDataFrame([(1, None, None)], "config_id long, explicit_stop_ids string, stop_name_overrides string")
     spark.sql("CREATE DATABASE IF NOT EXISTS narrow")
