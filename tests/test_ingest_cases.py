@@ -205,6 +205,7 @@ def test_typing_rules(spark):
     N.explode_departures,
     N.coerce_departure_types,
     N.resolve_field_aliases,
+    N.resolve_stop_context,
 ])
 def test_a_step_parses_each_file_once(files, step):
     plan = step(files)._jdf.queryExecution().optimizedPlan().toString()
