@@ -34,8 +34,8 @@ def _seq() -> F.Column:
     return F.struct(*SEQUENCE_KEY)  # null keys are equal within a struct
 
 
-def _summaries_of(raw: DataFrame) -> DataFrame:
-    return day_summaries(eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS)))
+def _metric_inputs(raw: DataFrame) -> DataFrame:
+    return eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS))
 
 
 def add_snapshots(rows: DataFrame, store_root: str, batch_id: int) -> None:
@@ -50,17 +50,19 @@ def add_snapshots(rows: DataFrame, store_root: str, batch_id: int) -> None:
         return
     new = spark.read.parquet(path).select(SUMMARY_DAY, _seq().alias("_seq"))
     days = [r[0] for r in new.select(SUMMARY_DAY).distinct().collect()]  # a few calendar days
-    stored = (spark.read.parquet(f"{store_root}/raw").where(F.col(SUMMARY_DAY).isin(days) & (F.col("batch_id") <= batch_id))
-              .withColumn("_seq", _seq()))
-    touched = stored.join(new.distinct(), [SUMMARY_DAY, "_seq"], "left_semi").select(*RAW_COLUMNS)
-    _summaries_of(touched).write.mode("overwrite").parquet(f"{store_root}/summaries/batch_id={batch_id}")
+    stored = spark.read.parquet(f"{store_root}/raw").where(F.col(SUMMARY_DAY).isin(days) & (F.col("batch_id") <= batch_id))
+    # Staged rows are narrow. A semi join would be moved to before staging and shuffle the raw JSON.
+    touched = (_metric_inputs(stored.select(*RAW_COLUMNS))
+               .withColumns({SUMMARY_DAY: F.to_date("ingestion_timestamp"), "_seq": _seq()})
+               .join(new.distinct(), [SUMMARY_DAY, "_seq"]).drop(SUMMARY_DAY, "_seq"))
+    day_summaries(touched).write.mode("overwrite").parquet(f"{store_root}/summaries/batch_id={batch_id}")
 
 
 def current_summaries(spark: SparkSession, store_root: str) -> DataFrame:
     """The latest summary of every sequence and day."""
     path = f"{store_root}/summaries"
     if not _qualified(spark, path)[1]:
-        return _summaries_of(spark.createDataFrame([], RAW_SCHEMA))
+        return day_summaries(_metric_inputs(spark.createDataFrame([], RAW_SCHEMA)))
     versions = spark.read.parquet(path)
     latest = versions.groupBy(_seq().alias("_seq"), SUMMARY_DAY).agg(
         F.max_by(F.struct(*[c for c in versions.columns if c != "batch_id"]), "batch_id").alias("s"))
