@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.components import connected_components
+from driftwatch.llm.joins import split_by_keys
 from driftwatch.llm.words import LOWER, RangeHash, mix, pieces, shingles, split_words
 from driftwatch.session import checkpoint_dir
 
@@ -287,7 +288,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
             shown, least = [], []
             for node, grams in zip(nodes, sets, strict=True):  # of equal sets in a task, one shows its signatures
                 marks, enough = signatures(grams[:0] if node in seen else grams, percent)
-                shown.append(_signed(marks))
+                shown.append(_signed(marks >> np.uint64(16)))  # 48 bits tell them apart and take less room
                 least.append(enough)
                 seen.add(node)
             yield pa.RecordBatch.from_pydict({
@@ -306,11 +307,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     # signatures that different sets show, and the sets that share enough of them. Without
     # its commonest ones but for ``least`` - 1, a set still has one in common with similar sets
-    shown = rows.select("node", "n", "least", F.explode("shown").alias("mark"))
+    # (one shuffle by signature serves the counts and the join, if both read equal rows: hence the filter)
+    shown = rows.where("node is not null").select("node", F.explode("shown").alias("mark")).repartition("mark")
     shared = (shown.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
               .where("low != high").select("mark", "sets"))
     rare_first = F.sort_array(F.collect_set(F.struct("sets", "mark")))
-    marked = (shown.join(shared, "mark").groupBy("node", "n", "least").agg(rare_first.alias("marks")).where(F.size("marks") >= F.col("least"))
+    needs = rows.groupBy("node").agg(F.max("n").alias("n"), F.max("least").alias("least"))
+    marked = (shown.join(shared, "mark").groupBy("node").agg(rare_first.alias("marks")).join(needs, "node").where(F.size("marks") >= F.col("least"))
               .select("node", "n", F.explode(F.slice("marks", F.lit(1), (F.size("marks") - F.col("least") + 1).cast("int"))["mark"]).alias("mark")))
     if percent < PARTS_FROM:  # single n-grams tie many texts: keep those of unlike sizes apart
         size = F.floor(F.log("n") * (0.999999 / -math.log(percent / 100)))
@@ -329,7 +332,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     # complete sets of those texts only, from one text for each set
     wanted = rows.select("id", "node").join(areas.select("node"), "node").groupBy("node").agg(F.min("id").alias("id"))
-    sets = (source.join(wanted.select("id").distinct(), "id").select(F.lit(0), "text")
+    wanted = wanted.select("id").distinct().checkpoint()
+    sets = (split_by_keys(source, "id", wanted)[0].join(wanted, "id").select(F.lit(0), "text")
             .mapInArrow(complete, "node long, n long, grams binary").checkpoint())
     links = _links_within(sets.join(small, "node"), ["mark", "i", "j"], percent).checkpoint()
     if not large.isEmpty():
