@@ -63,14 +63,19 @@ def ordered_sequences(
 
     # Bucket summaries are partial aggregates: combined map-side, they shuffle
     # one row per bucket and partition instead of the rows themselves.
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
+    # One first and one last row serve all columns, and each carries its order columns along.
+    # Rows tied up to the last order column that is asked for do not differ in any of these.
+    asked = [*lags.values(), *firsts.values(), *lasts.values()]
+    reach = max(map(order_cols.index, asked), default=0) + 1 if set(asked) <= set(order_cols) else len(order_cols)
+    order_struct = F.struct(*[F.col(c) for c in order_cols[:reach]])
     per_bucket = [F.count(F.lit(1)).alias("_n")]
-    for i, src in enumerate(lags.values()):
-        per_bucket.append(F.max_by(F.col(src), order_struct).alias(f"_blag{i}"))
-    for i, src in enumerate(firsts.values()):
-        per_bucket.append(F.min_by(F.col(src), order_struct).alias(f"_bfirst{i}"))
-    for i, src in enumerate(lasts.values()):
-        per_bucket.append(F.max_by(F.col(src), order_struct).alias(f"_blast{i}"))
+    if firsts:
+        per_bucket.append(F.min_by(F.struct(*[F.col(src).alias(f"first{i}") for i, src in enumerate(firsts.values())]),
+                                   order_struct).alias("_low"))
+    ends = [F.col(src).alias(f"lag{i}") for i, src in enumerate(lags.values())]
+    ends += [F.col(src).alias(f"last{i}") for i, src in enumerate(lasts.values())]
+    if ends:
+        per_bucket.append(F.max_by(F.struct(*ends), order_struct).alias("_high"))
     buckets = work.groupBy("_seq", "_bucket").agg(*per_bucket)
 
     across = Window.partitionBy("_seq").orderBy("_bucket")
@@ -80,11 +85,11 @@ def ordered_sequences(
               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
               F.sum("_n").over(whole).alias("_size")]
     for i in range(len(lags)):
-        bounds.append(F.lag(f"_blag{i}").over(across).alias(f"_bprev{i}"))
+        bounds.append(F.lag(f"_high.lag{i}").over(across).alias(f"_bprev{i}"))
     for i in range(len(firsts)):
-        bounds.append(F.first(f"_bfirst{i}").over(whole).alias(f"_sfirst{i}"))
+        bounds.append(F.first(f"_low.first{i}").over(whole).alias(f"_sfirst{i}"))
     for i in range(len(lasts)):
-        bounds.append(F.last(f"_blast{i}").over(whole).alias(f"_slast{i}"))
+        bounds.append(F.last(f"_high.last{i}").over(whole).alias(f"_slast{i}"))
     bucket_bounds = buckets.select(*bounds)
 
     joined = work.join(bucket_bounds, ["_seq", "_bucket"], "inner")

@@ -1,13 +1,15 @@
 """Hand-computed drift and trust cases on rows built by the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from driftwatch.functions.trust import score_trust, score_trust_display
+from driftwatch.operators.staging import stage_snapshots
 from driftwatch.plans.pipeline import metrics_from_raw, updates_from_raw
-from driftwatch.schemas import RAW_SCHEMA
+from driftwatch.schemas import RAW_SCHEMA, STAGED_COLUMNS, UPDATE_EXTRA_COLUMNS
 
 
 def raw_row(observed, estimate, schedule="2026-04-13 12:30:00", stop="A:1", trip="T1",
@@ -166,3 +168,13 @@ def test_metrics_after_two_ingest_runs_equal_one_run(spark, small):
     a = metrics_from_raw(two_runs).select(*cols).orderBy("metric_key").collect()
     b = metrics_from_raw(one_run).select(*cols).orderBy("metric_key").collect()
     assert len(a) > 0 and a == b
+
+
+def test_updates_shuffle_no_derived_columns(one_sequence, capsys):
+    updates = updates_from_raw(one_sequence, stored=False)
+    updates.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search("snapshot_key|_minutes", columns) for columns in shuffled)
+    assert updates.columns == STAGED_COLUMNS + UPDATE_EXTRA_COLUMNS
+    staged = {r.snapshot_key for r in stage_snapshots(one_sequence).collect()}
+    assert {r.snapshot_key for r in updates.collect()} <= staged
