@@ -15,8 +15,9 @@ the history of raw rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,8 +35,21 @@ def _seq() -> F.Column:
     return F.struct(*SEQUENCE_KEY)  # null keys are equal within a struct
 
 
-def _metric_inputs(raw: DataFrame) -> DataFrame:
-    return eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS))
+def _metric_inputs(raw: DataFrame, first: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    return eligible_snapshots(stage_snapshots(raw, METRIC_INPUT_COLUMNS, first))
+
+
+def touched_summaries(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Summaries of the sequences' days that have a row of the batch, from the rows that
+    are stored for these days, with their day and batch."""
+    place = [*SEQUENCE_KEY, SUMMARY_DAY]
+
+    def touched(narrow: DataFrame) -> DataFrame:
+        # one shuffle serves this filter, the removal of copies and the summary
+        latest = F.max("batch_id").over(Window.partitionBy(*place))
+        return narrow.repartition(*place).withColumn("_latest", latest).where(F.col("_latest") == batch_id).drop("_latest", "batch_id")
+
+    return day_summaries(_metric_inputs(stored, touched))
 
 
 def add_snapshots(rows: DataFrame, store_root: str, batch_id: int) -> None:
@@ -48,14 +62,9 @@ def add_snapshots(rows: DataFrame, store_root: str, batch_id: int) -> None:
      .write.mode("overwrite").partitionBy(SUMMARY_DAY).parquet(path))
     if rows.isEmpty():
         return
-    new = spark.read.parquet(path).select(SUMMARY_DAY, _seq().alias("_seq"))
-    days = [r[0] for r in new.select(SUMMARY_DAY).distinct().collect()]  # a few calendar days
+    days = [r[0] for r in spark.read.parquet(path).select(SUMMARY_DAY).distinct().collect()]  # a few calendar days
     stored = spark.read.parquet(f"{store_root}/raw").where(F.col(SUMMARY_DAY).isin(days) & (F.col("batch_id") <= batch_id))
-    # Staged rows are narrow. A semi join would be moved to before staging and shuffle the raw JSON.
-    touched = (_metric_inputs(stored.select(*RAW_COLUMNS))
-               .withColumns({SUMMARY_DAY: F.to_date("ingestion_timestamp"), "_seq": _seq()})
-               .join(new.distinct(), [SUMMARY_DAY, "_seq"]).drop(SUMMARY_DAY, "_seq"))
-    day_summaries(touched).write.mode("overwrite").parquet(f"{store_root}/summaries/batch_id={batch_id}")
+    touched_summaries(stored, batch_id).write.mode("overwrite").parquet(f"{store_root}/summaries/batch_id={batch_id}")
 
 
 def current_summaries(spark: SparkSession, store_root: str) -> DataFrame:

@@ -71,3 +71,19 @@ def test_marts_refreshed_after_each_run_equal_those_built_at_once(spark, small):
     rows = drift_metrics_incremental_equals_batch_job(spark, small).collect()
     assert len(rows) == 7
     assert all(r.is_equal and r.incremental_rows == r.batch_rows > 0 for r in rows)
+
+
+def _shuffles(df):
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    return [line for line in text.splitlines() if "Exchange " in line]
+
+
+def test_a_batch_is_shuffled_once_and_renews_only_its_sequences(spark, small):
+    raw = load_table(spark, small, "departure_snapshots").where("scheduledDeparture is not null and estimatedDeparture is not null")
+    rows = raw.dropna(subset=["stop_id", "trip_id"]).dropDuplicates(["trip_id"]).orderBy("trip_id").limit(2).withColumn(
+        "observed_day", F.to_date("ingestion_timestamp")).localCheckpoint()
+    trip = rows.agg(F.max("trip_id")).first()[0]
+    stored = rows.withColumn("batch_id", F.lit(1)).unionByName(rows.where(F.col("trip_id") == trip).withColumn("batch_id", F.lit(2)))
+    renewed = SM.touched_summaries(stored, 2)
+    assert [(r.trip_id, r.n) for r in renewed.collect()] == [(trip, 1)]  # the copy counts once
+    assert len(_shuffles(SM.touched_summaries(stored, 2))) == 1
