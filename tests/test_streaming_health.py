@@ -87,3 +87,11 @@ def test_a_batch_is_shuffled_once_and_renews_only_its_sequences(spark, small):
     renewed = SM.touched_summaries(stored, 2)
     assert [(r.trip_id, r.n) for r in renewed.collect()] == [(trip, 1)]  # the copy counts once
     assert len(_shuffles(SM.touched_summaries(stored, 2))) == 1
+
+
+def test_tables_are_compared_without_shuffling_their_columns(spark):
+    left = spark.createDataFrame([(1, 0.1 + 0.2, None), (2, 1.0, "a"), (2, 1.0, "a")], "id long, x double, note string")
+    right = spark.createDataFrame([(1, 0.3, None), (2, 1.0, "a"), (2, 1.0, None)], "id long, x double, note string")
+    found = Q.compare_tables("t", left, right)
+    assert found.first().asDict() == {"table_name": "t", "incremental_rows": 3, "batch_rows": 3, "differing_rows": 2, "is_equal": False}
+    assert not any("note" in line for line in _shuffles(found))
