@@ -10,15 +10,12 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.minutes import seconds_between
+from driftwatch.operators.boosting import BoostedTrees, fit_boosted_trees
 from driftwatch.operators.sequences import ordered_sequences
 from driftwatch.schemas import RAW_UPDATE_ORDER
 from driftwatch.sources.tables import store
@@ -179,24 +176,21 @@ MODEL_INPUTS = [f"{f}_scaled" for f in NUMERIC_FEATURES] + ["route_code", "stop_
 
 @dataclasses.dataclass
 class TrustModel:
-    """Fitted encoding plus the gradient-boosted tree pipeline."""
+    """Fitted encoding plus the gradient-boosted trees."""
     encoding: FeatureEncoding
-    pipeline: PipelineModel
+    trees: BoostedTrees
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Adds ``shaky_eta_probability`` (probability of label 1)."""
-        encoded = self.encoding.transform(examples)
-        scored = self.pipeline.transform(encoded)
-        return scored.withColumn("shaky_eta_probability", vector_to_array("probability")[1]) \
-            .drop("features", "rawPrediction", "probability", "prediction")
+        return self.encoding.transform(examples).withColumn("shaky_eta_probability", self.trees.probability())
 
     def feature_importances(self) -> list[float]:
-        return list(self.pipeline.stages[-1].featureImportances.toArray())
+        return self.trees.importances()
 
 
 def save_model(model: TrustModel, path: str) -> None:
     """Write the model with its feature encoding to a new folder that any session can read."""
-    model.pipeline.save(f"{path}/pipeline")
+    model.trees.table(model.encoding.stats.sparkSession).write.parquet(f"{path}/trees")
     for field in dataclasses.fields(FeatureEncoding):
         getattr(model.encoding, field.name).write.parquet(f"{path}/encoding/{field.name}")
 
@@ -204,28 +198,17 @@ def save_model(model: TrustModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> TrustModel:
     """The model that ``save_model`` wrote."""
     encoding = {f.name: spark.read.parquet(f"{path}/encoding/{f.name}") for f in dataclasses.fields(FeatureEncoding)}
-    return TrustModel(FeatureEncoding(**encoding), PipelineModel.load(f"{path}/pipeline"))
+    return TrustModel(FeatureEncoding(**encoding), BoostedTrees.from_table(MODEL_INPUTS, spark.read.parquet(f"{path}/trees")))
 
 
 def train_trust_model(train: DataFrame, max_iter: int = 200, max_depth: int = 4,
                       step_size: float = 0.1, subsampling_rate: float = 0.8,
                       seed: int = 42) -> TrustModel:
     """Fit the encoding on ``train`` and a gradient-boosted tree classifier on
-    the encoded rows (route and stop codes enter as ordinal numbers).
-
-    Each tree level is one pass over the input, in as many tasks as the cluster
-    runs at once."""
-    from pyspark.ml import Pipeline
-
+    the encoded rows (route and stop codes enter as ordinal numbers)."""
     encoding = fit_encoding(train).stored()
-    encoded = encoding.transform(train).withColumn("_label", F.col(LABEL))
-    encoded = encoded.coalesce(train.sparkSession.sparkContext.defaultParallelism)
-    assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol="_label", maxIter=max_iter,
-                        maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling_rate,
-                        seed=seed)
-    pipeline = Pipeline(stages=[assembler, gbt]).fit(encoded)
-    return TrustModel(encoding, pipeline)
+    return TrustModel(encoding, fit_boosted_trees(encoding.transform(train), MODEL_INPUTS, LABEL, rounds=max_iter, depth=max_depth,
+                                                  step=step_size, rate=subsampling_rate, seed=seed))
 
 
 def trust_columns() -> list[F.Column]:

@@ -95,7 +95,7 @@ def saved_model(spark: SparkSession, root: str) -> M.TrustModel:
     this or any other session, only load it."""
     raw = load_table(spark, root, "departure_snapshots").select(*M.EXAMPLE_INPUTS)
     count, digest = _state(raw)
-    catalog = scratch_path(spark, "trust-models")
+    catalog = scratch_path(spark, "boosted-trust-models")
     known = "data_rows long, digest string, path string, saved_at timestamp"
 
     def latest() -> str | None:

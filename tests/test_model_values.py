@@ -1,12 +1,16 @@
 """Training examples, model reports, lifecycles and table jobs, worked out by hand or in plain Python."""
 
 import datetime as dt
+import math
+import random
+import statistics
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
 
 from driftwatch.operators import model as M
+from driftwatch.operators.boosting import fit_boosted_trees
 from driftwatch.operators.dimensions import normalize_stop_metadata
 from driftwatch.operators.quality import check_unique, recent_audit
 from driftwatch.operators.reports import trip_lifecycle
@@ -119,6 +123,28 @@ def test_model_learns_what_decides_the_label(spark):
     assert M.feature_importances(model).orderBy("rank").first().feature == "time_to_departure_minutes"
 
 
+def test_a_tree_splits_where_the_squared_error_falls_most(spark):
+    rng = random.Random(3)
+    rows = [(float(rng.randrange(20)), rng.randrange(5), rng.random()) for _ in range(300)]
+    rows = [(a, b, float(a + 2 * b + 6 * noise > 16)) for a, b, noise in rows]
+
+    def sides(feature, cut):
+        found = [], []
+        for row in rows:
+            found[row[feature] > cut].append(2 * row[2] - 1)
+        return found
+
+    def error(side):
+        return sum((v - statistics.mean(side)) ** 2 for v in side)
+    feature, cut = min(((f, r[f]) for f in (0, 1) for r in rows if all(sides(f, r[f]))), key=lambda s: sum(map(error, sides(*s))))
+    means = [statistics.mean(side) for side in sides(feature, cut)]
+    table = spark.createDataFrame(rows, "a double, b int, label double").repartition(3)
+    model = fit_boosted_trees(table, ["a", "b"], "label", rounds=1, depth=1, step=0.1, rate=1.0, seed=1)
+    for row in table.withColumn("p", model.probability()).collect():
+        assert row.p == pytest.approx(1 / (1 + math.exp(-2 * means[row[feature] > cut])))
+    assert model.importances() == [1 - feature, feature]
+
+
 def test_repeated_keys(spark):
     staged = spark.createDataFrame([("a",), ("b",), ("a",), ("a",), (None,), (None,)], "snapshot_key string")
     metrics = spark.createDataFrame([("m",), ("n",), ("n",)], "metric_key string")
