@@ -273,3 +273,15 @@ def test_numbers_keep_their_spelling(spark):
     assert json.loads(raw) == json.loads(text)["api_response"]["departures"][0] and '[2.50,"2.50"]' in raw
     long = '{"api_response": {"departures": [{"trip_id": 5.0, "notes": [' + ",".join(['"a\\\\"'] * 200000) + "]}]}}"
     assert N.resolve_field_aliases(spark.createDataFrame([("long.json", long)], files.schema)).first().trip_id == "5.0"
+
+
+def test_a_stream_looks_up_many_files_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / "landed").mkdir(exist_ok=True)
+        (tmp_path / "landed" / f"{i}.json").write_text(envelope([departure(trip={"tripId": f"T{i}"})]))
+    query = ingest_incremental(spark, f"{tmp_path}/landed", f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+    assert read_ingested(spark, f"{tmp_path}/out")[0].count() == 60
